@@ -1,0 +1,33 @@
+"""Join helpers that decide broadcasting from a measured size, never from a guess."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_ROWS_CONF = "depradar.broadcast.maxRows"
+DEFAULT_BROADCAST_ROWS = 500_000
+
+
+def checked_broadcast(small: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Materialise ``small`` and broadcast it only if its row count is within the limit.
+
+    ``small`` is checkpointed (reliably, to the session's checkpoint folder) so
+    counting it does not recompute it for the join. Above the limit it is
+    returned unhinted and the join shuffles both sides, with AQE splitting
+    skewed partitions.
+    """
+    spark = small.sparkSession
+    from depradar.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    limit = max_rows or int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
+    stored = small.checkpoint(eager=True)
+    if stored.count() <= limit:
+        return F.broadcast(stored)
+    return stored
+
+
+def null_safe_equal(left: Column, right: Column) -> Column:
+    """Equality where NULL equals NULL; plans as an equi-join key."""
+    return left.eqNullSafe(right)
