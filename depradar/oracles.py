@@ -1,7 +1,304 @@
 """DuckDB SQL stating what some jobs return, over the input tables registered as views.
 
-Used by the test suite to check the Spark jobs; each statement is the plain
-join-then-group form, so it also checks the rewrites the Spark plans make.
+Used by the test suite to check the Spark jobs. Each statement is written in
+the plain form (join, then group) so it also checks the rewrites the Spark
+plans make (deduplicating before joins, exploding the ecosystem alias rule,
+in-row counting). Session time zone is UTC.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+# Strict ISO-8601 instant: fraction of up to 6 digits, 'Z' or an offset.
+_ISO = r"'[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})'"
+
+
+def _ts(col: str) -> str:
+    return f"CASE WHEN regexp_full_match({col}, {_ISO}) THEN try_cast({col} AS TIMESTAMPTZ) END"
+
+
+_LABEL = (
+    "CASE WHEN lower({c}) = 'medium' THEN 'moderate' "
+    "WHEN lower({c}) IN ('low', 'moderate', 'high', 'critical') THEN lower({c}) ELSE 'low' END"
+)
+
+
+def _label(col: str) -> str:
+    return _LABEL.format(c=col)
+
+
+_RANK = "CASE {c} WHEN 'low' THEN 1 WHEN 'moderate' THEN 2 WHEN 'high' THEN 3 WHEN 'critical' THEN 4 END"
+_UNRANK = "(['low', 'moderate', 'high', 'critical'])[{c}]"
+
+_ECO_MATCH = (
+    "({d} = {v} OR ({d} = 'pypi' AND {v} = 'pip') OR ({d} = 'packagist' AND {v} = 'composer') "
+    "OR ({d} = 'githubactions' AND {v} = 'actions'))"
+)
+
+TYPED_RELATIONS_SQL = f"""
+SELECT parent_id, child_id, version, depth, {_ts('detected_at')} AS detected_at
+FROM relation_sightings
+"""
+
+TYPED_COMPONENTS_SQL = f"""
+SELECT id, purl, name, ecosystem, github_url, {_ts('last_update')} AS last_update
+FROM component_sightings
+"""
+
+DIM_DEPENDENCY_SQL = """
+SELECT md5_number_upper(c.id || coalesce(r.version, ''))::DECIMAL(20,0) AS unique_id,
+       c.id AS dependency_id, c.name, r.version, c.ecosystem
+FROM relation_sightings r JOIN component_sightings c ON c.id = r.child_id
+GROUP BY c.id, c.name, r.version, c.ecosystem
+"""
+
+DIM_REPOSITORY_SQL = """
+SELECT DISTINCT c.id AS repo_id, c.name AS repo_name, c.github_url
+FROM component_sightings c JOIN relation_sightings r ON c.id = r.parent_id
+WHERE c.github_url IS NOT NULL
+"""
+
+DIM_ADVISORY_SQL = f"""
+WITH lists AS (
+  SELECT _dlt_parent_id, list_sort(list(cwe_id)) AS cwe_list FROM advisory_cwes GROUP BY _dlt_parent_id
+)
+SELECT a.ghsa_id AS advisory_id, a.cve_id, {_label('a.severity')} AS severity_label, a.summary, a.cvss__score,
+       coalesce(l.cwe_list, []::VARCHAR[]) AS cwe_list, a._dlt_id AS internal_id
+FROM advisories a LEFT JOIN lists l ON a._dlt_id = l._dlt_parent_id
+"""
+
+FACT_VULNERABILITY_SCAN_SQL = f"""
+WITH r AS ({TYPED_RELATIONS_SQL}),
+d AS ({DIM_DEPENDENCY_SQL}),
+a AS ({DIM_ADVISORY_SQL})
+SELECT md5_number_upper(r.parent_id || r.child_id || v._dlt_parent_id)::DECIMAL(20,0) AS scan_id,
+       CAST(strftime(date_trunc('millisecond', r.detected_at) AT TIME ZONE 'UTC', '%Y%m%d') AS INTEGER) AS date_id,
+       r.parent_id AS repo_id, d.unique_id AS dependency_key, a.advisory_id, a.severity_label,
+       a.cvss__score AS severity_score, 1 AS is_vulnerable,
+       CASE WHEN v.first_patched_version IS NOT NULL THEN 1 ELSE 0 END AS has_patch,
+       date_trunc('millisecond', r.detected_at) AS detected_at
+FROM r
+JOIN d ON r.child_id = d.dependency_id AND (r.version = d.version OR (r.version IS NULL AND d.version IS NULL))
+JOIN advisory_packages v ON d.name = v.package__name AND {_ECO_MATCH.format(d='d.ecosystem', v='v.package__ecosystem')}
+JOIN a ON v._dlt_parent_id = a.internal_id
+"""
+
+SEVERITY_LABELS_SQL = f"""
+SELECT severity, {_label('severity')} AS severity_label,
+       {_RANK.format(c=_label('severity'))} AS severity_rank, count(*) AS revisions
+FROM advisories GROUP BY severity
+"""
+
+ADVISORY_LATEST_REVISIONS_SQL = f"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY ghsa_id ORDER BY updated_at DESC, _dlt_id ASC) AS rn,
+         count(DISTINCT updated_at) OVER (PARTITION BY ghsa_id) AS revisions,
+         count(*) OVER (PARTITION BY ghsa_id) AS rows
+  FROM advisories
+)
+SELECT ghsa_id, _dlt_id, updated_at, cve_id, {_label('severity')} AS severity_label, cvss__score, revisions, rows
+FROM ranked WHERE rn = 1
+"""
+
+CWE_FREQUENCY_SQL = """
+SELECT c.cwe_id, count(DISTINCT a.ghsa_id) AS advisories, count(DISTINCT a._dlt_id) AS revisions, count(*) AS mentions
+FROM advisory_cwes c JOIN advisories a ON c._dlt_parent_id = a._dlt_id
+GROUP BY c.cwe_id
+"""
+
+ADVISORY_CWE_LISTS_SQL = """
+SELECT _dlt_parent_id, list_sort(list(cwe_id)) AS cwe_list, count(*) AS cwes
+FROM advisory_cwes GROUP BY _dlt_parent_id
+"""
+
+ORPHAN_ADVISORY_CHILDREN_SQL = """
+SELECT 'advisory_cwes' AS table_name, _dlt_id, _dlt_parent_id, cwe_id AS value
+FROM advisory_cwes WHERE _dlt_parent_id NOT IN (SELECT _dlt_id FROM advisories)
+UNION ALL
+SELECT 'advisory_packages', _dlt_id, _dlt_parent_id, package__name
+FROM advisory_packages WHERE _dlt_parent_id NOT IN (SELECT _dlt_id FROM advisories)
+"""
+
+EDGES_BY_DEPTH_SQL = """
+SELECT depth, count(*) AS sightings,
+       count(DISTINCT (parent_id, child_id, coalesce(version, chr(0) || 'null'))) AS edges,
+       count(DISTINCT parent_id) AS parents, count(DISTINCT child_id) AS children
+FROM relation_sightings GROUP BY depth
+"""
+
+EDGE_HISTORY_SQL = f"""
+SELECT parent_id, child_id, version, count(*) AS sightings, count(DISTINCT _dlt_load_id) AS loads,
+       min(depth) AS min_depth, min({_ts('detected_at')}) AS first_detected, max({_ts('detected_at')}) AS last_detected
+FROM relation_sightings GROUP BY parent_id, child_id, version
+"""
+
+LOAD_AUDIT_SQL = f"""
+WITH stamped AS (
+  SELECT _dlt_load_id AS load_id, 'components' AS table_name, _dlt_id, {_ts('last_update')} AS seen_at FROM component_sightings
+  UNION ALL
+  SELECT _dlt_load_id, 'dependency_relations', _dlt_id, {_ts('detected_at')} FROM relation_sightings
+)
+SELECT load_id, table_name, count(*) AS rows, count(DISTINCT _dlt_id) AS distinct_rows, min(seen_at) AS first_at, max(seen_at) AS last_at
+FROM stamped GROUP BY load_id, table_name
+"""
+
+MALFORMED_NODE_IDS_SQL = """
+WITH v AS (
+  SELECT 'components' AS table_name, 'id' AS column_name, id AS value FROM component_sightings
+  UNION ALL SELECT 'dependency_relations', 'parent_id', parent_id FROM relation_sightings
+  UNION ALL SELECT 'dependency_relations', 'child_id', child_id FROM relation_sightings
+)
+SELECT table_name, column_name, value, count(*) AS rows FROM v
+WHERE NOT regexp_full_match(value, '[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}')
+GROUP BY ALL
+"""
+
+_UUID5 = (
+    "(WITH h AS (SELECT sha1(unhex('6ba7b8119dad11d180b400c04fd430c8') || encode({c})) AS x) "
+    "SELECT substr(x, 1, 8) || '-' || substr(x, 9, 4) || '-5' || substr(x, 14, 3) || '-' || "
+    "translate(substr(x, 17, 1), '0123456789abcdef', '89ab89ab89ab89ab') || substr(x, 18, 3) || '-' || "
+    "substr(x, 21, 12) FROM h)"
+)
+
+COMPONENT_ID_AUDIT_SQL = f"""
+WITH p AS (SELECT purl, id, {_UUID5.format(c='purl')} AS expected_id FROM component_sightings)
+SELECT purl, expected_id, count(*) AS sightings,
+       sum(CASE WHEN id IS DISTINCT FROM expected_id THEN 1 ELSE 0 END) AS mismatched, count(DISTINCT id) AS ids
+FROM p GROUP BY purl, expected_id
+"""
+
+COMPONENT_LATEST_STATE_SQL = f"""
+WITH s AS (SELECT *, {_ts('last_update')} AS ts FROM component_sightings),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY ts DESC NULLS LAST, _dlt_load_id DESC, _dlt_id DESC) AS rn
+  FROM s
+),
+urls AS (
+  SELECT id, github_url FROM (
+    SELECT id, github_url,
+           row_number() OVER (PARTITION BY id ORDER BY ts DESC NULLS LAST, _dlt_load_id DESC, _dlt_id DESC) AS rn
+    FROM s WHERE github_url IS NOT NULL) WHERE rn = 1
+),
+agg AS (SELECT id, count(*) AS sightings, count(DISTINCT _dlt_load_id) AS loads FROM s GROUP BY id)
+SELECT r.id, r.purl, r.name, r.ecosystem, u.github_url, r.ts AS last_update, g.sightings, g.loads
+FROM ranked r JOIN agg g USING (id) LEFT JOIN urls u USING (id) WHERE r.rn = 1
+"""
+
+PACKAGE_ADVISORY_MATCHES_SQL = f"""
+WITH d AS (SELECT DISTINCT dependency_id, name, ecosystem FROM ({DIM_DEPENDENCY_SQL}))
+SELECT d.dependency_id, d.name, d.ecosystem, v._dlt_id AS package_row_id, v._dlt_parent_id AS advisory_row_id,
+       v.package__ecosystem, v.first_patched_version
+FROM d JOIN advisory_packages v ON d.name = v.package__name AND {_ECO_MATCH.format(d='d.ecosystem', v='v.package__ecosystem')}
+"""
+
+ALIAS_RULE_MISSES_SQL = f"""
+WITH d AS (SELECT DISTINCT dependency_id, name, ecosystem FROM ({DIM_DEPENDENCY_SQL})),
+n AS (SELECT child_id, count(*) AS declarations FROM relation_sightings GROUP BY child_id)
+SELECT d.dependency_id, d.name, d.ecosystem, v._dlt_id AS package_row_id, v._dlt_parent_id AS advisory_row_id,
+       v.package__ecosystem, coalesce(n.declarations, 0) AS declarations
+FROM d JOIN advisory_packages v ON d.name = v.package__name
+     AND NOT {_ECO_MATCH.format(d='d.ecosystem', v='v.package__ecosystem')}
+LEFT JOIN n ON n.child_id = d.dependency_id
+"""
+
+REPO_VULNERABILITY_SUMMARY_SQL = f"""
+SELECT repo_id, count(DISTINCT advisory_id) AS advisories, count(DISTINCT dependency_key) AS packages,
+       count(*) AS findings, sum(CASE WHEN has_patch = 0 THEN 1 ELSE 0 END) AS unpatched,
+       {_UNRANK.format(c='max(' + _RANK.format(c='severity_label') + ')')} AS worst_severity,
+       max(severity_score) AS max_score
+FROM ({FACT_VULNERABILITY_SCAN_SQL}) GROUP BY repo_id
+"""
+
+ADVISORY_BLAST_RADIUS_SQL = f"""
+SELECT advisory_id, count(DISTINCT repo_id) AS repositories, count(DISTINCT dependency_key) AS dependencies,
+       count(*) AS findings, {_UNRANK.format(c='max(' + _RANK.format(c='severity_label') + ')')} AS worst_severity,
+       max(has_patch) AS patched
+FROM ({FACT_VULNERABILITY_SCAN_SQL}) GROUP BY advisory_id
+"""
+
+UNPATCHED_FINDINGS_SQL = f"""
+SELECT repo_id, dependency_key, advisory_id, count(*) AS rows,
+       {_UNRANK.format(c='max(' + _RANK.format(c='severity_label') + ')')} AS worst_severity,
+       max(detected_at) AS last_detected
+FROM ({FACT_VULNERABILITY_SCAN_SQL}) WHERE has_patch = 0 GROUP BY repo_id, dependency_key, advisory_id
+"""
+
+SCAN_ID_COLLISIONS_SQL = f"""
+SELECT scan_id, min(repo_id) AS repo_id, count(*) AS rows, count(DISTINCT dependency_key) AS dependency_keys,
+       count(DISTINCT detected_at) AS detected_times
+FROM ({FACT_VULNERABILITY_SCAN_SQL}) GROUP BY scan_id HAVING count(*) > 1
+"""
+
+TOP_VULNERABLE_DEPENDENCIES_SQL = f"""
+WITH g AS (
+  SELECT dependency_key, count(DISTINCT repo_id) AS repositories, count(DISTINCT advisory_id) AS advisories,
+         count(*) AS findings
+  FROM ({FACT_VULNERABILITY_SCAN_SQL}) GROUP BY dependency_key
+)
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY repositories DESC, findings DESC, dependency_key ASC) AS INTEGER) AS rank, *
+  FROM g) WHERE rank <= 50
+"""
+
+MOST_DEPENDED_PACKAGES_SQL = f"""
+WITH g AS (
+  SELECT child_id, count(DISTINCT parent_id) AS dependents, count(*) AS declarations
+  FROM relation_sightings GROUP BY child_id
+),
+top AS (
+  SELECT * FROM (
+    SELECT CAST(row_number() OVER (ORDER BY dependents DESC, declarations DESC, child_id ASC) AS INTEGER) AS rank, *
+    FROM g) WHERE rank <= 100
+),
+state AS ({COMPONENT_LATEST_STATE_SQL})
+SELECT t.rank, t.child_id, s.purl, s.name, s.ecosystem, t.dependents, t.declarations
+FROM top t LEFT JOIN state s ON s.id = t.child_id
+"""
+
+FEED_ADVISORIES_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY ghsa_id, updated_at ORDER BY fetched_at DESC, page DESC) AS rn
+  FROM advisory_feed
+)
+SELECT ghsa_id, updated_at, cve_id, severity, summary, cvss.score AS cvss__score,
+       CAST(coalesce(len(cwes), 0) AS INTEGER) AS cwe_count,
+       CAST(coalesce(len(vulnerabilities), 0) AS INTEGER) AS package_count
+FROM ranked WHERE rn = 1
+"""
+
+ADVISORY_SYNC_COLUMNS_SQL = """
+WITH cur AS (SELECT coalesce(max(updated_at), TIMESTAMPTZ '2026-01-01 00:00:00+00') AS c FROM advisories),
+ranked AS (
+  SELECT f.*, row_number() OVER (PARTITION BY ghsa_id, updated_at ORDER BY fetched_at DESC, page DESC) AS rn
+  FROM advisory_feed f, cur WHERE f.updated_at >= cur.c
+)
+SELECT r.ghsa_id, r.updated_at, r.cve_id, r.severity, r.summary, r.cvss.score AS cvss__score
+FROM ranked r
+WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM advisories a WHERE a.ghsa_id = r.ghsa_id AND a.updated_at = r.updated_at)
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "typed_relations": TYPED_RELATIONS_SQL,
+    "typed_components": TYPED_COMPONENTS_SQL,
+    "dim_dependency": DIM_DEPENDENCY_SQL,
+    "dim_repository": DIM_REPOSITORY_SQL,
+    "dim_advisory": DIM_ADVISORY_SQL,
+    "fact_vulnerability_scan": FACT_VULNERABILITY_SCAN_SQL,
+    "severity_labels": SEVERITY_LABELS_SQL,
+    "advisory_latest_revisions": ADVISORY_LATEST_REVISIONS_SQL,
+    "cwe_frequency": CWE_FREQUENCY_SQL,
+    "advisory_cwe_lists": ADVISORY_CWE_LISTS_SQL,
+    "orphan_advisory_children": ORPHAN_ADVISORY_CHILDREN_SQL,
+    "edges_by_depth": EDGES_BY_DEPTH_SQL,
+    "edge_history": EDGE_HISTORY_SQL,
+    "load_audit": LOAD_AUDIT_SQL,
+    "malformed_node_ids": MALFORMED_NODE_IDS_SQL,
+    "component_id_audit": COMPONENT_ID_AUDIT_SQL,
+    "component_latest_state": COMPONENT_LATEST_STATE_SQL,
+    "package_advisory_matches": PACKAGE_ADVISORY_MATCHES_SQL,
+    "alias_rule_misses": ALIAS_RULE_MISSES_SQL,
+    "repo_vulnerability_summary": REPO_VULNERABILITY_SUMMARY_SQL,
+    "advisory_blast_radius": ADVISORY_BLAST_RADIUS_SQL,
+    "unpatched_findings": UNPATCHED_FINDINGS_SQL,
+    "scan_id_collisions": SCAN_ID_COLLISIONS_SQL,
+    "top_vulnerable_dependencies": TOP_VULNERABLE_DEPENDENCIES_SQL,
+    "most_depended_packages": MOST_DEPENDED_PACKAGES_SQL,
+    "feed_advisories": FEED_ADVISORIES_SQL,
+}
