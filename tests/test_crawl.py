@@ -166,7 +166,7 @@ def test_depth_counts_and_summary_agree_with_visits(spark):
     visits = jobs.crawl_visits(spark, root)
     counts = jobs.crawl_depth_counts(spark, root)
     by_visits = visits.groupBy("request_id", "depth").agg(F.count(F.lit(1)).alias("repositories"))
-    assert sorted(counts.collect()) == sorted(by_visits.select("request_id", "depth", "repositories").collect())
+    assert Counter(counts.collect()) == Counter(by_visits.select("request_id", "depth", "repositories").collect())
     summary = {r.request_id: r for r in jobs.crawl_request_summary(spark, root).collect()}
     edges = jobs.dependency_crawl(spark, root)
     for r in edges.groupBy("request_id").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("child_id").alias("p")).collect():
