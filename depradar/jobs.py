@@ -23,6 +23,7 @@ from depradar.operators.typed import typed_relations as to_typed_relations
 from depradar.plans import gold, reports
 from depradar.plans import refresh as refresh_plan
 from depradar.plans.advisory_store import AdvisoryStore
+from depradar.plans.crawl_job import run_dependency_crawl
 from depradar.session import new_run_id, workspace
 from depradar.sources import append_sorted, read_bronze_load, read_table, write_bronze_load
 from depradar.sources.storage import read_current, replace_table
@@ -63,7 +64,7 @@ def _fact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def advisory_sync(spark: SparkSession, root: str) -> DataFrame:
-    """New advisory revisions one incremental sync loads (root rows)."""
+    """New advisory revisions one incremental sync loads (root rows), computed without writing."""
     revisions = adv.new_revisions(_t(spark, root, "advisory_feed"), _t(spark, root, "advisories"))
     return adv.sync_root(revisions)
 
@@ -86,14 +87,16 @@ def advisory_cursor(spark: SparkSession, root: str) -> DataFrame:
 
 
 def advisory_store_sync(spark: SparkSession, root: str) -> DataFrame:
-    """Run one sync into a new store over the loaded tables; return the appended root rows."""
+    """Run one sync into a new store over the loaded tables (children, root, cursor record);
+    return the appended root rows as stored."""
     store = AdvisoryStore(spark, workspace(spark, "advisory_store"), base={
         name: _t(spark, root, name) for name in ("advisories", "advisory_cwes", "advisory_packages")
     })
     result = store.sync(_t(spark, root, "advisory_feed"))
     if result.load_id is None:
-        return spark.createDataFrame([], schemas.ADVISORIES)
-    return store.advisories().filter(F.col("_dlt_load_id") == F.lit(result.load_id))
+        return spark.createDataFrame([], schemas.ADVISORIES).select(*adv.ROOT_COLUMNS)
+    appended = store.advisories().filter(F.col("_dlt_load_id") == F.lit(result.load_id))
+    return appended.select(*adv.ROOT_COLUMNS)
 
 
 def advisory_feed_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -158,7 +161,11 @@ def _crawl(spark: SparkSession, root: str, unlimited: bool = False) -> crawl_ops
 
 
 def dependency_crawl(spark: SparkSession, root: str) -> DataFrame:
-    return crawl_ops.dependency_edges(_crawl(spark, root))
+    """Run the crawl job (quarantine, bronze loads, audit, per-level state) and return its edges."""
+    run = run_dependency_crawl(
+        _t(spark, root, "crawl_requests"), _t(spark, root, "manifest_responses"), workspace(spark, "crawl_job")
+    )
+    return run.edges
 
 
 def crawl_components(spark: SparkSession, root: str) -> DataFrame:

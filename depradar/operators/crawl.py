@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from depradar.functions import non_empty
@@ -48,20 +48,26 @@ OUTCOME_FAILED = "failed"
 OUTCOME_MISSING = "missing"
 
 
-def _materialize(df: DataFrame, path: str) -> DataFrame:
+def _materialize(df: DataFrame, path: str) -> tuple[DataFrame, int | None]:
     """Write ``df`` under ``path`` unless a committed attempt is there, then read it back.
 
     Each attempt writes its own folder and Spark marks it with ``_SUCCESS``
     on commit, so a half-written attempt of a stopped run is ignored, not
-    overwritten.
+    overwritten. Returns the table and its row count when this call wrote it
+    (counted during the write, with no extra pass), else ``None``.
     """
     spark = df.sparkSession
     for attempt in reversed(fs.list_dirs(spark, path)):
         if fs.exists(spark, f"{path}/{attempt}/_SUCCESS"):
-            return spark.read.parquet(f"{path}/{attempt}")
+            return spark.read.parquet(f"{path}/{attempt}"), None
     target = f"{path}/{new_run_id('attempt')}"
-    df.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    observation = Observation("rows_written")
+    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target), int(observation.get["rows"])
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    return _materialize(df, path)[0]
 
 
 @dataclass
@@ -78,7 +84,7 @@ def prepare_graph(responses: DataFrame, state_dir: str) -> CrawlGraph:
     latest = latest_responses(responses, keep_body=True).withColumn(
         "doc", F.when(F.col("accepted"), parse_body(F.col("body")))
     ).drop("body")
-    latest = _materialize(latest, f"{state_dir}/latest")
+    latest = _stored(latest, f"{state_dir}/latest")
     repo_state = latest.select(
         "owner",
         "repo",
@@ -87,14 +93,14 @@ def prepare_graph(responses: DataFrame, state_dir: str) -> CrawlGraph:
         F.when(F.col("accepted"), declarations_in(F.col("doc"))).otherwise(F.lit(0)).cast("bigint").alias("declarations"),
     )
     docs = latest.filter(F.col("accepted"))
-    graph_rows = _materialize(
+    graph_rows = _stored(
         with_graph_columns(latest_declarations(docs)).select(
             "owner", "repo", "fetched_at", "parent_id", "child_id", "version",
             "purl", "packageName", "ecosystem", "package_url", "repo_owner", "repo_name",
         ),
         f"{state_dir}/declarations",
     )
-    links = _materialize(
+    links = _stored(
         graph_rows.filter(non_empty(F.col("repo_owner")) & non_empty(F.col("repo_name")))
         .select("owner", "repo", F.col("repo_owner").alias("next_owner"), F.col("repo_name").alias("next_repo"))
         .distinct(),
@@ -136,7 +142,7 @@ def traverse(requests: DataFrame, graph: CrawlGraph, state_dir: str, unlimited:
 
     seeds = keys.select(*KEY, F.col("seed_owner").alias("owner"), F.col("seed_repo").alias("repo"),
                         F.lit(1).alias("depth"))
-    levels = [_materialize(seeds, level_path(1))]
+    levels = [_stored(seeds, level_path(1))]
     depth = 1
     while True:
         frontier = levels[-1]
@@ -153,8 +159,8 @@ def traverse(requests: DataFrame, graph: CrawlGraph, state_dir: str, unlimited:
             visited = visited.unionByName(lvl)
         fresh = candidates.join(visited.select(*KEY, "owner", "repo"), KEY + ["owner", "repo"], "left_anti")
         depth += 1
-        nxt = _materialize(fresh, level_path(depth))
-        if nxt.isEmpty():
+        nxt, written = _materialize(fresh, level_path(depth))
+        if written == 0 or (written is None and nxt.isEmpty()):
             break
         levels.append(nxt)
     visits = levels[0]

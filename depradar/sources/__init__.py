@@ -3,6 +3,7 @@
 from depradar.sources.bronze import (
     merge_bronze_loads,
     read_bronze,
+    read_bronze_evolving,
     read_bronze_load,
     write_bronze_load,
 )
@@ -17,6 +18,7 @@ __all__ = [
     "append_sorted",
     "merge_bronze_loads",
     "read_bronze",
+    "read_bronze_evolving",
     "read_bronze_load",
     "read_current",
     "read_table",

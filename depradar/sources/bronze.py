@@ -1,7 +1,7 @@
 """Bronze layer: append-only JSON-lines loads under ``dataset/table/``.
 
-Each load is its own folder ``load_id=<id>`` so a retried load overwrites only
-itself and never touches earlier loads. Readers take a fixed schema and ignore
+Each load is its own folder ``load_id=<id>``, written once, so a load never
+touches earlier loads. Readers take a fixed schema and ignore
 unknown fields; plain and gzip files are both read.
 """
 
@@ -24,6 +24,12 @@ def load_dir(dataset_root: str, table: str, load_id: str) -> str:
     return f"{table_dir(dataset_root, table)}/{LOAD_ID}={load_id}"
 
 
+def load_id_from_path() -> F.Column:
+    """The load id as exact text from the file's folder name (partition discovery would
+    guess a numeric type for ids such as '1767122564.676781')."""
+    return F.regexp_extract(F.col("_metadata.file_path"), f"{LOAD_ID}=([^/]+)", 1)
+
+
 def write_bronze_load(
     df: DataFrame,
     dataset_root: str,
@@ -34,13 +40,14 @@ def write_bronze_load(
 ) -> str:
     """Write ``df`` as one JSON-lines load of ``table``, stamped with ``load_id``.
 
-    Timestamps are written as ISO-8601 text with an offset. Re-running with
-    the same ``load_id`` replaces that load only.
+    Timestamps are written as ISO-8601 text with an offset. A load id is
+    written once: files of an unfinished write stay in Spark's temporary
+    folder and are never read, so a retry takes a new load id.
     """
     path = load_dir(dataset_root, table, load_id)
     (
         df.withColumn(LOAD_ID, F.lit(load_id))
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("compression", compression)
         .option("timestampFormat", timestamp_format)
         .json(path)
@@ -50,12 +57,12 @@ def write_bronze_load(
 
 def read_bronze(spark: SparkSession, dataset_root: str, table: str, schema: StructType | str) -> DataFrame:
     """Every load of ``table`` with a fixed schema; ``load_id`` comes from the folder name."""
-    return (
+    df = (
         spark.read.schema(schema)
         .option("pathGlobFilter", "*.json*")
-        .option("recursiveFileLookup", "false")
         .json(table_dir(dataset_root, table))
     )
+    return df.withColumn(LOAD_ID, load_id_from_path())
 
 
 def read_bronze_load(
@@ -70,6 +77,21 @@ def read_bronze_load(
     )
 
 
+def read_bronze_evolving(spark: SparkSession, dataset_root: str, table: str) -> DataFrame:
+    """Every load of ``table`` with the union of their columns; columns a load lacks are NULL.
+
+    JSON schema inference runs over all landed files and merges their fields,
+    so later loads may add columns. ``load_id`` comes from the folder names.
+    Inference reads the data once more; silver readers use fixed schemas.
+    """
+    df = (
+        spark.read.option("pathGlobFilter", "*.json*")
+        .option("samplingRatio", "1.0")
+        .json(table_dir(dataset_root, table))
+    )
+    return df.withColumn(LOAD_ID, load_id_from_path())
+
+
 def merge_bronze_loads(loads: list[DataFrame]) -> DataFrame:
     """Union loads by column name; columns a load lacks are NULL (later loads may add columns).
 
