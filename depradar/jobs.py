@@ -55,9 +55,7 @@ def _dim_advisory(spark: SparkSession, root: str) -> DataFrame:
 
 def _fact(spark: SparkSession, root: str) -> DataFrame:
     comps, rels = _silver(spark, root)
-    return gold.fact_vulnerability_scan(
-        rels, gold.dim_dependency(comps, rels), _t(spark, root, "advisory_packages"), _dim_advisory(spark, root)
-    )
+    return gold.fact_from_silver(rels, comps, _t(spark, root, "advisory_packages"), _dim_advisory(spark, root))
 
 
 # --- advisories ----------------------------------------------------------------------------

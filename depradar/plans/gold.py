@@ -179,6 +179,61 @@ def fact_vulnerability_scan(
     )
 
 
+def vulnerable_nodes(components: DataFrame, packages: DataFrame, dim_adv: DataFrame) -> DataFrame:
+    """Package node ids matched to advisory revisions naming them: small, keyed by node id.
+
+    Components are first narrowed to names that appear in advisory package
+    rows, so the distinct over nodes only sees packages with an advisory.
+    """
+    names = packages.select(F.col("package__name").alias("name")).distinct()
+    nodes = components.select("id", "name", "ecosystem").join(names, "name", "left_semi").distinct()
+    revisions = packages.join(
+        dim_adv.select("internal_id", "advisory_id", "severity_label", "cvss__score"),
+        packages["_dlt_parent_id"] == dim_adv["internal_id"],
+    ).select(
+        "_dlt_parent_id", "package__name", "first_patched_version", "advisory_id", "severity_label", "cvss__score",
+        F.explode(matchable_ecosystems(F.col("package__ecosystem"))).alias("match_ecosystem"),
+    )
+    return nodes.join(
+        revisions,
+        (nodes["name"] == revisions["package__name"]) & (nodes["ecosystem"] == revisions["match_ecosystem"]),
+    ).select(
+        F.col("id").alias("m_child_id"), "_dlt_parent_id", "advisory_id", "severity_label", "cvss__score",
+        "first_patched_version",
+    )
+
+
+def fact_from_silver(
+    relations: DataFrame, components: DataFrame, packages: DataFrame, dim_adv: DataFrame,
+    broadcast_rows: int | None = None,
+) -> DataFrame:
+    """The fact computed in one pass over relations, for a dependency dimension built from them.
+
+    ``dim_dependency`` holds every (child_id, version) of these relations joined
+    to every node with that id, so a relation row matches exactly the
+    dimension rows of its child id and the version condition always holds;
+    its key is the MD5 key of (child_id, version). Joining relations on the
+    child id alone to the measured set of advisory-matched nodes gives the
+    same rows without deduplicating the largest table.
+    """
+    matches = checked_broadcast(vulnerable_nodes(components, packages, dim_adv), broadcast_rows)
+    edges = relations.select("parent_id", "child_id", "version", "detected_at")
+    joined = edges.join(matches, edges["child_id"] == matches["m_child_id"])
+    detected = truncate_to_millis(F.col("detected_at"))
+    return joined.select(
+        md5_u64(F.col("parent_id"), F.col("child_id"), F.col("_dlt_parent_id")).alias("scan_id"),
+        date_key(utc_date(detected)).alias("date_id"),
+        F.col("parent_id").alias("repo_id"),
+        md5_u64(F.col("child_id"), F.col("version")).alias("dependency_key"),
+        "advisory_id",
+        "severity_label",
+        F.col("cvss__score").alias("severity_score"),
+        F.lit(1).alias("is_vulnerable"),
+        F.col("first_patched_version").isNotNull().cast("int").alias("has_patch"),
+        detected.alias("detected_at"),
+    )
+
+
 def alias_rule_misses(dim_dep: DataFrame, packages: DataFrame, relations: DataFrame) -> DataFrame:
     """Same-name package and advisory rows whose ecosystems the alias rule does not pair."""
     declared = dim_dep.select("dependency_id", "name", "ecosystem").distinct()

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depradar.functions import severity_label
+from depradar.functions import md5_u64, severity_label
 from depradar.operators import advisories as adv
 from depradar.plans import gold
 from depradar.plans.advisory_store import AdvisoryStore
@@ -40,22 +40,6 @@ def run_vulnerability_refresh(
     return read_current(spark, f"{root}/fact_vulnerability_scan")
 
 
-def refreshed_fact(
-    feed: DataFrame, advisories: DataFrame, cwes: DataFrame, packages: DataFrame,
-    components: DataFrame, relations: DataFrame,
-) -> DataFrame:
-    """The fact over the advisory tables extended by one sync, computed without writing."""
-    revisions = adv.new_revisions(feed, advisories)
-    ext_adv = advisories.select(*adv.ROOT_COLUMNS).unionByName(adv.sync_root(revisions))
-    ext_cwes = cwes.select("_dlt_parent_id", "cwe_id").unionByName(adv.sync_cwes(revisions).select("_dlt_parent_id", "cwe_id"))
-    new_pkgs = adv.sync_packages(revisions)
-    ext_pkgs = packages.select("_dlt_parent_id", "package__name", "package__ecosystem", "first_patched_version").unionByName(
-        new_pkgs.select("_dlt_parent_id", "package__name", "package__ecosystem", "first_patched_version")
-    )
-    dim_dep = gold.dim_dependency(components, relations)
-    return gold.fact_vulnerability_scan(relations, dim_dep, ext_pkgs, gold.dim_advisory(ext_adv, ext_cwes))
-
-
 def new_findings_after_refresh(
     feed: DataFrame, advisories: DataFrame, components: DataFrame, relations: DataFrame,
 ) -> DataFrame:
@@ -73,14 +57,16 @@ def new_findings_after_refresh(
         severity_label(F.col("severity")).alias("severity_label"),
         "cvss__score",
     )
-    dim_dep = gold.dim_dependency(components, relations)
-    matches = gold.advisory_matches(dim_dep, packages, dim_adv)
+    matches = gold.vulnerable_nodes(components, packages, dim_adv)
     edges = relations.select("parent_id", "child_id", "version")
-    joined = edges.join(
-        matches, (edges["child_id"] == matches["m_child_id"]) & edges["version"].eqNullSafe(matches["m_version"])
-    ).join(root.select(F.col("_dlt_id").alias("_dlt_parent_id"), "updated_at"), "_dlt_parent_id")
+    joined = edges.join(matches, edges["child_id"] == matches["m_child_id"]).join(
+        root.select(F.col("_dlt_id").alias("_dlt_parent_id"), "updated_at"), "_dlt_parent_id"
+    )
     return joined.groupBy(
-        F.col("parent_id").alias("repo_id"), F.col("unique_id").alias("dependency_key"), "advisory_id", "updated_at"
+        F.col("parent_id").alias("repo_id"),
+        md5_u64(F.col("child_id"), F.col("version")).alias("dependency_key"),
+        "advisory_id",
+        "updated_at",
     ).agg(
         F.first("severity_label").alias("severity_label"),
         F.first("cvss__score").alias("severity_score"),
