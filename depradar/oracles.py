@@ -274,6 +274,61 @@ FROM ranked r
 WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM advisories a WHERE a.ghsa_id = r.ghsa_id AND a.updated_at = r.updated_at)
 """
 
+
+ADVISORY_REVISION_CHANGES_SQL = f"""
+WITH revs AS (
+  SELECT ghsa_id, updated_at, arg_min(severity, _dlt_id) AS severity, arg_min(cvss__score, _dlt_id) AS score
+  FROM advisories GROUP BY ghsa_id, updated_at
+),
+labelled AS (SELECT ghsa_id, updated_at, {_label('severity')} AS label, score FROM revs),
+paired AS (
+  SELECT ghsa_id,
+         lag(updated_at) OVER w AS from_updated_at, updated_at AS to_updated_at,
+         lag(label) OVER w AS from_label, label AS to_label,
+         lag(score) OVER w AS from_score, score AS to_score
+  FROM labelled WINDOW w AS (PARTITION BY ghsa_id ORDER BY updated_at)
+)
+SELECT * FROM paired
+WHERE from_updated_at IS NOT NULL
+  AND (from_label IS DISTINCT FROM to_label OR from_score IS DISTINCT FROM to_score)
+"""
+
+ECOSYSTEM_EXPOSURE_SQL = f"""
+WITH d AS ({DIM_DEPENDENCY_SQL}),
+m AS (SELECT DISTINCT dependency_id, ecosystem FROM ({PACKAGE_ADVISORY_MATCHES_SQL}))
+SELECT e.ecosystem,
+       (SELECT count(DISTINCT dependency_id) FROM d WHERE d.ecosystem = e.ecosystem) AS packages,
+       (SELECT count(*) FROM m WHERE m.ecosystem = e.ecosystem) AS matched_packages,
+       (SELECT count(DISTINCT r.parent_id) FROM relation_sightings r JOIN m ON r.child_id = m.dependency_id
+        WHERE m.ecosystem = e.ecosystem) AS repositories
+FROM (SELECT DISTINCT ecosystem FROM d) e
+"""
+
+FINDINGS_BY_DAY_SQL = f"""
+WITH cal AS (
+  SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_id, dayname(d) AS day_name,
+         CASE WHEN isodow(d) >= 6 THEN 1 ELSE 0 END AS is_weekend
+  FROM (SELECT DATE '2024-01-01' + CAST(i AS INTEGER) AS d FROM range(1500) t(i))
+)
+SELECT f.date_id, f.severity_label, cal.day_name, cal.is_weekend, count(*) AS findings,
+       count(DISTINCT f.repo_id) AS repositories, sum(CASE WHEN f.has_patch = 0 THEN 1 ELSE 0 END) AS unpatched
+FROM ({FACT_VULNERABILITY_SCAN_SQL}) f JOIN cal ON f.date_id = cal.date_id
+GROUP BY f.date_id, f.severity_label, cal.day_name, cal.is_weekend
+"""
+
+CASE_ONLY_ADVISORY_MISSES_SQL = f"""
+WITH d AS (SELECT DISTINCT dependency_id, name, ecosystem FROM ({DIM_DEPENDENCY_SQL}))
+SELECT d.dependency_id, d.name, d.ecosystem, v._dlt_id AS package_row_id, v.package__name,
+       v._dlt_parent_id AS advisory_row_id
+FROM d JOIN advisory_packages v ON lower(d.name) = lower(v.package__name) AND d.name <> v.package__name
+     AND {_ECO_MATCH.format(d='d.ecosystem', v='v.package__ecosystem')}
+"""
+
+HEAVY_HITTER_PACKAGES_SQL = """
+SELECT child_id, CAST(count(*) AS DOUBLE) AS estimated_rows FROM relation_sightings
+GROUP BY child_id HAVING count(*) >= 0.01 * (SELECT count(*) FROM relation_sightings)
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "typed_relations": TYPED_RELATIONS_SQL,
     "typed_components": TYPED_COMPONENTS_SQL,
@@ -301,4 +356,9 @@ ORACLE_SQL: dict[str, str] = {
     "top_vulnerable_dependencies": TOP_VULNERABLE_DEPENDENCIES_SQL,
     "most_depended_packages": MOST_DEPENDED_PACKAGES_SQL,
     "feed_advisories": FEED_ADVISORIES_SQL,
+    "advisory_revision_changes": ADVISORY_REVISION_CHANGES_SQL,
+    "ecosystem_exposure": ECOSYSTEM_EXPOSURE_SQL,
+    "findings_by_day": FINDINGS_BY_DAY_SQL,
+    "case_only_advisory_misses": CASE_ONLY_ADVISORY_MISSES_SQL,
+    "heavy_hitter_packages": HEAVY_HITTER_PACKAGES_SQL,
 }
