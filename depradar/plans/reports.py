@@ -375,11 +375,15 @@ def declaration_count_quantiles(counts: DataFrame, accuracy: int = 10_000) -> Da
 def heavy_hitter_packages(relations: DataFrame, share: float = 0.01) -> DataFrame:
     """Packages holding at least ``share`` of all relation rows, with their counts.
 
-    Counts come from one aggregation that combines map-side, so they are
-    exact; the total is a single scalar.
+    One aggregation over the relations (combined map-side) gives exact
+    per-package counts; it is checkpointed, so the total comes from the
+    aggregated rows and the raw table is read once.
     """
-    per_package = relations.groupBy("child_id").agg(F.count(F.lit(1)).alias("n"))
-    total = relations.count()
+    from depradar.session import checkpoint_dir
+
+    checkpoint_dir(relations.sparkSession)
+    per_package = relations.groupBy("child_id").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    total = per_package.agg(F.sum("n")).first()[0] or 0
     return per_package.filter(F.col("n") >= F.lit(share * total)).select(
         "child_id", F.col("n").cast("double").alias("estimated_rows")
     )

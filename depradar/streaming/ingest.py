@@ -25,6 +25,8 @@ from depradar.operators.typed import typed_components, typed_relations, unparsed
 from depradar.plans.advisory_store import AdvisoryStore
 
 KEEP_EVERY_FILE_AGE = "36500d"
+# Files per micro-batch: a large backlog becomes many bounded batches, not one huge first batch.
+DEFAULT_MAX_FILES_PER_TRIGGER = 1000
 
 _KINDS = {
     "components": (schemas.BRONZE_COMPONENTS, typed_components, "last_update"),
@@ -34,7 +36,7 @@ _KINDS = {
 
 def read_landed(
     spark: SparkSession, source: str, schema: StructType, fmt: str = "json", glob: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """A streaming DataFrame over files landing under ``source``."""
     reader = spark.readStream.schema(schema).format(fmt).option("maxFileAge", KEEP_EVERY_FILE_AGE)
@@ -56,7 +58,7 @@ def start_bronze_ingest(
     fmt: str = "json",
     glob: str | None = None,
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Stream landed ``table`` files ('components' or 'dependency_relations') into silver at ``target``."""
     schema, to_silver, time_col = _KINDS[table]
@@ -85,7 +87,7 @@ def start_advisory_feed_stream(
     fmt: str = "parquet",
     glob: str | None = None,
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Stream landed advisory pages into ``store`` under the cursor taken at start."""
     cursor = store.cursor()
