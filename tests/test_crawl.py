@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from depradar import jobs
 from depradar.operators import crawl as crawl_ops
-from tests import bfs_reference as ref
+from tests import plain_bfs as ref
 from tests.compare import normalize
 from tests.conftest import data_root
 
@@ -120,7 +120,7 @@ def test_resume_reuses_finished_levels(spark, scratch):
     assert sorted(first) == sorted(again)
 
 
-def _reference(root, spark, unlimited=False):
+def _expected(root, spark, unlimited=False):
     responses = spark.read.parquet(f"{root}/manifest_responses.parquet").select(
         "response_id", "owner", "repo", "fetched_at", "status", "body").collect()
     requests = spark.read.parquet(f"{root}/crawl_requests.parquet").collect()
@@ -140,7 +140,7 @@ def _reference(root, spark, unlimited=False):
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_crawl_matches_plain_bfs(spark, scale):
     root = data_root(scale)
-    want_visits, want_edges = _reference(root, spark)
+    want_visits, want_edges = _expected(root, spark)
     got_visits = {(r.request_id, r.owner, r.repo): (r.depth, r.outcome, r.declarations)
                   for r in jobs.crawl_visits(spark, root).collect()}
     assert got_visits == want_visits
@@ -151,7 +151,7 @@ def test_crawl_matches_plain_bfs(spark, scale):
 
 def test_full_closure_matches_plain_bfs(spark):
     root = data_root("sf0.001")
-    want_visits, want_edges = _reference(root, spark, unlimited=True)
+    want_visits, want_edges = _expected(root, spark, unlimited=True)
     got = {r.request_id: (r.repositories, r.max_depth_reached, r.edges)
            for r in jobs.crawl_full_closure(spark, root).collect()}
     for request_id, (repos, deepest, edges) in got.items():

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from depradar import jobs
-from tests import bfs_reference as ref
+from tests import plain_bfs as ref
 from tests.compare import duckdb_connection, normalize
 from tests.conftest import data_root
 

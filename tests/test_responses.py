@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from depradar import jobs
-from tests import bfs_reference as ref
+from tests import plain_bfs as ref
 from tests.conftest import data_root
 
 RESPONSES = "response_id bigint, owner string, repo string, fetched_at timestamp, status int, body string"
