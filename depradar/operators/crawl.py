@@ -9,8 +9,8 @@ with a rejected one is visited but emits nothing.
 
 The traversal is a loop of distributed joins, one per level:
 
-    frontier --join links on (owner, repo)--> candidates --distinct-->
-    --anti-join visited--> next level
+    frontier --join links on (owner, repo)--> candidates
+    --group with visited nodes, keep unseen--> next level
 
 Only "is the new level empty?" returns to the Spark driver. Every level is
 written to the crawl's state folder, which cuts the lineage and lets a
@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -142,27 +143,40 @@ def traverse(requests: DataFrame, graph: CrawlGraph, state_dir: str, unlimited:
 
     seeds = keys.select(*KEY, F.col("seed_owner").alias("owner"), F.col("seed_repo").alias("repo"),
                         F.lit(1).alias("depth"))
+    # Links are hash-partitioned on (owner, repo) once and kept, so every level
+    # shuffles only its frontier to meet them.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    links = graph.links.repartition(partitions, "owner", "repo").persist(StorageLevel.MEMORY_AND_DISK)
     levels = [_stored(seeds, level_path(1))]
     depth = 1
-    while True:
-        frontier = levels[-1]
-        if not unlimited:
-            frontier = frontier.filter(F.col("depth") < F.col("depth_limit"))
-        candidates = (
-            frontier.join(graph.links, ["owner", "repo"])
-            .select(*KEY, F.col("next_owner").alias("owner"), F.col("next_repo").alias("repo"),
-                    (F.col("depth") + 1).alias("depth"))
-            .dropDuplicates(KEY + ["owner", "repo"])
-        )
-        visited = levels[0]
-        for lvl in levels[1:]:
-            visited = visited.unionByName(lvl)
-        fresh = candidates.join(visited.select(*KEY, "owner", "repo"), KEY + ["owner", "repo"], "left_anti")
-        depth += 1
-        nxt, written = _materialize(fresh, level_path(depth))
-        if written == 0 or (written is None and nxt.isEmpty()):
-            break
-        levels.append(nxt)
+    node = KEY + ["owner", "repo"]
+    try:
+        while True:
+            frontier = levels[-1]
+            if not unlimited:
+                frontier = frontier.filter(F.col("depth") < F.col("depth_limit"))
+            candidates = frontier.join(links, ["owner", "repo"]).select(
+                *KEY, F.col("next_owner").alias("owner"), F.col("next_repo").alias("repo"),
+                F.lit(0).alias("seen"),
+            )
+            visited = levels[0]
+            for lvl in levels[1:]:
+                visited = visited.unionByName(lvl)
+            # One aggregation both deduplicates candidates and drops visited nodes.
+            fresh = (
+                candidates.unionByName(visited.select(*node, F.lit(1).alias("seen")))
+                .groupBy(*node)
+                .agg(F.max("seen").alias("seen"))
+                .filter(F.col("seen") == 0)
+                .select(*node, F.lit(depth + 1).alias("depth"))
+            )
+            depth += 1
+            nxt, written = _materialize(fresh, level_path(depth))
+            if written == 0 or (written is None and nxt.isEmpty()):
+                break
+            levels.append(nxt)
+    finally:
+        links.unpersist()
     visits = levels[0]
     for lvl in levels[1:]:
         visits = visits.unionByName(lvl)

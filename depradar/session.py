@@ -28,7 +28,7 @@ def build_session(app_name: str = "depradar", master: str | None = None, **conf:
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         # Target post-shuffle partition size; AQE coalesces small partitions up to it.
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
         # Scan split size: one task per 256 MB of Parquet keeps task count sane at 100 TB.
         "spark.sql.files.maxPartitionBytes": "256m",
         "spark.ui.enabled": "false",
