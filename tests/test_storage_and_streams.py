@@ -115,3 +115,20 @@ def test_gold_build_counts(spark):
     assert counts["dim_date"] == 1500
     assert counts["fact_vulnerability_scan"] == jobs.fact_vulnerability_scan(spark, root).count()
     assert counts["dim_dependency"] == jobs.dim_dependency(spark, root).count()
+
+
+def test_dim_repository_fails_on_malformed_parent_id(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    from depradar.plans import gold
+
+    bad = "55D8796A-C589-53F6-9488-5A96CBCFCD53"
+    comps = spark.createDataFrame([(bad, "pkg:github/o/r", "r", "github", "https://github.com/o/r", None)],
+                                  schemas.SILVER_COMPONENTS)
+    rels = spark.createDataFrame([(bad, "c", None, 1, None)], schemas.SILVER_RELATIONS)
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        gold.dim_repository(comps, rels).collect()
+    good = comps.withColumn("id", F.lower("id"))
+    assert gold.dim_repository(good, rels.withColumn("parent_id", F.lower("parent_id"))).count() == 1
