@@ -49,26 +49,33 @@ OUTCOME_FAILED = "failed"
 OUTCOME_MISSING = "missing"
 
 
-def _materialize(df: DataFrame, path: str) -> tuple[DataFrame, int | None]:
-    """Write ``df`` under ``path`` unless a committed attempt is there, then read it back.
+def _committed_attempt(spark: SparkSession, path: str) -> str | None:
+    for attempt in reversed(fs.list_dirs(spark, path)):
+        if fs.exists(spark, f"{path}/{attempt}/_SUCCESS"):
+            return f"{path}/{attempt}"
+    return None
+
+
+def _materialize(df: DataFrame, path: str) -> tuple[str, int | None]:
+    """Write ``df`` under ``path`` unless a committed attempt is there; return that attempt.
 
     Each attempt writes its own folder and Spark marks it with ``_SUCCESS``
     on commit, so a half-written attempt of a stopped run is ignored, not
-    overwritten. Returns the table and its row count when this call wrote it
-    (counted during the write, with no extra pass), else ``None``.
+    overwritten. Also returns the row count when this call wrote it (counted
+    during the write, with no extra pass), else ``None``.
     """
     spark = df.sparkSession
-    for attempt in reversed(fs.list_dirs(spark, path)):
-        if fs.exists(spark, f"{path}/{attempt}/_SUCCESS"):
-            return spark.read.parquet(f"{path}/{attempt}"), None
+    done = _committed_attempt(spark, path)
+    if done:
+        return done, None
     target = f"{path}/{new_run_id('attempt')}"
     observation = Observation("rows_written")
     df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target), int(observation.get["rows"])
+    return target, int(observation.get["rows"])
 
 
 def _stored(df: DataFrame, path: str) -> DataFrame:
-    return _materialize(df, path)[0]
+    return df.sparkSession.read.schema(df.schema).parquet(_materialize(df, path)[0])
 
 
 @dataclass
@@ -147,40 +154,41 @@ def traverse(requests: DataFrame, graph: CrawlGraph, state_dir: str, unlimited:
     # shuffles only its frontier to meet them.
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     links = graph.links.repartition(partitions, "owner", "repo").persist(StorageLevel.MEMORY_AND_DISK)
-    levels = [_stored(seeds, level_path(1))]
+    level_schema = "seed_owner string, seed_repo string, depth_limit int, owner string, repo string, depth int"
+    seeds = seeds.select(*KEY, "owner", "repo", F.col("depth").cast("int"))
+    paths = [_materialize(seeds, level_path(1))[0]]
     depth = 1
     node = KEY + ["owner", "repo"]
+
+    def read(level_paths: list[str]) -> DataFrame:
+        # One scan over every finished level, with the schema given.
+        return spark.read.schema(level_schema).parquet(*level_paths)
+
     try:
         while True:
-            frontier = levels[-1]
+            frontier = read(paths[-1:])
             if not unlimited:
                 frontier = frontier.filter(F.col("depth") < F.col("depth_limit"))
             candidates = frontier.join(links, ["owner", "repo"]).select(
                 *KEY, F.col("next_owner").alias("owner"), F.col("next_repo").alias("repo"),
                 F.lit(0).alias("seen"),
             )
-            visited = levels[0]
-            for lvl in levels[1:]:
-                visited = visited.unionByName(lvl)
             # One aggregation both deduplicates candidates and drops visited nodes.
             fresh = (
-                candidates.unionByName(visited.select(*node, F.lit(1).alias("seen")))
+                candidates.unionByName(read(paths).select(*node, F.lit(1).alias("seen")))
                 .groupBy(*node)
                 .agg(F.max("seen").alias("seen"))
                 .filter(F.col("seen") == 0)
                 .select(*node, F.lit(depth + 1).alias("depth"))
             )
             depth += 1
-            nxt, written = _materialize(fresh, level_path(depth))
-            if written == 0 or (written is None and nxt.isEmpty()):
+            target, written = _materialize(fresh, level_path(depth))
+            if written == 0 or (written is None and read([target]).isEmpty()):
                 break
-            levels.append(nxt)
+            paths.append(target)
     finally:
         links.unpersist()
-    visits = levels[0]
-    for lvl in levels[1:]:
-        visits = visits.unionByName(lvl)
-    return visits
+    return read(paths)
 
 
 @dataclass

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,22 +11,21 @@ DEFAULT_BROADCAST_ROWS = 500_000
 
 
 def checked_broadcast(small: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Materialise ``small`` and broadcast it only if its row count is within the limit.
+    """Broadcast ``small`` only if its measured row count is within the limit.
 
-    ``small`` is checkpointed (reliably, to the session's checkpoint folder) so
-    counting it does not recompute it for the join. Above the limit it is
-    returned unhinted and the join shuffles both sides, with AQE splitting
-    skewed partitions.
+    ``small`` is persisted and counted once; the broadcast then reuses the
+    persisted rows. Above the limit the persisted copy is dropped at once and
+    ``small`` is returned unhinted, so the join shuffles both sides and AQE
+    splits skewed partitions. A lost executor only costs recomputing the
+    persisted blocks from lineage.
     """
     spark = small.sparkSession
-    from depradar.session import checkpoint_dir
-
-    checkpoint_dir(spark)
     limit = max_rows or int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
-    stored = small.checkpoint(eager=True)
+    stored = small.persist(StorageLevel.MEMORY_AND_DISK)
     if stored.count() <= limit:
         return F.broadcast(stored)
-    return stored
+    stored.unpersist()
+    return small
 
 
 def null_safe_equal(left: Column, right: Column) -> Column:
