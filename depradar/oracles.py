@@ -329,6 +329,222 @@ SELECT child_id, CAST(count(*) AS DOUBLE) AS estimated_rows FROM relation_sighti
 GROUP BY child_id HAVING count(*) >= 0.01 * (SELECT count(*) FROM relation_sightings)
 """
 
+# Rejection reason of a landed response: status, then unparsable body, then a top-level errors key.
+_VALID_OBJECT = "(json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT')"
+_REASON = (
+    "CASE WHEN status <> 200 THEN 'status' "
+    f"WHEN body IS NULL OR NOT coalesce({_VALID_OBJECT}, false) THEN 'unparsable' "
+    "WHEN list_contains(json_keys(CASE WHEN json_valid(body) THEN body END), 'errors') THEN 'errors' END"
+)
+
+RESPONSE_VALIDATION_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (response_id) * FROM manifest_responses ORDER BY response_id)
+SELECT response_id, owner, repo, fetched_at, ({_REASON}) IS NULL AS accepted, {_REASON} AS reason FROM d
+"""
+
+LATEST_RESPONSES_SQL = f"""
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY owner, repo ORDER BY fetched_at DESC, response_id DESC) AS rn
+  FROM manifest_responses
+)
+SELECT owner, repo, response_id, fetched_at, status, ({_REASON}) IS NULL AS accepted FROM r WHERE rn = 1
+"""
+
+FETCH_HISTORY_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (response_id) *, ({_REASON}) IS NULL AS ok FROM manifest_responses ORDER BY response_id),
+latest AS (
+  SELECT owner, repo, status FROM (
+    SELECT *, row_number() OVER (PARTITION BY owner, repo ORDER BY fetched_at DESC, response_id DESC) AS rn FROM d)
+  WHERE rn = 1
+)
+SELECT d.owner, d.repo, count(*) AS fetches, sum(CASE WHEN ok THEN 1 ELSE 0 END) AS accepted_fetches,
+       min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at, any_value(latest.status) AS latest_status
+FROM d JOIN latest USING (owner, repo) GROUP BY d.owner, d.repo
+"""
+
+CRAWL_FAILURES_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (response_id) *, {_REASON} AS reason FROM manifest_responses ORDER BY response_id)
+SELECT status, reason, count(*) AS responses, count(DISTINCT (owner, repo)) AS repositories,
+       max(fetched_at) AS last_fetched_at
+FROM d WHERE reason IS NOT NULL GROUP BY status, reason
+"""
+
+SCAN_MANIFEST_RESPONSES_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT ON (response_id) response_id, owner, repo, status,
+         CASE WHEN coalesce({_VALID_OBJECT}, false) THEN body END AS doc
+  FROM manifest_responses ORDER BY response_id
+)
+SELECT response_id, owner, repo, status, doc IS NOT NULL AS parsed,
+       coalesce(json_type(doc, '$.data.repository') = 'OBJECT', false) AS has_data,
+       CASE WHEN doc IS NOT NULL THEN CAST(coalesce(json_array_length(doc, '$.data.repository.dependencyGraphManifests.nodes'), 0) AS INTEGER) END AS manifests,
+       CASE WHEN doc IS NOT NULL THEN CAST(coalesce((
+         SELECT sum(coalesce(json_array_length(m, '$.dependencies.nodes'), 0))
+         FROM unnest(json_extract(doc, '$.data.repository.dependencyGraphManifests.nodes[*]')) AS t(m)), 0) AS INTEGER) END AS dependencies,
+       CASE WHEN doc IS NOT NULL THEN coalesce(json_extract_string(doc, '$.errors[*].message'), []::VARCHAR[]) END AS error_messages
+FROM d
+"""
+
+_ACCEPTED_BODIES = f"""
+SELECT DISTINCT ON (response_id) response_id, owner, repo, fetched_at, body
+FROM manifest_responses WHERE ({_REASON}) IS NULL ORDER BY response_id
+"""
+
+
+def _declarations(bodies: str) -> str:
+    """Declarations of the given accepted bodies: first 100 manifests by 100 dependencies, named only."""
+    return f"""
+WITH b AS ({bodies}),
+m AS (
+  SELECT response_id, owner, repo, fetched_at, body,
+         unnest(range(CAST(least(coalesce(json_array_length(body, '$.data.repository.dependencyGraphManifests.nodes'), 0), 100) AS BIGINT))) AS mi
+  FROM b
+),
+mm AS (SELECT *, json_extract(body, '$.data.repository.dependencyGraphManifests.nodes[' || mi || ']') AS man FROM m),
+dd AS (
+  SELECT *, unnest(range(CAST(least(coalesce(json_array_length(man, '$.dependencies.nodes'), 0), 100) AS BIGINT))) AS di FROM mm
+),
+x AS (SELECT *, json_extract(man, '$.dependencies.nodes[' || di || ']') AS dep FROM dd)
+SELECT response_id, owner, repo, fetched_at, CAST(mi AS INTEGER) AS manifest_index, CAST(di AS INTEGER) AS dependency_index,
+       json_extract_string(man, '$.filename') AS manifest,
+       json_extract_string(dep, '$.packageName') AS packageName,
+       json_extract_string(dep, '$.requirements') AS requirements,
+       CAST(json_extract(dep, '$.hasDependencies') AS BOOLEAN) AS hasDependencies,
+       json_extract_string(dep, '$.repository.owner.login') AS repo_owner,
+       json_extract_string(dep, '$.repository.name') AS repo_name
+FROM x WHERE json_extract_string(dep, '$.packageName') IS NOT NULL
+"""
+
+
+_LATEST_ACCEPTED_BODIES = f"""
+SELECT response_id, owner, repo, fetched_at, body FROM (
+  SELECT *, row_number() OVER (PARTITION BY owner, repo ORDER BY fetched_at DESC, response_id DESC) AS rn
+  FROM manifest_responses)
+WHERE rn = 1 AND ({_REASON}) IS NULL
+"""
+
+_ECOSYSTEM = """CASE WHEN {m} IS NULL OR {m} = '' THEN 'unknown'
+  WHEN contains(lower({m}), 'requirements.txt') OR contains(lower({m}), 'pyproject') OR contains(lower({m}), 'setup.py') OR contains(lower({m}), 'pipfile') THEN 'pypi'
+  WHEN contains(lower({m}), 'package.json') OR contains(lower({m}), 'yarn.lock') THEN 'npm'
+  WHEN contains(lower({m}), 'pom.xml') THEN 'maven'
+  WHEN contains(lower({m}), 'gemfile') THEN 'rubygems'
+  WHEN contains(lower({m}), 'composer.json') THEN 'packagist'
+  WHEN contains(lower({m}), 'go.mod') THEN 'golang'
+  WHEN contains(lower({m}), '.github/workflows') THEN 'githubactions'
+  ELSE 'unknown' END"""
+
+FLATTEN_MANIFESTS_SQL = f"""
+SELECT response_id, manifest_index, dependency_index, manifest, packageName, requirements, hasDependencies,
+       repo_owner, repo_name
+FROM ({_declarations(_ACCEPTED_BODIES)})
+"""
+
+MANIFEST_ECOSYSTEMS_SQL = f"""
+SELECT manifest, {_ECOSYSTEM.format(m='manifest')} AS ecosystem, count(*) AS declarations
+FROM ({_declarations(_ACCEPTED_BODIES)}) GROUP BY manifest
+"""
+
+EXPANDABLE_DEPENDENCIES_SQL = f"""
+WITH refs AS (
+  SELECT repo_owner AS owner, repo_name AS repo, count(*) AS "references"
+  FROM ({_declarations(_ACCEPTED_BODIES)})
+  WHERE coalesce(repo_owner, '') <> '' AND coalesce(repo_name, '') <> ''
+  GROUP BY repo_owner, repo_name
+)
+SELECT owner, repo, "references",
+       EXISTS (SELECT 1 FROM manifest_responses r WHERE r.owner = refs.owner AND r.repo = refs.repo) AS has_response
+FROM refs
+"""
+
+REPO_DEPENDENCY_COUNTS_SQL = f"""
+WITH repos AS ({_LATEST_ACCEPTED_BODIES}),
+decl AS ({_declarations(_LATEST_ACCEPTED_BODIES)})
+SELECT r.owner, r.repo, count(DISTINCT d.manifest_index) AS manifests, count(d.response_id) AS declarations,
+       count(DISTINCT d.packageName) AS distinct_packages
+FROM repos r LEFT JOIN decl d ON d.response_id = r.response_id
+GROUP BY r.owner, r.repo
+"""
+
+FLAT_REPO_COMPONENTS_SQL = f"""
+SELECT {_UUID5.format(c="'pkg:github/' || owner || '/' || repo")} AS id, 'pkg:github/' || owner || '/' || repo AS purl,
+       repo AS name, 'github' AS ecosystem, 'https://github.com/' || owner || '/' || repo AS github_url,
+       fetched_at AS last_update
+FROM ({_LATEST_ACCEPTED_BODIES})
+"""
+
+_FLAT = f"""
+SELECT *, {_ECOSYSTEM.format(m='manifest')} AS eco FROM ({_declarations(_LATEST_ACCEPTED_BODIES)})
+"""
+
+FLAT_PACKAGE_COMPONENTS_SQL = f"""
+SELECT response_id, manifest_index, dependency_index,
+       {_UUID5.format(c="'pkg:' || eco || '/' || packageName")} AS id, 'pkg:' || eco || '/' || packageName AS purl,
+       packageName AS name, eco AS ecosystem,
+       CASE WHEN coalesce(repo_owner, '') <> '' AND coalesce(repo_name, '') <> ''
+            THEN 'https://github.com/' || repo_owner || '/' || repo_name END AS github_url,
+       fetched_at AS last_update
+FROM ({_FLAT})
+"""
+
+FLAT_RELATIONS_SQL = f"""
+SELECT response_id, manifest_index, dependency_index,
+       {_UUID5.format(c="'pkg:github/' || owner || '/' || repo")} AS parent_id,
+       {_UUID5.format(c="'pkg:' || eco || '/' || packageName")} AS child_id,
+       nullif(requirements, '') AS version, 1 AS depth, fetched_at AS detected_at
+FROM ({_FLAT})
+"""
+
+_FEED_REVISIONS = """
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY ghsa_id, updated_at ORDER BY fetched_at DESC, page DESC) AS rn
+  FROM advisory_feed {where})
+WHERE rn = 1
+"""
+
+FEED_ADVISORY_CWES_SQL = f"""
+SELECT ghsa_id, updated_at, CAST(i - 1 AS INTEGER) AS _dlt_list_idx, cwes[i].cwe_id AS cwe_id
+FROM ({_FEED_REVISIONS.format(where='')}) f, range(1, coalesce(len(f.cwes), 0) + 1) t(i)
+"""
+
+FEED_ADVISORY_PACKAGES_SQL = f"""
+SELECT ghsa_id, updated_at, CAST(i - 1 AS INTEGER) AS _dlt_list_idx,
+       vulnerabilities[i].package.name AS package__name, vulnerabilities[i].package.ecosystem AS package__ecosystem,
+       vulnerabilities[i].vulnerable_version_range AS vulnerable_version_range,
+       vulnerabilities[i].first_patched_version AS first_patched_version
+FROM ({_FEED_REVISIONS.format(where='')}) f, range(1, coalesce(len(f.vulnerabilities), 0) + 1) t(i)
+"""
+
+_CURSOR = "(SELECT coalesce(max(updated_at), TIMESTAMPTZ '2026-01-01 00:00:00+00') FROM advisories)"
+
+_NEW_REVISIONS = f"""
+SELECT 'rev-' || substr(sha256(ghsa_id || '@' || CAST(epoch_us(updated_at) AS VARCHAR)), 1, 32) AS _dlt_id, f.*
+FROM ({_FEED_REVISIONS.format(where='WHERE updated_at >= ' + _CURSOR)}) f
+WHERE NOT EXISTS (SELECT 1 FROM advisories a WHERE a.ghsa_id = f.ghsa_id AND a.updated_at = f.updated_at)
+"""
+
+ADVISORY_SYNC_SQL = f"""
+SELECT _dlt_id, ghsa_id, updated_at, cve_id, severity, summary, cvss.score AS cvss__score FROM ({_NEW_REVISIONS})
+"""
+
+ADVISORY_SYNC_CWES_SQL = f"""
+SELECT _dlt_id AS _dlt_parent_id, ghsa_id, updated_at, CAST(i - 1 AS INTEGER) AS _dlt_list_idx, cwes[i].cwe_id AS cwe_id
+FROM ({_NEW_REVISIONS}) f, range(1, coalesce(len(f.cwes), 0) + 1) t(i)
+"""
+
+ADVISORY_SYNC_PACKAGES_SQL = f"""
+SELECT _dlt_id AS _dlt_parent_id, ghsa_id, updated_at, CAST(i - 1 AS INTEGER) AS _dlt_list_idx,
+       vulnerabilities[i].package.name AS package__name, vulnerabilities[i].package.ecosystem AS package__ecosystem,
+       vulnerabilities[i].vulnerable_version_range AS vulnerable_version_range,
+       vulnerabilities[i].first_patched_version AS first_patched_version
+FROM ({_NEW_REVISIONS}) f, range(1, coalesce(len(f.vulnerabilities), 0) + 1) t(i)
+"""
+
+ADVISORY_CURSOR_SQL = f"""
+SELECT {_CURSOR} AS cursor_before,
+       greatest({_CURSOR}, coalesce((SELECT max(updated_at) FROM ({_NEW_REVISIONS})), {_CURSOR})) AS cursor_after,
+       (SELECT count(*) FROM ({_NEW_REVISIONS})) AS new_revisions
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "typed_relations": TYPED_RELATIONS_SQL,
     "typed_components": TYPED_COMPONENTS_SQL,
@@ -361,4 +577,22 @@ ORACLE_SQL: dict[str, str] = {
     "findings_by_day": FINDINGS_BY_DAY_SQL,
     "case_only_advisory_misses": CASE_ONLY_ADVISORY_MISSES_SQL,
     "heavy_hitter_packages": HEAVY_HITTER_PACKAGES_SQL,
+    "response_validation": RESPONSE_VALIDATION_SQL,
+    "latest_responses": LATEST_RESPONSES_SQL,
+    "fetch_history": FETCH_HISTORY_SQL,
+    "crawl_failures": CRAWL_FAILURES_SQL,
+    "scan_manifest_responses": SCAN_MANIFEST_RESPONSES_SQL,
+    "flatten_manifests": FLATTEN_MANIFESTS_SQL,
+    "manifest_ecosystems": MANIFEST_ECOSYSTEMS_SQL,
+    "expandable_dependencies": EXPANDABLE_DEPENDENCIES_SQL,
+    "repo_dependency_counts": REPO_DEPENDENCY_COUNTS_SQL,
+    "flat_repo_components": FLAT_REPO_COMPONENTS_SQL,
+    "flat_package_components": FLAT_PACKAGE_COMPONENTS_SQL,
+    "flat_relations": FLAT_RELATIONS_SQL,
+    "feed_advisory_cwes": FEED_ADVISORY_CWES_SQL,
+    "feed_advisory_packages": FEED_ADVISORY_PACKAGES_SQL,
+    "advisory_sync": ADVISORY_SYNC_SQL,
+    "advisory_sync_cwes": ADVISORY_SYNC_CWES_SQL,
+    "advisory_sync_packages": ADVISORY_SYNC_PACKAGES_SQL,
+    "advisory_cursor": ADVISORY_CURSOR_SQL,
 }

@@ -130,3 +130,17 @@ def test_refresh_rerun_changes_nothing(spark, scratch):
     assert Counter(again.collect()) == Counter(first.collect())
     assert n1 == jobs.fact_vulnerability_scan(spark, root).count() + \
         jobs.new_findings_after_refresh(spark, root).agg(F.sum("findings")).first()[0]
+
+
+def test_tied_copies_give_root_and_lists_from_one_copy(spark):
+    t = dt.datetime(2026, 2, 1)
+    fetched = dt.datetime(2026, 4, 1)
+    feed = spark.createDataFrame([
+        _feed_row("GHSA-7", t, fetched, page=3, severity="low", cwes=("CWE-1",), pkgs=(("npm", "a", None),)),
+        _feed_row("GHSA-7", t, fetched, page=3, severity="high", cwes=("CWE-2", "CWE-3"), pkgs=(("npm", "b", "1"),)),
+    ], schemas.ADVISORY_FEED)
+    revisions = adv.new_revisions(feed, _advisories(spark, []))
+    root = adv.sync_root(revisions).first()
+    cwes = sorted(r.cwe_id for r in adv.sync_cwes(revisions).collect())
+    pkgs = [r.package__name for r in adv.sync_packages(revisions).collect()]
+    assert (root.severity, cwes, pkgs) in [("low", ["CWE-1"], ["a"]), ("high", ["CWE-2", "CWE-3"], ["b"])]

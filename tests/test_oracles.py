@@ -8,7 +8,11 @@ from tests.compare import diff, duckdb_bag, duckdb_connection, spark_bag
 from tests.conftest import data_root
 
 # Copies of one advisory revision that tie on (fetched_at, page) may differ; either is right.
-TIE_DEPENDENT = {("feed_advisories", "odd")}
+TIE_DEPENDENT = {
+    (name, "odd")
+    for name in ("feed_advisories", "feed_advisory_cwes", "feed_advisory_packages",
+                 "advisory_sync_cwes", "advisory_sync_packages")
+}
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
