@@ -21,8 +21,6 @@ the store then reads base rows plus its own loads.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,22 +63,18 @@ class AdvisoryStore:
         return [n[len(LOAD_PREFIX):] for n in names if self._committed_attempt("advisories", n)]
 
     def table(self, table: str) -> DataFrame:
-        """Base rows plus the rows of every finished load of ``table``."""
-        parts = []
+        """Base rows plus the rows of every finished load of ``table``, read in one scan."""
+        from depradar import schemas
+
+        schema = {"advisories": schemas.ADVISORIES, "advisory_cwes": schemas.ADVISORY_CWES,
+                  "advisory_packages": schemas.ADVISORY_PACKAGES}[table]
+        paths = [p for p in (self._committed_attempt(table, LOAD_PREFIX + load) for load in self.loads()) if p]
+        loaded = self.spark.read.schema(schema).parquet(*paths) if paths else None
+        columns = [f.name for f in schema.fields]
         if table in self.base:
-            parts.append(self.base[table])
-        for load in self.loads():
-            path = self._committed_attempt(table, LOAD_PREFIX + load)
-            if path:
-                parts.append(self.spark.read.parquet(path))
-        if not parts:
-            from depradar import schemas
-
-            schema = {"advisories": schemas.ADVISORIES, "advisory_cwes": schemas.ADVISORY_CWES,
-                      "advisory_packages": schemas.ADVISORY_PACKAGES}[table]
-            return self.spark.createDataFrame([], schema)
-        columns = parts[0].columns
-        return reduce(lambda a, b: a.unionByName(b.select(*columns)), parts)
+            base = self.base[table].select(*columns)
+            return base if loaded is None else base.unionByName(loaded.select(*columns))
+        return loaded.select(*columns) if loaded is not None else self.spark.createDataFrame([], schema)
 
     def advisories(self) -> DataFrame:
         return self.table("advisories")

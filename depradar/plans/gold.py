@@ -137,7 +137,10 @@ def advisory_matches(dim_dep: DataFrame, packages: DataFrame, dim_adv: DataFrame
         "_dlt_parent_id", "package__name", "first_patched_version", "advisory_id", "severity_label", "cvss__score",
         F.explode(matchable_ecosystems(F.col("package__ecosystem"))).alias("match_ecosystem"),
     )
-    deps = dim_dep.select(
+    # Only dependencies whose name some advisory package carries can match; narrowing first
+    # keeps the large dimension out of the name join's shuffle.
+    names = packages.select(F.col("package__name").alias("name")).distinct()
+    deps = dim_dep.join(names, "name", "left_semi").select(
         F.col("dependency_id").alias("m_child_id"),
         F.col("version").alias("m_version"),
         "name",

@@ -10,6 +10,7 @@ from depradar import jobs, schemas
 from depradar.sources import merge_bronze_loads, read_bronze, write_bronze_load
 from depradar.sources.storage import append_sorted, read_current, replace_table
 from depradar.streaming import start_bronze_ingest
+from tests.compare import spark_bag
 from tests.conftest import data_root
 
 
@@ -109,12 +110,16 @@ def test_replace_table_switches_versions_whole(spark, scratch):
     assert read_current(spark, path).count() == 5
 
 
-def test_gold_build_counts(spark):
+def test_gold_build_writes_tables_that_match_the_jobs(spark, scratch):
     root = data_root("sf0.001")
-    counts = {r.table_name: r.rows for r in jobs.gold_build(spark, root).collect()}
+    gold_root = os.path.join(scratch, "gold")
+    counts = {r.table_name: r.rows for r in jobs.gold_build(spark, root, gold_root=gold_root).collect()}
     assert counts["dim_date"] == 1500
-    assert counts["fact_vulnerability_scan"] == jobs.fact_vulnerability_scan(spark, root).count()
-    assert counts["dim_dependency"] == jobs.dim_dependency(spark, root).count()
+    for name in ("dim_repository", "dim_dependency", "dim_advisory", "fact_vulnerability_scan"):
+        written = read_current(spark, os.path.join(gold_root, name))
+        expected = getattr(jobs, name)(spark, root)
+        assert counts[name] == written.count()
+        assert spark_bag(written, expected.columns) == spark_bag(expected)
 
 
 def test_dim_repository_fails_on_malformed_parent_id(spark):
