@@ -31,6 +31,31 @@ def _size0(arr: Column) -> Column:
     return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr)).cast("int")
 
 
+PAGE_FILE_PATTERN = r"fetched_at_us=(-?[0-9]+)/page=([0-9]+)/"
+
+
+def read_advisory_pages(spark, root: str, glob: str | None = None) -> DataFrame:
+    """Landed advisory pages as feed rows, one per record.
+
+    A page is a JSON array of records, landed under
+    ``root/fetched_at_us=<microseconds since epoch>/page=<n>/``. Records are
+    read with a fixed schema (unknown fields ignored); an empty array adds
+    nothing. ``page`` and ``fetched_at`` come from the folder names.
+    """
+    from depradar.schemas import ADVISORY_RECORD
+
+    reader = spark.read.schema(ADVISORY_RECORD).option("multiLine", "true").option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    records = reader.json(root)
+    path = F.col("_metadata.file_path")
+    return records.select(
+        *[f.name for f in ADVISORY_RECORD.fields],
+        F.regexp_extract(path, PAGE_FILE_PATTERN, 2).cast("int").alias("page"),
+        F.timestamp_micros(F.regexp_extract(path, PAGE_FILE_PATTERN, 1).cast("bigint")).alias("fetched_at"),
+    )
+
+
 def feed_revisions(feed: DataFrame) -> DataFrame:
     """One row per (ghsa_id, updated_at): the copy with the greatest (fetched_at, page).
 

@@ -103,6 +103,9 @@ ADVISORY_FEED = T.StructType([
     T.StructField("fetched_at", T.TimestampType()),
 ])
 
+# One record of an advisory API page (a page is a JSON array of these).
+ADVISORY_RECORD = T.StructType([f for f in ADVISORY_FEED.fields if f.name not in ("page", "fetched_at")])
+
 # Loaded advisory store: root table and two child tables.
 ADVISORIES = T.StructType([
     T.StructField("_dlt_id", S),
