@@ -172,3 +172,38 @@ def test_depth_counts_and_summary_agree_with_visits(spark):
     for r in edges.groupBy("request_id").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("child_id").alias("p")).collect():
         assert summary[r.request_id].edges == r.n
         assert summary[r.request_id].packages == r.p
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_components_and_summary_match_plain_bfs(spark, scale):
+    root = data_root(scale)
+    responses = spark.read.parquet(f"{root}/manifest_responses.parquet").select(
+        "response_id", "owner", "repo", "fetched_at", "status", "body").collect()
+    requests = spark.read.parquet(f"{root}/crawl_requests.parquet").collect()
+    state = ref.latest_by_repo([tuple(r) for r in responses])
+    want_components = Counter()
+    want_summary = {}
+    for req in requests:
+        visits, edges = ref.crawl((req.owner, req.repo), req.max_depth, state)
+        ok = [k for k in visits if k in state and state[k][0]]
+        for owner, repo in ok:
+            _, fetched, decls = state[(owner, repo)]
+            purl = f"pkg:github/{owner}/{repo}"
+            want_components[(req.request_id, ref.node_id(purl), purl, repo, "github",
+                             f"https://github.com/{owner}/{repo}", fetched)] += 1
+            for manifest, name, _, src_owner, src_name in decls:
+                eco = ref.ecosystem(manifest)
+                purl = f"pkg:{eco}/{name}"
+                url = f"https://github.com/{src_owner}/{src_name}" if src_owner and src_name else None
+                want_components[(req.request_id, ref.node_id(purl), purl, name, eco, url, fetched)] += 1
+        seed = (req.owner, req.repo)
+        outcome = "missing" if seed not in state else ("ok" if state[seed][0] else "failed")
+        want_summary[req.request_id] = (
+            2 if req.max_depth is None else req.max_depth, outcome, len(visits), len(ok),
+            sum(edges.values()), len({e[1] for e in edges}),
+        )
+    got = Counter(tuple(normalize(v) for v in r) for r in jobs.crawl_components(spark, root).collect())
+    assert got == Counter({tuple(normalize(v) for v in k): n for k, n in want_components.items()})
+    summary = {r.request_id: (r.effective_depth, r.seed_outcome, r.repositories, r.expanded_ok, r.edges, r.packages)
+               for r in jobs.crawl_request_summary(spark, root).collect()}
+    assert summary == want_summary
