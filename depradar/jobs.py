@@ -26,7 +26,7 @@ from depradar.plans.advisory_store import AdvisoryStore
 from depradar.plans.crawl_job import run_dependency_crawl
 from depradar.session import new_run_id, workspace
 from depradar.sources import append_sorted, read_bronze_load, read_table, write_bronze_load
-from depradar.sources.storage import read_current, replace_table
+from depradar.sources.storage import replace_table_counted
 from depradar.streaming import start_advisory_feed_stream, start_bronze_ingest
 
 
@@ -424,19 +424,18 @@ def gold_build(spark: SparkSession, root: str, gold_root: str | None = None) ->
     """Rebuild all five gold tables (dimensions first; the fact reads the written dimensions)."""
     gold_root = (gold_root or workspace(spark, "gold")).rstrip("/")
     comps, rels = _silver(spark, root)
-    written = {}
+    counts = []
 
     def put(name: str, df: DataFrame) -> DataFrame:
-        replace_table(df, f"{gold_root}/{name}")
-        written[name] = read_current(spark, f"{gold_root}/{name}")
-        return written[name]
+        target, rows = replace_table_counted(df, f"{gold_root}/{name}")
+        counts.append((name, rows))
+        return spark.read.parquet(target)
 
     put("dim_date", gold.dim_date(spark))
     put("dim_repository", gold.dim_repository(comps, rels))
     dim_dep = put("dim_dependency", gold.dim_dependency(comps, rels))
     dim_adv = put("dim_advisory", _dim_advisory(spark, root))
     put("fact_vulnerability_scan", gold.fact_vulnerability_scan(rels, dim_dep, _t(spark, root, "advisory_packages"), dim_adv))
-    counts = [(name, df.count()) for name, df in written.items()]
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 

@@ -12,7 +12,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from depradar.session import new_run_id
 from depradar.sources import fs
@@ -39,9 +40,15 @@ def append_sorted(
 
 def replace_table(df: DataFrame, path: str) -> str:
     """Write ``df`` as a new version of the table at ``path``; it becomes current on commit."""
+    return replace_table_counted(df, path)[0]
+
+
+def replace_table_counted(df: DataFrame, path: str) -> tuple[str, int]:
+    """:func:`replace_table` that also returns the rows written, counted during the write."""
     target = f"{path.rstrip('/')}/{new_run_id('v')}"
-    df.write.mode("errorifexists").parquet(target)
-    return target
+    observation = Observation("rows_written")
+    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(target)
+    return target, int(observation.get["rows"])
 
 
 def current_version(spark: SparkSession, path: str) -> str | None:
