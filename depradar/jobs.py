@@ -24,9 +24,9 @@ from depradar.plans import gold, reports
 from depradar.plans import refresh as refresh_plan
 from depradar.plans.advisory_store import AdvisoryStore
 from depradar.plans.crawl_job import run_dependency_crawl
+from depradar.plans.gold_job import build_gold, ingest_silver
 from depradar.session import new_run_id, workspace
 from depradar.sources import append_sorted, read_bronze_load, read_table, write_bronze_load
-from depradar.sources.storage import replace_table_counted
 from depradar.streaming import start_advisory_feed_stream, start_bronze_ingest
 
 
@@ -421,22 +421,16 @@ def approx_repos_per_advisory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gold_build(spark: SparkSession, root: str, gold_root: str | None = None) -> DataFrame:
-    """Rebuild all five gold tables (dimensions first; the fact reads the written dimensions)."""
-    gold_root = (gold_root or workspace(spark, "gold")).rstrip("/")
-    comps, rels = _silver(spark, root)
-    counts = []
-
-    def put(name: str, df: DataFrame) -> DataFrame:
-        target, rows = replace_table_counted(df, f"{gold_root}/{name}")
-        counts.append((name, rows))
-        return spark.read.parquet(target)
-
-    put("dim_date", gold.dim_date(spark))
-    put("dim_repository", gold.dim_repository(comps, rels))
-    dim_dep = put("dim_dependency", gold.dim_dependency(comps, rels))
-    dim_adv = put("dim_advisory", _dim_advisory(spark, root))
-    put("fact_vulnerability_scan", gold.fact_vulnerability_scan(rels, dim_dep, _t(spark, root, "advisory_packages"), dim_adv))
-    return spark.createDataFrame(counts, "table_name string, rows bigint")
+    """Finish silver ingestion of the landed sightings, then rebuild all five gold tables."""
+    where = workspace(spark, "gold_build")
+    comps, rels = ingest_silver(spark, {
+        "components": (root, "parquet", "component_sightings.parquet"),
+        "dependency_relations": (root, "parquet", "relation_sightings.parquet"),
+    }, f"{where}/silver")
+    return build_gold(
+        spark, comps, rels, _t(spark, root, "advisories"), _t(spark, root, "advisory_cwes"),
+        _t(spark, root, "advisory_packages"), gold_root or f"{where}/gold",
+    )
 
 
 def vulnerability_refresh(spark: SparkSession, root: str) -> DataFrame:
