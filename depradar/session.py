@@ -62,9 +62,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def new_run_id(prefix: str = "run") -> str:
-    """Sortable unique id: UTC time to the millisecond, then random hex."""
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return f"{prefix}-{stamp}{int(time.time() * 1000) % 1000:03d}-{uuid.uuid4().hex[:8]}"
+    """Sortable unique id: UTC time to the microsecond from one clock read, then random hex."""
+    now_ns = time.time_ns()
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(now_ns // 1_000_000_000))
+    return f"{prefix}-{stamp}{(now_ns // 1000) % 1_000_000:06d}-{uuid.uuid4().hex[:8]}"
 
 
 def workspace(spark: SparkSession, job: str) -> str:

@@ -104,7 +104,7 @@ def test_replace_table_switches_versions_whole(spark, scratch):
     replace_table(spark.range(3), path)
     assert read_current(spark, path).count() == 3
     # An unfinished version (no commit marker) is never read.
-    os.makedirs(os.path.join(path, "v-99999999T999999999-zzzzzzzz"))
+    os.makedirs(os.path.join(path, "v-99999999T999999999999-zzzzzzzz"))
     assert read_current(spark, path).count() == 3
     replace_table(spark.range(5), path)
     assert read_current(spark, path).count() == 5
