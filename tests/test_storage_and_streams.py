@@ -45,6 +45,8 @@ def test_relations_stream_takes_late_files_once_across_restarts(spark, scratch):
     _write_jsonl(f"{landing}/c.jsonl", [_relation(9, detected="31/03/2026 10:00")], mtime=time.time() - 400 * 86400)
     q = start_bronze_ingest(spark, landing, "dependency_relations", target, ckpt)
     q.awaitTermination()
+    late = q.lastProgress["observedMetrics"]["dependency_relations_ingest"]
+    assert (int(late["rows"]), int(late["unparsed_times"])) == (1, 1)
     got = spark.read.parquet(target)
     assert got.count() == 10
     assert got.filter(F.col("detected_at").isNull()).count() == 1
