@@ -545,6 +545,109 @@ SELECT {_CURSOR} AS cursor_before,
        (SELECT count(*) FROM ({_NEW_REVISIONS})) AS new_revisions
 """
 
+# Crawl: a repository's minimum depth is its shortest distance from the seed, so a
+# depth-bounded walk over links followed by min(depth) states the breadth-first crawl.
+_CRAWL_BASE = f"""
+latest AS (
+  SELECT owner, repo, response_id, fetched_at, ({_REASON}) IS NULL AS accepted FROM (
+    SELECT *, row_number() OVER (PARTITION BY owner, repo ORDER BY fetched_at DESC, response_id DESC) AS rn
+    FROM manifest_responses) WHERE rn = 1
+),
+decl AS ({_declarations(_LATEST_ACCEPTED_BODIES)}),
+links AS (
+  SELECT DISTINCT owner, repo, repo_owner AS next_owner, repo_name AS next_repo FROM decl
+  WHERE coalesce(repo_owner, '') <> '' AND coalesce(repo_name, '') <> ''
+),
+counts AS (SELECT owner, repo, count(*) AS n FROM decl GROUP BY owner, repo),
+req AS (SELECT request_id, owner, repo, max_depth, greatest(coalesce(max_depth, 2), 1) AS lim FROM crawl_requests)
+"""
+
+_CRAWL_VISITS = f"""
+WITH RECURSIVE {_CRAWL_BASE},
+walk(request_id, owner, repo, depth, lim) AS (
+  SELECT request_id, owner, repo, 1, lim FROM req
+  UNION
+  SELECT w.request_id, l.next_owner, l.next_repo, w.depth + 1, w.lim
+  FROM walk w JOIN links l ON l.owner = w.owner AND l.repo = w.repo
+  WHERE w.depth < w.lim
+),
+v AS (SELECT request_id, owner, repo, min(depth) AS depth FROM walk GROUP BY request_id, owner, repo)
+SELECT v.request_id, v.owner, v.repo, CAST(v.depth AS INTEGER) AS depth,
+       CASE WHEN latest.accepted IS NULL THEN 'missing' WHEN latest.accepted THEN 'ok' ELSE 'failed' END AS outcome,
+       CASE WHEN latest.accepted THEN coalesce(counts.n, 0) ELSE 0 END AS declarations,
+       latest.fetched_at
+FROM v LEFT JOIN latest USING (owner, repo) LEFT JOIN counts USING (owner, repo)
+"""
+
+CRAWL_VISITS_SQL = f"""
+SELECT request_id, owner, repo, depth, outcome, declarations FROM ({_CRAWL_VISITS})
+"""
+
+CRAWL_DEPTH_COUNTS_SQL = f"""
+SELECT request_id, depth, count(*) AS repositories FROM ({_CRAWL_VISITS}) GROUP BY request_id, depth
+"""
+
+_CRAWL_DECL = f"""
+WITH RECURSIVE {_CRAWL_BASE}
+SELECT owner, repo, fetched_at, packageName, requirements, repo_owner, repo_name,
+       {_ECOSYSTEM.format(m='manifest')} AS eco FROM decl
+"""
+
+DEPENDENCY_CRAWL_SQL = f"""
+SELECT v.request_id, {_UUID5.format(c="'pkg:github/' || v.owner || '/' || v.repo")} AS parent_id,
+       {_UUID5.format(c="'pkg:' || d.eco || '/' || d.packageName")} AS child_id,
+       nullif(d.requirements, '') AS version, v.depth, d.fetched_at AS detected_at
+FROM ({_CRAWL_VISITS}) v JOIN ({_CRAWL_DECL}) d ON d.owner = v.owner AND d.repo = v.repo
+WHERE v.outcome = 'ok'
+"""
+
+CRAWL_COMPONENTS_SQL = f"""
+SELECT v.request_id, {_UUID5.format(c="'pkg:github/' || v.owner || '/' || v.repo")} AS id,
+       'pkg:github/' || v.owner || '/' || v.repo AS purl, v.repo AS name, 'github' AS ecosystem,
+       'https://github.com/' || v.owner || '/' || v.repo AS github_url, v.fetched_at AS last_update
+FROM ({_CRAWL_VISITS}) v WHERE v.outcome = 'ok'
+UNION ALL
+SELECT v.request_id, {_UUID5.format(c="'pkg:' || d.eco || '/' || d.packageName")},
+       'pkg:' || d.eco || '/' || d.packageName, d.packageName, d.eco,
+       CASE WHEN coalesce(d.repo_owner, '') <> '' AND coalesce(d.repo_name, '') <> ''
+            THEN 'https://github.com/' || d.repo_owner || '/' || d.repo_name END,
+       d.fetched_at
+FROM ({_CRAWL_VISITS}) v JOIN ({_CRAWL_DECL}) d ON d.owner = v.owner AND d.repo = v.repo
+WHERE v.outcome = 'ok'
+"""
+
+CRAWL_REQUEST_SUMMARY_SQL = f"""
+WITH v AS ({_CRAWL_VISITS}),
+e AS ({DEPENDENCY_CRAWL_SQL}),
+es AS (SELECT request_id, count(*) AS edges, count(DISTINCT child_id) AS packages FROM e GROUP BY request_id),
+vs AS (
+  SELECT request_id, count(*) AS repositories, sum(CASE WHEN outcome = 'ok' THEN 1 ELSE 0 END) AS expanded_ok,
+         max(CASE WHEN depth = 1 THEN outcome END) AS seed_outcome
+  FROM v GROUP BY request_id
+)
+SELECT r.request_id, r.owner, r.repo, CAST(coalesce(r.max_depth, 2) AS INTEGER) AS effective_depth,
+       vs.seed_outcome, vs.repositories, vs.expanded_ok, coalesce(es.edges, 0) AS edges,
+       coalesce(es.packages, 0) AS packages
+FROM crawl_requests r JOIN vs USING (request_id) LEFT JOIN es USING (request_id)
+"""
+
+CRAWL_FULL_CLOSURE_SQL = f"""
+WITH RECURSIVE {_CRAWL_BASE},
+walk(request_id, owner, repo, depth) USING KEY (request_id, owner, repo) AS (
+  SELECT request_id, owner, repo, 1 FROM req
+  UNION
+  SELECT w.request_id, l.next_owner, l.next_repo, w.depth + 1
+  FROM walk w JOIN links l ON l.owner = w.owner AND l.repo = w.repo
+  WHERE NOT EXISTS (
+    SELECT 1 FROM recurring.walk r
+    WHERE r.request_id = w.request_id AND r.owner = l.next_owner AND r.repo = l.next_repo)
+)
+SELECT w.request_id, count(*) AS repositories, CAST(max(w.depth) AS INTEGER) AS max_depth_reached,
+       sum(CASE WHEN latest.accepted THEN coalesce(counts.n, 0) ELSE 0 END) AS edges
+FROM walk w LEFT JOIN latest USING (owner, repo) LEFT JOIN counts USING (owner, repo)
+GROUP BY w.request_id
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "typed_relations": TYPED_RELATIONS_SQL,
     "typed_components": TYPED_COMPONENTS_SQL,
@@ -595,4 +698,10 @@ ORACLE_SQL: dict[str, str] = {
     "advisory_sync_cwes": ADVISORY_SYNC_CWES_SQL,
     "advisory_sync_packages": ADVISORY_SYNC_PACKAGES_SQL,
     "advisory_cursor": ADVISORY_CURSOR_SQL,
+    "crawl_visits": CRAWL_VISITS_SQL,
+    "crawl_depth_counts": CRAWL_DEPTH_COUNTS_SQL,
+    "dependency_crawl": DEPENDENCY_CRAWL_SQL,
+    "crawl_components": CRAWL_COMPONENTS_SQL,
+    "crawl_request_summary": CRAWL_REQUEST_SUMMARY_SQL,
+    "crawl_full_closure": CRAWL_FULL_CLOSURE_SQL,
 }
