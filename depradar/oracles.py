@@ -648,6 +648,33 @@ FROM walk w LEFT JOIN latest USING (owner, repo) LEFT JOIN counts USING (owner,
 GROUP BY w.request_id
 """
 
+ADVISORY_FEED_STREAM_SQL = f"""
+SELECT ghsa_id, updated_at, cve_id, severity, summary, cvss__score FROM ({ADVISORY_SYNC_SQL})
+"""
+
+GOLD_BUILD_SQL = f"""
+SELECT 'dim_date' AS table_name, CAST(1500 AS BIGINT) AS rows
+UNION ALL SELECT 'dim_repository', count(*) FROM ({DIM_REPOSITORY_SQL})
+UNION ALL SELECT 'dim_dependency', count(*) FROM ({DIM_DEPENDENCY_SQL})
+UNION ALL SELECT 'dim_advisory', count(*) FROM advisories
+UNION ALL SELECT 'fact_vulnerability_scan', count(*) FROM ({FACT_VULNERABILITY_SCAN_SQL})
+"""
+
+PACKAGE_DEPENDENTS_SQL = f"""
+WITH top AS (
+  SELECT child_id FROM relation_sightings GROUP BY child_id ORDER BY count(*) DESC, child_id LIMIT 1
+),
+pkg AS (
+  SELECT c.name, c.ecosystem FROM component_sightings c JOIN top ON c.id = top.child_id
+  ORDER BY c.name, c.ecosystem LIMIT 1
+),
+ids AS (SELECT DISTINCT c.id FROM component_sightings c JOIN pkg ON c.name = pkg.name AND c.ecosystem = pkg.ecosystem),
+r AS (SELECT * FROM ({TYPED_RELATIONS_SQL}) WHERE child_id IN (SELECT id FROM ids)),
+names AS (SELECT id, max(name) AS repo_name FROM component_sightings WHERE ecosystem = 'github' GROUP BY id)
+SELECT r.parent_id, r.version, names.repo_name, count(*) AS sightings, max(r.detected_at) AS last_detected
+FROM r LEFT JOIN names ON names.id = r.parent_id GROUP BY r.parent_id, r.version, names.repo_name
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "typed_relations": TYPED_RELATIONS_SQL,
     "typed_components": TYPED_COMPONENTS_SQL,
@@ -704,4 +731,10 @@ ORACLE_SQL: dict[str, str] = {
     "crawl_components": CRAWL_COMPONENTS_SQL,
     "crawl_request_summary": CRAWL_REQUEST_SUMMARY_SQL,
     "crawl_full_closure": CRAWL_FULL_CLOSURE_SQL,
+    "components_stream_ingest": TYPED_COMPONENTS_SQL,
+    "relations_stream_ingest": TYPED_RELATIONS_SQL,
+    "silver_sorted_relations": TYPED_RELATIONS_SQL,
+    "advisory_feed_stream": ADVISORY_FEED_STREAM_SQL,
+    "gold_build": GOLD_BUILD_SQL,
+    "package_dependents": PACKAGE_DEPENDENTS_SQL,
 }

@@ -33,6 +33,8 @@ def normalize(value):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value
+    if isinstance(value, dict):
+        return tuple(normalize(v) for v in value.values())
     if isinstance(value, (list, tuple)):
         return tuple(normalize(v) for v in value)
     if hasattr(value, "asDict"):
