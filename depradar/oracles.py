@@ -675,6 +675,62 @@ SELECT r.parent_id, r.version, names.repo_name, count(*) AS sightings, max(r.det
 FROM r LEFT JOIN names ON names.id = r.parent_id GROUP BY r.parent_id, r.version, names.repo_name
 """
 
+
+def _fact_rows(packages: str, advisories: str) -> str:
+    """Fact rows over the given advisory package and revision relations, with the revision row id."""
+    return f"""
+WITH r AS ({TYPED_RELATIONS_SQL}),
+d AS ({DIM_DEPENDENCY_SQL}),
+a AS (SELECT _dlt_id AS internal_id, ghsa_id AS advisory_id, {_label('severity')} AS severity_label, cvss__score
+      FROM {advisories})
+SELECT md5_number_upper(r.parent_id || r.child_id || v._dlt_parent_id)::DECIMAL(20,0) AS scan_id,
+       CAST(strftime(date_trunc('millisecond', r.detected_at) AT TIME ZONE 'UTC', '%Y%m%d') AS INTEGER) AS date_id,
+       r.parent_id AS repo_id, d.unique_id AS dependency_key, a.advisory_id, a.severity_label,
+       a.cvss__score AS severity_score, 1 AS is_vulnerable,
+       CASE WHEN v.first_patched_version IS NOT NULL THEN 1 ELSE 0 END AS has_patch,
+       date_trunc('millisecond', r.detected_at) AS detected_at,
+       v._dlt_parent_id AS revision_row_id
+FROM r
+JOIN d ON r.child_id = d.dependency_id AND (r.version = d.version OR (r.version IS NULL AND d.version IS NULL))
+JOIN {packages} v ON d.name = v.package__name AND {_ECO_MATCH.format(d='d.ecosystem', v='v.package__ecosystem')}
+JOIN a ON v._dlt_parent_id = a.internal_id
+"""
+
+
+_EXTENDED_ADVISORIES = f"""(
+  SELECT _dlt_id, ghsa_id, severity, cvss__score FROM advisories
+  UNION ALL
+  SELECT _dlt_id, ghsa_id, severity, cvss.score FROM ({_NEW_REVISIONS})
+)"""
+
+_NEW_PACKAGES = f"""(
+  SELECT _dlt_id AS _dlt_parent_id, vulnerabilities[i].package.name AS package__name,
+         vulnerabilities[i].package.ecosystem AS package__ecosystem,
+         vulnerabilities[i].first_patched_version AS first_patched_version
+  FROM ({_NEW_REVISIONS}) f, range(1, coalesce(len(f.vulnerabilities), 0) + 1) t(i)
+)"""
+
+_EXTENDED_PACKAGES = f"""(
+  SELECT _dlt_parent_id, package__name, package__ecosystem, first_patched_version FROM advisory_packages
+  UNION ALL
+  SELECT * FROM {_NEW_PACKAGES}
+)"""
+
+VULNERABILITY_REFRESH_SQL = f"""
+SELECT scan_id, date_id, repo_id, dependency_key, advisory_id, severity_label, severity_score, is_vulnerable,
+       has_patch, detected_at
+FROM ({_fact_rows(_EXTENDED_PACKAGES, _EXTENDED_ADVISORIES)})
+"""
+
+NEW_FINDINGS_AFTER_REFRESH_SQL = f"""
+WITH f AS ({_fact_rows(_NEW_PACKAGES, _EXTENDED_ADVISORIES)}),
+n AS (SELECT _dlt_id, updated_at FROM ({_NEW_REVISIONS}))
+SELECT f.repo_id, f.dependency_key, f.advisory_id, n.updated_at, any_value(f.severity_label) AS severity_label,
+       any_value(f.severity_score) AS severity_score, max(f.has_patch) AS has_patch, count(*) AS findings
+FROM f JOIN n ON n._dlt_id = f.revision_row_id
+GROUP BY f.repo_id, f.dependency_key, f.advisory_id, n.updated_at
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "typed_relations": TYPED_RELATIONS_SQL,
     "typed_components": TYPED_COMPONENTS_SQL,
@@ -737,4 +793,6 @@ ORACLE_SQL: dict[str, str] = {
     "advisory_feed_stream": ADVISORY_FEED_STREAM_SQL,
     "gold_build": GOLD_BUILD_SQL,
     "package_dependents": PACKAGE_DEPENDENTS_SQL,
+    "vulnerability_refresh": VULNERABILITY_REFRESH_SQL,
+    "new_findings_after_refresh": NEW_FINDINGS_AFTER_REFRESH_SQL,
 }

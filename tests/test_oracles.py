@@ -11,7 +11,8 @@ from tests.conftest import data_root
 TIE_DEPENDENT = {
     (name, "odd")
     for name in ("feed_advisories", "feed_advisory_cwes", "feed_advisory_packages",
-                 "advisory_sync_cwes", "advisory_sync_packages")
+                 "advisory_sync_cwes", "advisory_sync_packages", "vulnerability_refresh",
+                 "new_findings_after_refresh")
 }
 
 
