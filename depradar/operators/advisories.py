@@ -133,14 +133,28 @@ def package_rows(revisions: DataFrame, keep: list[str] | None = None) -> DataFra
     )
 
 
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def micros_to_instant(micros: int) -> dt.datetime:
+    """UTC datetime of microseconds since the epoch."""
+    return EPOCH + dt.timedelta(microseconds=micros)
+
+
+def instant_column(value: dt.datetime) -> Column:
+    """A timestamp literal for an aware datetime, independent of any time zone setting."""
+    micros = (value - EPOCH) // dt.timedelta(microseconds=1)
+    return F.timestamp_micros(F.lit(micros))
+
+
 def current_cursor(advisories: DataFrame) -> dt.datetime:
-    """Greatest loaded updated_at, or the initial cursor for an empty store (one value)."""
-    value = advisories.agg(F.max("updated_at")).first()[0]
-    if value is None:
-        return INITIAL_CURSOR
-    if value.tzinfo is None:
-        value = value.replace(tzinfo=dt.timezone.utc)
-    return value
+    """Greatest loaded updated_at, or the initial cursor for an empty store (one value).
+
+    The value travels as microseconds since the epoch, so the time zones of
+    the session and of the Python process do not matter.
+    """
+    micros = advisories.agg(F.max(F.unix_micros("updated_at"))).first()[0]
+    return INITIAL_CURSOR if micros is None else micros_to_instant(micros)
 
 
 def new_revisions(feed: DataFrame, advisories: DataFrame, cursor: dt.datetime | None = None) -> DataFrame:
@@ -150,7 +164,7 @@ def new_revisions(feed: DataFrame, advisories: DataFrame, cursor: dt.datetime |
     updated_at) drops revisions already loaded, boundary repeats included.
     """
     cursor = cursor if cursor is not None else current_cursor(advisories)
-    candidates = feed.filter(F.col("updated_at") >= F.lit(cursor))
+    candidates = feed.filter(F.col("updated_at") >= instant_column(cursor))
     loaded = advisories.select(*REVISION_KEY).distinct()
     fresh = feed_revisions(candidates).join(loaded, REVISION_KEY, "left_anti")
     return fresh.withColumn("_dlt_id", revision_row_id(F.col("ghsa_id"), F.col("updated_at")))
@@ -179,7 +193,7 @@ def advisory_cursor(feed: DataFrame, advisories: DataFrame) -> DataFrame:
     The cursor never moves backwards.
     """
     before = current_cursor(advisories)
-    before_ts = F.lit(before).cast("timestamp")
+    before_ts = instant_column(before)
     added = new_revisions(feed, advisories, before).agg(
         F.count(F.lit(1)).alias("new_revisions"), F.max("updated_at").alias("latest")
     )

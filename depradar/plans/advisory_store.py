@@ -20,6 +20,7 @@ the store then reads base rows plus its own loads.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,7 +106,7 @@ class AdvisoryStore:
         revisions = adv.new_revisions(feed, existing, before).checkpoint(eager=True)
         summary = revisions.agg(
             F.count(F.lit(1)).alias("n"),
-            F.max("updated_at").alias("latest"),
+            F.max(F.unix_micros("updated_at")).alias("latest_us"),
             F.bit_xor(F.xxhash64("ghsa_id", "updated_at")).alias("digest"),
         ).first()
         root = adv.sync_root(revisions)
@@ -113,8 +114,9 @@ class AdvisoryStore:
         packages = adv.sync_packages(revisions)
         if summary["n"] == 0:
             return SyncResult(None, root, cwes, packages, before, before)
-        after = max(before, summary["latest"].replace(tzinfo=before.tzinfo) if summary["latest"].tzinfo is None else summary["latest"])
-        load_id = f"{int(before.timestamp() * 1_000_000)}-{summary['n']}-{summary['digest'] & 0xFFFFFFFFFFFFFFFF:016x}"
+        after = max(before, adv.micros_to_instant(summary["latest_us"]))
+        before_us = (before - adv.EPOCH) // dt.timedelta(microseconds=1)
+        load_id = f"{before_us}-{summary['n']}-{summary['digest'] & 0xFFFFFFFFFFFFFFFF:016x}"
         stamped_cwes = cwes.select(
             "_dlt_parent_id", "_dlt_list_idx",
             adv.child_row_id(F.col("_dlt_parent_id"), "cwes", F.col("_dlt_list_idx")).alias("_dlt_id"),
@@ -132,9 +134,15 @@ class AdvisoryStore:
         self._write(stamped_cwes, "advisory_cwes", load_id)
         self._write(stamped_packages, "advisory_packages", load_id)
         self._write(stamped_root, "advisories", load_id)
+        after_us = (after - adv.EPOCH) // dt.timedelta(microseconds=1)
         cursor_row = self.spark.createDataFrame(
-            [(load_id, before, after, int(summary["n"]))],
-            "load_id string, cursor_before timestamp, cursor_after timestamp, new_revisions bigint",
+            [(load_id, before_us, after_us, int(summary["n"]))],
+            "load_id string, before_us bigint, after_us bigint, new_revisions bigint",
+        ).select(
+            "load_id",
+            F.timestamp_micros("before_us").alias("cursor_before"),
+            F.timestamp_micros("after_us").alias("cursor_after"),
+            "new_revisions",
         )
         self._write(cursor_row, "cursor", load_id)
         return SyncResult(load_id, root, cwes, packages, before, after)

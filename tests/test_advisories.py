@@ -144,3 +144,27 @@ def test_tied_copies_give_root_and_lists_from_one_copy(spark):
     cwes = sorted(r.cwe_id for r in adv.sync_cwes(revisions).collect())
     pkgs = [r.package__name for r in adv.sync_packages(revisions).collect()]
     assert (root.severity, cwes, pkgs) in [("low", ["CWE-1"], ["a"]), ("high", ["CWE-2", "CWE-3"], ["b"])]
+
+
+def test_sync_does_not_depend_on_time_zones(spark):
+    import time as _time
+
+    root = data_root("sf0.01")
+    expected = Counter(r.ghsa_id for r in jobs.advisory_sync(spark, root).collect())
+    before_tz = os.environ.get("TZ")
+    session_tz = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        os.environ["TZ"] = "America/Los_Angeles"
+        _time.tzset()
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        got = Counter(r.ghsa_id for r in jobs.advisory_sync(spark, root).collect())
+        cursor = jobs.advisory_cursor(spark, root).select(F.unix_micros("cursor_before")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", session_tz)
+        if before_tz is None:
+            os.environ.pop("TZ", None)
+        else:
+            os.environ["TZ"] = before_tz
+        _time.tzset()
+    assert got == expected
+    assert cursor == (C.replace(tzinfo=UTC) - adv.EPOCH) // dt.timedelta(microseconds=1)
