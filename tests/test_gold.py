@@ -85,3 +85,18 @@ def test_repository_that_is_also_a_package_stays_in_dimension(spark):
         schemas.BRONZE_COMPONENTS))
     relations = spark.createDataFrame([(rid, rid, None, 1, None)], schemas.SILVER_RELATIONS)
     assert gold.dim_repository(components, relations).count() == 1
+
+
+def test_fact_is_the_same_with_and_without_broadcast(spark):
+    from collections import Counter
+
+    from depradar import jobs
+    from tests.conftest import data_root
+
+    root = data_root("sf0.001")
+    comps, rels = jobs._silver(spark, root)
+    packages = spark.read.parquet(f"{root}/advisory_packages.parquet")
+    dim_adv = jobs._dim_advisory(spark, root)
+    broadcast = gold.fact_from_silver(rels, comps, packages, dim_adv)
+    shuffled = gold.fact_from_silver(rels, comps, packages, dim_adv, broadcast_rows=1)
+    assert Counter(broadcast.collect()) == Counter(shuffled.collect())
