@@ -23,7 +23,7 @@ the end; a seed requested thousands of times costs one crawl.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -198,11 +198,28 @@ class Crawl:
     requests: DataFrame  # request_id, owner, repo, max_depth + crawl key
     visits: DataFrame  # key, owner, repo, depth, outcome, declarations
     graph: CrawlGraph
+    _rows_by_repo: DataFrame | None = field(default=None, repr=False)
+
+    def rows_by_repo(self) -> DataFrame:
+        """Declarations hash-partitioned by repository once and kept, so the edge, node and
+        report joins shuffle only the visits side."""
+        if self._rows_by_repo is None:
+            partitions = int(self.visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            self._rows_by_repo = self.graph.graph_rows.repartition(partitions, "owner", "repo").persist(
+                StorageLevel.MEMORY_AND_DISK
+            )
+        return self._rows_by_repo
+
+    def release(self) -> None:
+        """Drop the kept declarations (they are recomputed from the crawl state if used again)."""
+        if self._rows_by_repo is not None:
+            self._rows_by_repo.unpersist()
+            self._rows_by_repo = None
 
     def keyed_edges(self) -> DataFrame:
         """Edges per crawl key: every declaration of every expanded accepted repository."""
         ok = self.visits.filter(F.col("outcome") == OUTCOME_OK).select(*KEY, "owner", "repo", "depth")
-        return ok.join(self.graph.graph_rows, ["owner", "repo"]).select(
+        return ok.join(self.rows_by_repo(), ["owner", "repo"]).select(
             *KEY, "parent_id", "child_id", "version", F.col("depth").cast("int").alias("depth"),
             F.col("fetched_at").alias("detected_at"),
         )
@@ -213,7 +230,7 @@ class Crawl:
         repo_nodes = ok.join(self.graph.repo_state.select("owner", "repo", "fetched_at"), ["owner", "repo"]).select(
             *KEY, *repository_node(F.col("owner"), F.col("repo"), F.col("fetched_at"))
         )
-        package_nodes = ok.select(*KEY, "owner", "repo").join(self.graph.graph_rows, ["owner", "repo"]).select(
+        package_nodes = ok.select(*KEY, "owner", "repo").join(self.rows_by_repo(), ["owner", "repo"]).select(
             *KEY,
             F.col("child_id").alias("id"),
             "purl",
