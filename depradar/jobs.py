@@ -68,11 +68,13 @@ def advisory_sync(spark: SparkSession, root: str) -> DataFrame:
 
 
 def advisory_sync_cwes(spark: SparkSession, root: str) -> DataFrame:
+    """CWE child rows of the revisions one incremental sync loads, linked by the new row id."""
     revisions = adv.new_revisions(_t(spark, root, "advisory_feed"), _t(spark, root, "advisories"))
     return adv.sync_cwes(revisions).select("_dlt_parent_id", "ghsa_id", "updated_at", "_dlt_list_idx", "cwe_id")
 
 
 def advisory_sync_packages(spark: SparkSession, root: str) -> DataFrame:
+    """Affected-package child rows of the revisions one incremental sync loads."""
     revisions = adv.new_revisions(_t(spark, root, "advisory_feed"), _t(spark, root, "advisories"))
     return adv.sync_packages(revisions).select(
         "_dlt_parent_id", "ghsa_id", "updated_at", "_dlt_list_idx", "package__name", "package__ecosystem",
@@ -81,6 +83,7 @@ def advisory_sync_packages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def advisory_cursor(spark: SparkSession, root: str) -> DataFrame:
+    """The advisory cursor before and after one sync, with the number of revisions it adds."""
     return adv.advisory_cursor(_t(spark, root, "advisory_feed"), _t(spark, root, "advisories"))
 
 
@@ -111,40 +114,49 @@ def advisory_feed_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_advisories(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed advisory revision as a flat row (no cursor), with its list sizes, for a full reload."""
     return adv.feed_advisories(_t(spark, root, "advisory_feed"))
 
 
 def feed_advisory_cwes(spark: SparkSession, root: str) -> DataFrame:
+    """The CWE list of every landed revision as child rows in list order."""
     return adv.cwe_rows(adv.feed_revisions(_t(spark, root, "advisory_feed")))
 
 
 def feed_advisory_packages(spark: SparkSession, root: str) -> DataFrame:
+    """The affected-package list of every landed revision as flat child rows in list order."""
     return adv.package_rows(adv.feed_revisions(_t(spark, root, "advisory_feed")))
 
 
 def severity_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Each raw severity spelling with its clean label, rank and number of revisions using it."""
     return reports.severity_labels(_t(spark, root, "advisories"))
 
 
 def advisory_latest_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """The current revision of every advisory, with how many revisions and rows it has."""
     return reports.advisory_latest_revisions(_t(spark, root, "advisories"))
 
 
 def advisory_revision_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Consecutive revisions of an advisory whose clean severity or score changed."""
     return reports.advisory_revision_changes(_t(spark, root, "advisories"))
 
 
 def advisory_cwe_lists(spark: SparkSession, root: str) -> DataFrame:
+    """The sorted CWE list of every parent revision id in the CWE table."""
     return reports.advisory_cwe_lists(_t(spark, root, "advisory_cwes"))
 
 
 def orphan_advisory_children(spark: SparkSession, root: str) -> DataFrame:
+    """CWE and package rows whose parent revision is missing (left by unfinished loads)."""
     return reports.orphan_advisory_children(
         _t(spark, root, "advisories"), _t(spark, root, "advisory_cwes"), _t(spark, root, "advisory_packages")
     )
 
 
 def cwe_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """How many advisories, revisions and mentions cite each CWE."""
     return reports.cwe_frequency(_t(spark, root, "advisories"), _t(spark, root, "advisory_cwes"))
 
 
@@ -167,22 +179,27 @@ def dependency_crawl(spark: SparkSession, root: str) -> DataFrame:
 
 
 def crawl_components(spark: SparkSession, root: str) -> DataFrame:
+    """Node rows the crawl appends per request: expanded repositories and their declarations."""
     return crawl_ops.crawl_components(_crawl(spark, root))
 
 
 def crawl_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Every repository each request reached, with minimum depth, outcome and declaration count."""
     return crawl_ops.crawl_visits(_crawl(spark, root))
 
 
 def crawl_depth_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Repositories first reached per request and depth."""
     return crawl_ops.crawl_depth_counts(_crawl(spark, root))
 
 
 def crawl_full_closure(spark: SparkSession, root: str) -> DataFrame:
+    """Each request crawled with no depth limit: reach, deepest level and edges emitted."""
     return crawl_ops.crawl_reach(_crawl(spark, root, unlimited=True))
 
 
 def crawl_request_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The crawl run report: seed outcome, repositories reached and expanded, edges and packages."""
     return crawl_ops.crawl_request_summary(_crawl(spark, root))
 
 
@@ -190,43 +207,53 @@ def crawl_request_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def response_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct landed response, accepted or rejected with the reason."""
     return responses.response_validation(_t(spark, root, "manifest_responses"))
 
 
 def latest_responses(spark: SparkSession, root: str) -> DataFrame:
+    """The response a crawl uses per repository (latest fetch), and whether it is accepted."""
     return responses.latest_responses(_t(spark, root, "manifest_responses"))
 
 
 def scan_manifest_responses(spark: SparkSession, root: str) -> DataFrame:
+    """What each landed response body holds: parsed, data present, manifests, dependencies, errors."""
     return responses.scan_manifest_responses(_t(spark, root, "manifest_responses"))
 
 
 def crawl_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected responses summarised by status and reason."""
     return responses.crawl_failures(_t(spark, root, "manifest_responses"))
 
 
 def fetch_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per repository: fetches, accepted fetches, first and last fetch, latest status."""
     return responses.fetch_history(_t(spark, root, "manifest_responses"))
 
 
 def flatten_manifests(spark: SparkSession, root: str) -> DataFrame:
+    """One row per manifest and declared dependency of every accepted response (100 by 100)."""
     return manifests.flatten_manifests(_t(spark, root, "manifest_responses"))
 
 
 def manifest_ecosystems(spark: SparkSession, root: str) -> DataFrame:
+    """Each manifest path with its package registry and declaration count."""
     return manifests.manifest_ecosystems(manifests.flatten_manifests(_t(spark, root, "manifest_responses")))
 
 
 def expandable_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """Source repositories declarations point to, how often, and whether a response exists."""
     raw = _t(spark, root, "manifest_responses")
     return manifests.expandable_dependencies(manifests.flatten_manifests(raw), raw)
 
 
 def repo_dependency_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Manifests, declarations and distinct packages per repository's latest accepted response."""
     return graph.repo_dependency_counts(graph.latest_accepted_documents(_t(spark, root, "manifest_responses")))
 
 
 def declaration_count_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of declarations per repository."""
     return reports.declaration_count_quantiles(repo_dependency_counts(spark, root))
 
 
@@ -236,16 +263,19 @@ def _graph_rows(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def flat_repo_components(spark: SparkSession, root: str) -> DataFrame:
+    """One repository node per repository whose latest response is accepted."""
     docs, _ = _graph_rows(spark, root)
     return graph.repo_components(docs)
 
 
 def flat_package_components(spark: SparkSession, root: str) -> DataFrame:
+    """One package node per declaration of each repository's latest accepted response."""
     _, rows = _graph_rows(spark, root)
     return graph.package_components(rows)
 
 
 def flat_relations(spark: SparkSession, root: str) -> DataFrame:
+    """One repository-to-package edge per declaration of each latest accepted response."""
     _, rows = _graph_rows(spark, root)
     return graph.relations(rows)
 
@@ -264,10 +294,12 @@ def bronze_relations_jsonl(spark: SparkSession, root: str) -> DataFrame:
 
 
 def typed_components(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze component sightings as typed silver rows."""
     return to_typed_components(_t(spark, root, "component_sightings"))
 
 
 def typed_relations(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze relation sightings as typed silver rows."""
     return to_typed_relations(_t(spark, root, "relation_sightings"))
 
 
@@ -289,10 +321,12 @@ def _stream_ingest(spark: SparkSession, root: str, bronze_table: str, table: str
 
 
 def components_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream landed component sightings into a silver table and return it."""
     return _stream_ingest(spark, root, "component_sightings", "components")
 
 
 def relations_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream landed relation sightings into a silver table and return it."""
     return _stream_ingest(spark, root, "relation_sightings", "dependency_relations")
 
 
@@ -300,38 +334,47 @@ def relations_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, distinct rows and time range per bronze load and table."""
     return reports.load_audit(_t(spark, root, "component_sightings"), _t(spark, root, "relation_sightings"))
 
 
 def malformed_node_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Node ids that are not canonical lower-case UUID text, per table and column."""
     return reports.malformed_node_ids(_t(spark, root, "component_sightings"), _t(spark, root, "relation_sightings"))
 
 
 def component_id_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per purl: the expected name-based id and how many sightings disagree with it."""
     return reports.component_id_audit(_t(spark, root, "component_sightings"))
 
 
 def component_latest_state(spark: SparkSession, root: str) -> DataFrame:
+    """One current row per node id from repeated sightings."""
     return reports.component_latest_state(_t(spark, root, "component_sightings"))
 
 
 def edge_history(spark: SparkSession, root: str) -> DataFrame:
+    """One row per distinct edge and version with how often, in how many loads and when it was seen."""
     return reports.edge_history(_t(spark, root, "relation_sightings"))
 
 
 def edges_by_depth(spark: SparkSession, root: str) -> DataFrame:
+    """Sightings, distinct edges, parents and children per crawl depth."""
     return reports.edges_by_depth(_t(spark, root, "relation_sightings"))
 
 
 def approx_dependents_per_package(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct declaring repositories per package (HyperLogLog++)."""
     return reports.approx_dependents_per_package(_t(spark, root, "relation_sightings"))
 
 
 def heavy_hitter_packages(spark: SparkSession, root: str) -> DataFrame:
+    """Packages holding at least one percent of all relation sightings."""
     return reports.heavy_hitter_packages(_t(spark, root, "relation_sightings"))
 
 
 def most_depended_packages(spark: SparkSession, root: str) -> DataFrame:
+    """Top 100 packages by distinct declaring repositories."""
     return reports.most_depended_packages(_t(spark, root, "relation_sightings"), _t(spark, root, "component_sightings"))
 
 
@@ -356,36 +399,44 @@ def package_dependents(spark: SparkSession, root: str, name: str | None = None,
 
 
 def dim_repository(spark: SparkSession, root: str) -> DataFrame:
+    """The repository dimension."""
     comps, rels = _silver(spark, root)
     return gold.dim_repository(comps, rels)
 
 
 def dim_dependency(spark: SparkSession, root: str) -> DataFrame:
+    """The dependency dimension with its 64-bit key."""
     return _dim_dependency(spark, root)
 
 
 def dim_advisory(spark: SparkSession, root: str) -> DataFrame:
+    """The advisory dimension: clean severity and CWE list per revision."""
     return _dim_advisory(spark, root)
 
 
 def fact_vulnerability_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Every declared edge matched to every advisory naming its package."""
     return _fact(spark, root)
 
 
 def package_advisory_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Declared packages matched to advisory package rows under the alias rule, versions ignored."""
     return gold.package_advisory_matches(_dim_dependency(spark, root), _t(spark, root, "advisory_packages"))
 
 
 def alias_rule_misses(spark: SparkSession, root: str) -> DataFrame:
+    """Same-name package and advisory rows whose ecosystems the alias rule does not pair."""
     comps, rels = _silver(spark, root)
     return gold.alias_rule_misses(gold.dim_dependency(comps, rels), _t(spark, root, "advisory_packages"), rels)
 
 
 def case_only_advisory_misses(spark: SparkSession, root: str) -> DataFrame:
+    """Package and advisory names that match only when letter case is ignored."""
     return gold.case_only_advisory_misses(_dim_dependency(spark, root), _t(spark, root, "advisory_packages"))
 
 
 def ecosystem_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Per ecosystem: declared packages, those with an advisory, and repositories declaring them."""
     comps, rels = _silver(spark, root)
     dim_dep = gold.dim_dependency(comps, rels)
     matches = gold.package_advisory_matches(dim_dep, _t(spark, root, "advisory_packages"))
@@ -393,30 +444,37 @@ def ecosystem_exposure(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repo_vulnerability_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per repository: advisories, packages, findings, unpatched findings and worst severity."""
     return reports.repo_vulnerability_summary(_fact(spark, root))
 
 
 def advisory_blast_radius(spark: SparkSession, root: str) -> DataFrame:
+    """Per advisory: repositories and dependency versions reached, findings, worst severity."""
     return reports.advisory_blast_radius(_fact(spark, root))
 
 
 def unpatched_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Repository, dependency and advisory combinations with no patched version."""
     return reports.unpatched_findings(_fact(spark, root))
 
 
 def findings_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Daily findings by severity on the calendar."""
     return reports.findings_by_day(_fact(spark, root), gold.dim_date(spark))
 
 
 def top_vulnerable_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """Top 50 declared package versions with advisories by affected repositories."""
     return reports.top_vulnerable_dependencies(_fact(spark, root))
 
 
 def scan_id_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Fact keys shared by several rows."""
     return reports.scan_id_collisions(_fact(spark, root))
 
 
 def approx_repos_per_advisory(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct affected repositories per advisory (HyperLogLog++)."""
     return reports.approx_repos_per_advisory(_fact(spark, root))
 
 
@@ -443,6 +501,7 @@ def vulnerability_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def new_findings_after_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Findings the revisions loaded by one sync add, for alerting."""
     comps, rels = _silver(spark, root)
     return refresh_plan.new_findings_after_refresh(
         _t(spark, root, "advisory_feed"), _t(spark, root, "advisories"), comps, rels
