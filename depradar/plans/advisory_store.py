@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depradar.operators import advisories as adv
-from depradar.session import new_run_id
+from depradar.session import checkpoint_dir, new_run_id
 from depradar.sources import fs
 
 TABLES = ("advisories", "advisory_cwes", "advisory_packages")
@@ -101,6 +101,7 @@ class AdvisoryStore:
         ``cursor`` fixes the lower bound (a stream takes it once at start);
         by default it is the store's current cursor.
         """
+        checkpoint_dir(self.spark)
         existing = self.advisories()
         before = cursor if cursor is not None else adv.current_cursor(existing)
         revisions = adv.new_revisions(feed, existing, before).checkpoint(eager=True)
