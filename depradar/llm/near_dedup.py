@@ -202,7 +202,9 @@ def near_duplicates(
     rows = families.select(F.col("node").alias("id"), F.col("component").alias("family"))
     rows = staged(spark, rows.union(rows.select("family", "family").distinct()).join(heads.select("id", "n"), "id"), "families")
     sizes = rows.groupBy("family").agg(F.ceil(F.sum("n") / _FAMILY_SHINGLES).alias("blocks"))
-    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).join(rows.join(sizes, "family"), "id")
+    # Families grow with the corpus, so they are never broadcast: the join has one plan at every size.
+    grouped = rows.join(sizes, "family").hint("merge")
+    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).join(grouped, "id")
     sets = texts.select("id", "text", "family", "blocks").mapInArrow(_sets(shingle_words), "id long, shingles binary, family long, blocks long")
     links = _in_blocks(sets, "family", "blocks").select("family", "pair", "id", "shingles").mapInArrow(_linked(threshold), "a long, b long")
     reached = connected_components(spark, links).select(F.col("node").alias("head"), "component")
