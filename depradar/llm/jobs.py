@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depradar.llm import decontaminate, fingerprints, language, near_dedup
+from depradar.llm import decontaminate, fingerprints, language, near_dedup, packing, quality
+from depradar.llm.text import staged
 from depradar.sources.tables import read_table
 
 
@@ -40,3 +43,23 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents linked by a likeness of 0.8 on pairs of words, one document of each kept."""
     return near_dedup.near_duplicates(spark, read_table(spark, root, "documents").select("doc_id", "text"), shingle_words=2)
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Every document, cut and packed into training sequences of at most 2,048 tokens."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    pieces = packing.tokenized_pieces(spark, docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return packing.pack(spark, pieces)
+
+
+def good_labels(labels: DataFrame) -> DataFrame:
+    """Labelled documents as good (of high quality and not toxic) or not."""
+    return labels.select("doc_id", (F.coalesce(F.col("quality") == 1, F.lit(False)) & ~F.coalesce(F.col("toxic") == 1, F.lit(False))).alias("good"))
+
+
+def quality_selection(spark: SparkSession, root: str) -> DataFrame:
+    """Importance weight of every document, and whether it is sampled."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    model = quality.fit(spark, docs, good_labels(read_table(spark, root, "labels")))
+    scores = staged(spark, quality.with_weights(spark, docs, model).drop("text"), "quality_scores")
+    return scores.withColumn("kept", F.col("sampling_key") >= quality.selection_threshold(scores))
