@@ -13,13 +13,14 @@ At a likeness of 0.8, the chance that no band agrees is below one in 100,000.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depradar.llm.components import Forest, connected_components, sorted_groups
+from depradar.llm.clusters import Near, alike_in_buckets, linked_components
 from depradar.llm.text import NON_SPACE, grams, mix, slices, staged, words
 
 SHINGLE_WORDS = 5
@@ -31,8 +32,6 @@ _BANDS = _VALUES // _ROWS
 _SLACK = 0.18
 """How far below the threshold an estimate may lie: over five standard deviations of ``_VALUES`` values."""
 _FACTORS = np.random.default_rng(7).integers(1 << 62, 1 << 63, _PERMUTATIONS, np.uint64) * np.uint64(2) + np.uint64(1)
-_BUCKET_ROWS = 4096
-_FAMILY_SHINGLES = 1_500_000
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -86,88 +85,29 @@ def _signatures(size: int):
     return run
 
 
-def _in_blocks(members: DataFrame, group: str, blocks: str) -> DataFrame:
-    """Rows of each group dealt to pairs of blocks (``pair``), so that any two rows of a group meet in a pair."""
-    own = F.pmod(F.xxhash64("id"), F.col(blocks)).cast("int")
-    pairs = F.when(F.col(blocks) == 1, F.array(F.lit(0).cast("long"))).otherwise(
-        F.transform(
-            F.filter(F.sequence(F.lit(0), (F.col(blocks) - 1).cast("int")), lambda j: j != own),
-            lambda j: F.least(j, own).cast("long") * (1 << 31) + F.greatest(j, own),
-        )
-    )
-    return members.withColumn("pair", F.explode(pairs)).drop(blocks).repartition(group, "pair").sortWithinPartitions(group, "pair", "id")
-
-
-def _to_smallest(ids: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Edges from each row to the smallest id of its set; ``ids`` ascend."""
-    _, first, inverse = np.unique(label, return_index=True, return_inverse=True)
-    heads = ids[first[inverse]]
-    return ids[heads != ids], heads[heads != ids]
-
-
-def _edges(pairs: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(side), pa.int64()) for side in zip(*pairs)], names=["a", "b"])
-
-
-def _gathered(results: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    held, rows = [], 0
-    for pair in results:
-        if len(pair[0]):
-            held.append(pair)
-            rows += len(pair[0])
-            if rows >= 10_000:
-                yield _edges(held)
-                held, rows = [], 0
-    if held:
-        yield _edges(held)
-
-
-def _likely(threshold: int):
-    """Join the rows of a bucket whose signatures agree in nearly ``threshold`` percent or more."""
+def _likely(sketches: list[bytes], threshold: int) -> Near:
+    """Signatures that agree in nearly ``threshold`` percent or more."""
+    values = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(sketches), _VALUES)
     least = (threshold / 100 - _SLACK) * _VALUES
+    return lambda i: (values == values[i]).sum(1) >= least
 
-    def one(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        ids = group.column("id").to_numpy()
-        sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint8).reshape(len(ids), _VALUES)
-        return _to_smallest(ids, _joined(len(ids), lambda i: (sketches == sketches[i]).sum(1) >= least))
 
-    return lambda batches: _gathered(one(g) for g in sorted_groups(batches, 2))
+def _linked(contents: list[bytes], threshold: int) -> Near:
+    """Shingle sets alike by ``threshold`` percent or more."""
+    sets = [np.frombuffer(s, np.uint64) for s in contents]
+    sizes = np.array([len(s) for s in sets])
+    starts = np.cumsum(sizes) - sizes
+    distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    wanted = np.zeros(len(distinct), bool)
 
+    def near(i: int) -> np.ndarray:
+        own = codes[starts[i] : starts[i] + sizes[i]]
+        wanted[own] = True
+        common = np.add.reduceat(wanted[codes], starts, dtype=np.int64)
+        wanted[own] = False
+        return 100 * common >= threshold * (sizes + sizes[i] - common)
 
-def _joined(size: int, near) -> np.ndarray:
-    """Set labels after joining each row ``i`` with the rows of ``near(i)``.
-
-    Rows that are already in the first row's set need no comparison of their
-    own: every pair with a row outside it is seen from the outside.
-    """
-    forest = Forest(size)
-    for i in range(size):
-        if i == 0 or forest.label[i] != forest.label[0]:
-            forest.join(np.flatnonzero(near(i)))
-    return forest.label
-
-
-def _linked(threshold: int):
-    """Join the rows of a family whose shingle sets are alike by ``threshold`` percent or more."""
-
-    def one(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        ids = group.column("id").to_numpy()
-        sets = [np.frombuffer(s, np.uint64) for s in group.column("shingles").to_pylist()]
-        sizes = np.array([len(s) for s in sets])
-        starts = np.cumsum(sizes) - sizes
-        distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
-        wanted = np.zeros(len(distinct), bool)
-
-        def near(i: int) -> np.ndarray:
-            own = codes[starts[i] : starts[i] + sizes[i]]
-            wanted[own] = True
-            common = np.add.reduceat(wanted[codes], starts, dtype=np.int64)
-            wanted[own] = False
-            return 100 * common >= threshold * (sizes + sizes[i] - common)
-
-        return _to_smallest(ids, _joined(len(ids), near))
-
-    return lambda batches: _gathered(one(g) for g in sorted_groups(batches, 2))
+    return near
 
 
 def near_duplicates(
@@ -178,8 +118,7 @@ def near_duplicates(
     Two documents are linked if their shingle sets are alike by ``threshold``
     percent or more. Documents without words are linked with nothing. ``key``
     holds integers; rows with a NULL key are left out of groups and kept. Equal
-    sets are compared once. Hot buckets and families are cut into blocks that
-    meet in pairs, so no task holds more than two blocks.
+    sets are compared once.
     """
     signed = staged(
         spark,
@@ -192,22 +131,15 @@ def near_duplicates(
     ids = known.groupBy("set_a", "set_b", "n").agg(F.min("id").alias("head"))
     heads = staged(spark, known.join(ids.select(F.col("head").alias("id")), "id", "left_semi").dropDuplicates(["id"]), "heads")
 
-    members = heads.select("id", F.explode("buckets").alias("bucket"))
-    crowded = members.groupBy("bucket").agg(F.count("*").alias("rows")).filter("rows > 1")
-    crowded = crowded.select("bucket", F.ceil(F.col("rows") / _BUCKET_ROWS).alias("blocks"))
-    met = members.join(crowded, "bucket").join(heads.select("id", "sketch"), "id").select("bucket", "id", "sketch", "blocks")
-    likely = _in_blocks(met, "bucket", "blocks").select("bucket", "pair", "id", "sketch").mapInArrow(_likely(threshold), "a long, b long")
-    families = connected_components(spark, likely)
-
-    rows = families.select(F.col("node").alias("id"), F.col("component").alias("family"))
-    rows = staged(spark, rows.union(rows.select("family", "family").distinct()).join(heads.select("id", "n"), "id"), "families")
-    sizes = rows.groupBy("family").agg(F.ceil(F.sum("n") / _FAMILY_SHINGLES).alias("blocks"))
-    # Families grow with the corpus, so they are never broadcast: the join has one plan at every size.
-    grouped = rows.join(sizes, "family").hint("merge")
-    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).join(grouped, "id")
-    sets = texts.select("id", "text", "family", "blocks").mapInArrow(_sets(shingle_words), "id long, shingles binary, family long, blocks long")
-    links = _in_blocks(sets, "family", "blocks").select("family", "pair", "id", "shingles").mapInArrow(_linked(threshold), "a long, b long")
-    reached = connected_components(spark, links).select(F.col("node").alias("head"), "component")
+    def contents(rows: DataFrame) -> DataFrame:
+        # Families grow with the corpus, so they are never broadcast: the join has one plan at every size.
+        texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).join(rows.hint("merge"), "id")
+        return texts.select("id", "text", "family").mapInArrow(_sets(shingle_words), "id long, content binary, family long")
+
+    buckets = heads.select("id", F.explode("buckets").alias("bucket"))
+    likely = alike_in_buckets(spark, buckets, heads, partial(_likely, threshold=threshold))
+    found = linked_components(spark, likely, contents, partial(_linked, threshold=threshold))
+    reached = found.select(F.col("node").alias("head"), "component")
 
     groups = ids.join(reached, "head", "left").select("set_a", "set_b", "n", F.coalesce("component", "head").alias("component_id"))
     out = signed.select("id", "n", "set_a", "set_b").join(groups, ["set_a", "set_b", "n"], "left")
@@ -222,6 +154,6 @@ def _sets(size: int):
         for batch in batches:
             for part in slices(batch, 1):
                 sets = pa.array([s.tobytes() for s in shingle_sets(part.column(1), size)], pa.binary())
-                yield pa.RecordBatch.from_arrays([part.column(0), sets, part.column(2), part.column(3)], names=["id", "shingles", "family", "blocks"])
+                yield pa.RecordBatch.from_arrays([part.column(0), sets, part.column(2)], names=["id", "content", "family"])
 
     return run
