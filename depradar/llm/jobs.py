@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depradar.llm import decontaminate, fingerprints, language, near_dedup, packing, quality
+from depradar.llm import decontaminate, fingerprints, html, language, licences, line_dedup, near_dedup, packing, pii, quality
 from depradar.llm.text import staged
 from depradar.sources.tables import read_table
 
@@ -63,3 +63,33 @@ def quality_selection(spark: SparkSession, root: str) -> DataFrame:
     model = quality.fit(spark, docs, good_labels(read_table(spark, root, "labels")))
     scores = staged(spark, quality.with_weights(spark, docs, model).drop("text"), "quality_scores")
     return scores.withColumn("kept", F.col("sampling_key") >= quality.selection_threshold(scores))
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """How many lines of every document repeat an earlier one, and the hash and length of the text without them."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = line_dedup.remove_repeated_lines(spark, docs)
+    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    return found.select("doc_id", "n_lines", "n_repeated", "n_removed", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"), digest.alias("text_sha256"))
+
+
+def document_licences(spark: SparkSession, root: str) -> DataFrame:
+    """Licence families stated in every document."""
+    return licences.find_licences(spark, read_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def pseudonymised_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with personal data replaced by surrogates.
+
+    The key comes from ``depradar.pii.key`` in the session; without it a fixed one
+    for trials is used, which protects nothing.
+    """
+    key = spark.conf.get("depradar.pii.key", "trial")
+    return pii.pseudonymise(read_table(spark, root, "documents").select("doc_id", "text"), key.encode())
+
+
+def page_text(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read_table(spark, root, "pages").select("page_id", "url", "html")
+    found = html.main_text(pages, staged(spark, html.infer_wrappers(pages), "wrappers"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
