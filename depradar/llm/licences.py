@@ -52,7 +52,7 @@ TEMPLATES = {
     "reserved": ["All rights reserved.", "Copyright (c) the author. All rights reserved."],
 }
 NONE, UNKNOWN = "none", "unknown"
-ORDINARY_PARAGRAPHS = 20_000
+ORDINARY_PARAGRAPHS = 6_000
 """Most paragraphs of the corpus that the classifier is trained and calibrated on."""
 FALSE_ALARMS = 0.002
 """Share of ordinary held-out paragraphs that may pass as licence statements."""
@@ -60,7 +60,7 @@ MIN_MATCH = 0.6
 """Share of a template's word pairs, or of the paragraph's, that confirms a family."""
 LEAST_MATCH = 0.25
 """Share below which a paragraph is ordinary text after all; between the two the family is unknown."""
-_SLOTS = 1 << 15
+_SLOTS = 1 << 13
 
 
 def with_grams(rows: DataFrame, text: str, name: str) -> DataFrame:
@@ -121,7 +121,7 @@ def train(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str =
     rows = with_grams(_examples(spark).unionByName(ordinary.filter(~held_out)), "paragraph", "grams").withColumn("label", number)
     rows = staged(spark, rows.select("label", "grams").coalesce(8), "licence_examples")
     hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=_SLOTS, binary=True)
-    fitted = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=40).fit(hashing.transform(rows))
+    fitted = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=20).fit(hashing.transform(rows))
     model = PipelineModel([hashing, fitted])
     usual = _probability(model, ordinary.filter(held_out)).select(_chance(len(families) - 1).alias("p"))
     limit = usual.agg(F.percentile("p", F.lit(1 - FALSE_ALARMS))).first()[0]
