@@ -27,6 +27,7 @@ from depradar.plans.crawl_job import run_dependency_crawl
 from depradar.plans.gold_job import build_gold, ingest_silver
 from depradar.session import new_run_id, workspace
 from depradar.sources import append_sorted, read_bronze_load, read_table, write_bronze_load
+from depradar.sources.tables import stream_source
 from depradar.streaming import start_advisory_feed_stream, start_bronze_ingest
 
 
@@ -105,9 +106,8 @@ def advisory_feed_stream(spark: SparkSession, root: str) -> DataFrame:
     base = {name: _t(spark, root, name) for name in ("advisories", "advisory_cwes", "advisory_packages")}
     where = workspace(spark, "advisory_feed_stream")
     store = AdvisoryStore(spark, f"{where}/store", base=base)
-    query = start_advisory_feed_stream(
-        spark, root, store, f"{where}/checkpoint", fmt="parquet", glob="advisory_feed.parquet"
-    )
+    source, glob = stream_source(spark, root, "advisory_feed")
+    query = start_advisory_feed_stream(spark, source, store, f"{where}/checkpoint", fmt="parquet", glob=glob)
     query.awaitTermination()
     loaded = AdvisoryStore(spark, f"{where}/store").advisories()
     return loaded.select("ghsa_id", "updated_at", "cve_id", "severity", "summary", "cvss__score")
@@ -312,9 +312,8 @@ def silver_sorted_relations(spark: SparkSession, root: str) -> DataFrame:
 
 def _stream_ingest(spark: SparkSession, root: str, bronze_table: str, table: str) -> DataFrame:
     where = workspace(spark, f"{table}_ingest")
-    query = start_bronze_ingest(
-        spark, root, table, f"{where}/silver", f"{where}/checkpoint", fmt="parquet", glob=f"{bronze_table}.parquet"
-    )
+    source, glob = stream_source(spark, root, bronze_table)
+    query = start_bronze_ingest(spark, source, table, f"{where}/silver", f"{where}/checkpoint", fmt="parquet", glob=glob)
     query.awaitTermination()
     schema = schemas.SILVER_COMPONENTS if table == "components" else schemas.SILVER_RELATIONS
     return spark.read.schema(schema).parquet(f"{where}/silver")
@@ -481,10 +480,9 @@ def approx_repos_per_advisory(spark: SparkSession, root: str) -> DataFrame:
 def gold_build(spark: SparkSession, root: str, gold_root: str | None = None) -> DataFrame:
     """Finish silver ingestion of the landed sightings, then rebuild all five gold tables."""
     where = workspace(spark, "gold_build")
-    comps, rels = ingest_silver(spark, {
-        "components": (root, "parquet", "component_sightings.parquet"),
-        "dependency_relations": (root, "parquet", "relation_sightings.parquet"),
-    }, f"{where}/silver")
+    landed = {"components": "component_sightings", "dependency_relations": "relation_sightings"}
+    sources = {table: stream_source(spark, root, name) for table, name in landed.items()}
+    comps, rels = ingest_silver(spark, {t: (path, "parquet", glob) for t, (path, glob) in sources.items()}, f"{where}/silver")
     return build_gold(
         spark, comps, rels, _t(spark, root, "advisories"), _t(spark, root, "advisory_cwes"),
         _t(spark, root, "advisory_packages"), gold_root or f"{where}/gold",

@@ -23,10 +23,21 @@ REASON_UNPARSABLE = "unparsable"
 REASON_ERRORS = "errors"
 
 
+def object_keys(body: Column) -> Column:
+    """Keys of a body that is one valid JSON object; NULL for anything else.
+
+    Spark's JSON functions stop after the first value. Read as the only element
+    of a list, and again as a value of an object, a body with more text behind
+    the object fails one of the two.
+    """
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    nested = F.json_object_keys(F.concat(F.lit('{"k":'), body, F.lit("}")))
+    return F.when((F.size(listed) == 1) & nested.isNotNull(), F.map_keys(listed[0]))
+
+
 def rejection_reason(status: Column, body: Column) -> Column:
     """NULL for an accepted response, else 'status', 'unparsable' or 'errors'."""
-    # NULL when the body is NULL, empty, not valid JSON or not an object.
-    keys = F.json_object_keys(body)
+    keys = object_keys(body)
     return (
         F.when(status != F.lit(200), F.lit(REASON_STATUS))
         .when(keys.isNull(), F.lit(REASON_UNPARSABLE))
@@ -52,32 +63,34 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 
 def response_validation(responses: DataFrame) -> DataFrame:
     """Accepted or rejected, with the reason, per distinct response."""
-    return with_validation(distinct_responses(responses)).select(
-        "response_id", "owner", "repo", "fetched_at", "accepted", "reason"
+    # Checked before copies are removed, so no body is shuffled.
+    return distinct_responses(
+        with_validation(responses).select("response_id", "owner", "repo", "fetched_at", "accepted", "reason")
     )
 
 
 def quarantine(responses: DataFrame) -> DataFrame:
     """Rejected responses with their reason, body included, for the quarantine table."""
-    return with_validation(distinct_responses(responses)).filter(~F.col("accepted"))
+    return distinct_responses(with_validation(responses).filter(~F.col("accepted")))
 
 
 def latest_responses(responses: DataFrame, keep_body: bool = False) -> DataFrame:
     """The response a crawl uses per (owner, repo): greatest fetched_at, then greatest response_id.
 
-    Any status counts; ``accepted`` tells whether a crawl can expand it. The
+    Any status counts; ``accepted`` tells whether a crawl can expand it. A kept
     body rides along in the max-struct aggregation, which combines map-side,
     so only one body per repository and map task crosses the shuffle.
     """
+    if not keep_body:
+        checked = with_validation(responses).select("owner", "repo", F.struct("fetched_at", "response_id", "status", "accepted").alias("r"))
+        chosen = checked.groupBy("owner", "repo").agg(F.max("r").alias("r")).select("owner", "repo", "r.*")
+        return chosen.select("owner", "repo", "response_id", "fetched_at", "status", "accepted")
     latest = (
         responses.groupBy("owner", "repo")
         .agg(F.max(F.struct("fetched_at", "response_id", "status", "body")).alias("latest"))
         .select("owner", "repo", "latest.*")
     )
-    checked = with_validation(latest)
-    if keep_body:
-        return checked
-    return checked.select("owner", "repo", "response_id", "fetched_at", "status", "accepted")
+    return with_validation(latest)
 
 
 def fetch_history(responses: DataFrame) -> DataFrame:
@@ -107,10 +120,8 @@ def fetch_history(responses: DataFrame) -> DataFrame:
 
 def crawl_failures(responses: DataFrame) -> DataFrame:
     """Rejected responses summarised by (status, reason)."""
-    rejected = (
-        with_validation(distinct_responses(responses.select("response_id", "owner", "repo", "fetched_at", "status", "body")))
-        .filter(~F.col("accepted"))
-    )
+    checked = with_validation(responses).filter(~F.col("accepted"))
+    rejected = distinct_responses(checked.select("response_id", "owner", "repo", "fetched_at", "status", "reason"))
     return rejected.groupBy("status", "reason").agg(
         F.count(F.lit(1)).alias("responses"),
         F.count_distinct("owner", "repo").alias("repositories"),
@@ -124,15 +135,14 @@ def _size0(arr: Column) -> Column:
 
 def scan_manifest_responses(responses: DataFrame) -> DataFrame:
     """Per distinct response: whether the body parses and what it holds (no 100-item limit)."""
-    df = distinct_responses(responses)
-    parsed = F.json_object_keys("body").isNotNull()
+    parsed = object_keys(F.col("body")).isNotNull()
     doc = parse_body(F.col("body"))
     repo = doc.getField("data").getField("repository")
     manifests = repo.getField("dependencyGraphManifests").getField("nodes")
     dep_counts = F.transform(manifests, lambda m: _size0(m.getField("dependencies").getField("nodes")))
     total_deps = F.aggregate(dep_counts, F.lit(0), lambda acc, x: acc + x)
     errors = doc.getField("errors")
-    return df.select(
+    held = responses.select(
         "response_id",
         "owner",
         "repo",
@@ -146,3 +156,4 @@ def scan_manifest_responses(responses: DataFrame) -> DataFrame:
             F.coalesce(F.transform(errors, lambda e: e.getField("message")), F.array().cast("array<string>")),
         ).alias("error_messages"),
     )
+    return distinct_responses(held)

@@ -8,6 +8,9 @@ Outputs under ``out_root``:
   load id and a row id, appended next to earlier loads.
 * ``audit/load_id=<id>/``: rows written per load and table.
 * ``crawl/``: the crawl's per-level state, so a stopped crawl can resume.
+
+A stopped job is run again with the same load id: levels and outputs that were
+finished are kept, and the others are written.
 """
 
 from __future__ import annotations
@@ -20,7 +23,8 @@ from pyspark.sql import functions as F
 from depradar.operators import crawl as crawl_ops
 from depradar.operators.responses import quarantine
 from depradar.session import new_run_id
-from depradar.sources import write_bronze_load
+from depradar.sources import fs, write_bronze_load
+from depradar.sources.bronze import load_dir
 
 
 @dataclass
@@ -36,14 +40,18 @@ def run_dependency_crawl(requests: DataFrame, responses: DataFrame, out_root: st
     spark = requests.sparkSession
     root = out_root.rstrip("/")
     load_id = load_id or new_run_id("load")
-    quarantine(responses).withColumn("load_id", F.lit(load_id)).write.mode("errorifexists").parquet(
-        f"{root}/quarantine/load_id={load_id}"
-    )
+    rejected = f"{root}/quarantine/load_id={load_id}"
+    if not fs.committed(spark, rejected):
+        quarantine(responses).withColumn("load_id", F.lit(load_id)).write.mode("append").parquet(rejected)
     c = crawl_ops.crawl(requests, responses, state_dir=f"{root}/crawl/{load_id}")
     edges = crawl_ops.dependency_edges(c)
     components = crawl_ops.crawl_components(c)
     counts = {}
     for table, df in (("components", components), ("dependency_relations", edges)):
+        landed = load_dir(f"{root}/dataset", table, load_id)
+        if fs.committed(spark, landed):
+            counts[table] = spark.read.text(landed).count()
+            continue
         observation = Observation(f"{table}_rows")
         stamped = (
             df.drop("request_id")
@@ -56,5 +64,6 @@ def run_dependency_crawl(requests: DataFrame, responses: DataFrame, out_root: st
     audit = spark.createDataFrame(
         [(load_id, table, n) for table, n in counts.items()], "load_id string, table_name string, rows bigint"
     )
-    audit.write.mode("errorifexists").parquet(f"{root}/audit/load_id={load_id}")
+    if not fs.committed(spark, f"{root}/audit/load_id={load_id}"):
+        audit.write.mode("append").parquet(f"{root}/audit/load_id={load_id}")
     return CrawlRun(load_id=load_id, edges=edges, components=components, audit=audit)

@@ -31,7 +31,7 @@ from depradar.functions import (
     truncate_to_millis,
     utc_date,
 )
-from depradar.operators.joins import checked_broadcast
+from depradar.session import workspace
 
 CALENDAR_START = dt.date(2024, 1, 1)
 CALENDAR_DAYS = 1500
@@ -156,12 +156,23 @@ def advisory_matches(dim_dep: DataFrame, packages: DataFrame, dim_adv: DataFrame
     )
 
 
+def _stored(matches: DataFrame) -> DataFrame:
+    """The small side of a fact join, written to a new shared folder and read back.
+
+    Spark then knows its size in bytes and chooses the join itself, and nothing
+    stays in memory for a later query to pick up.
+    """
+    spark = matches.sparkSession
+    path = workspace(spark, "advisory_matches")
+    matches.write.parquet(path)
+    return spark.read.schema(matches.schema).parquet(path)
+
+
 def fact_vulnerability_scan(
     relations: DataFrame, dim_dep: DataFrame, packages: DataFrame, dim_adv: DataFrame,
-    broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Every relation row matched to every advisory revision naming its package (bag semantics)."""
-    matches = checked_broadcast(advisory_matches(dim_dep, packages, dim_adv), broadcast_rows)
+    matches = _stored(advisory_matches(dim_dep, packages, dim_adv))
     edges = relations.select("parent_id", "child_id", "version", "detected_at")
     joined = edges.join(
         matches,
@@ -208,7 +219,6 @@ def vulnerable_nodes(components: DataFrame, packages: DataFrame, dim_adv: DataFr
 
 def fact_from_silver(
     relations: DataFrame, components: DataFrame, packages: DataFrame, dim_adv: DataFrame,
-    broadcast_rows: int | None = None,
 ) -> DataFrame:
     """The fact computed in one pass over relations, for a dependency dimension built from them.
 
@@ -216,10 +226,10 @@ def fact_from_silver(
     to every node with that id, so a relation row matches exactly the
     dimension rows of its child id and the version condition always holds;
     its key is the MD5 key of (child_id, version). Joining relations on the
-    child id alone to the measured set of advisory-matched nodes gives the
+    child id alone to the stored set of advisory-matched nodes gives the
     same rows without deduplicating the largest table.
     """
-    matches = checked_broadcast(vulnerable_nodes(components, packages, dim_adv), broadcast_rows)
+    matches = _stored(vulnerable_nodes(components, packages, dim_adv))
     edges = relations.select("parent_id", "child_id", "version", "detected_at")
     joined = edges.join(matches, edges["child_id"] == matches["m_child_id"])
     detected = truncate_to_millis(F.col("detected_at"))

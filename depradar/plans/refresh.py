@@ -23,8 +23,8 @@ def run_vulnerability_refresh(
     """Sync new revisions into ``store``, rebuild dim_advisory and the fact under ``gold_root``.
 
     ``components`` and ``relations`` are typed silver tables; dim_dependency
-    is read from gold when it exists there and is otherwise derived in memory
-    (it is not written by a refresh). Returns the new fact table as stored.
+    is read from gold when it exists there; otherwise the fact is computed from
+    silver directly. Returns the new fact table as stored.
     """
     spark = feed.sparkSession
     root = gold_root.rstrip("/")
@@ -33,9 +33,9 @@ def run_vulnerability_refresh(
     dim_adv = read_current(spark, f"{root}/dim_advisory")
     if has_current(spark, f"{root}/dim_dependency"):
         dim_dep = read_current(spark, f"{root}/dim_dependency")
+        fact = gold.fact_vulnerability_scan(relations, dim_dep, store.packages(), dim_adv)
     else:
-        dim_dep = gold.dim_dependency(components, relations)
-    fact = gold.fact_vulnerability_scan(relations, dim_dep, store.packages(), dim_adv)
+        fact = gold.fact_from_silver(relations, components, store.packages(), dim_adv)
     replace_table(fact, f"{root}/fact_vulnerability_scan")
     return read_current(spark, f"{root}/fact_vulnerability_scan")
 

@@ -347,11 +347,14 @@ def ecosystem_exposure(dim_dep: DataFrame, matches: DataFrame, relations: DataFr
 RELATIVE_SD = 0.01
 
 
-def approx_dependents_per_package(relations: DataFrame, rsd: float = RELATIVE_SD) -> DataFrame:
-    """HyperLogLog++ estimate of distinct declaring repositories per package."""
-    return relations.groupBy("child_id").agg(
-        F.approx_count_distinct("parent_id", rsd).cast("double").alias("estimated_dependents")
-    )
+def approx_dependents_per_package(relations: DataFrame) -> DataFrame:
+    """Estimate of distinct declaring repositories per package.
+
+    The sketch starts small and grows with what it counts, as most packages have
+    few dependents; 2**14 registers keep the relative deviation below 1%.
+    """
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("parent_id", F.lit(14)))
+    return relations.groupBy("child_id").agg(sketch.cast("double").alias("estimated_dependents"))
 
 
 def approx_repos_per_advisory(fact: DataFrame, rsd: float = RELATIVE_SD) -> DataFrame:

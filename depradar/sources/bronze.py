@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from depradar.sources import fs
+
 LOAD_ID = "load_id"
 
 
@@ -40,14 +42,18 @@ def write_bronze_load(
 ) -> str:
     """Write ``df`` as one JSON-lines load of ``table``, stamped with ``load_id``.
 
+    A finished load is refused; one that a stopped job left unfinished is written.
+
     Timestamps are written as ISO-8601 text with an offset. A load id is
     written once: files of an unfinished write stay in Spark's temporary
-    folder and are never read, so a retry takes a new load id.
+    folder and are never read.
     """
     path = load_dir(dataset_root, table, load_id)
+    if fs.committed(df.sparkSession, path):
+        raise FileExistsError(f"load {load_id} of {table} is already written")
     (
         df.withColumn(LOAD_ID, F.lit(load_id))
-        .write.mode("errorifexists")
+        .write.mode("append")
         .option("compression", compression)
         .option("timestampFormat", timestamp_format)
         .json(path)

@@ -17,6 +17,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_and_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a finished Spark write has left its marker under ``path``."""
+    return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path``, sorted (empty when it does not exist)."""
     fs, p = _fs_and_path(spark, path)

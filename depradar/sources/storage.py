@@ -29,9 +29,10 @@ def append_sorted(
     Range partitioning samples the keys, so each output file covers a narrow,
     non-overlapping key range; nothing is deduplicated.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    # Without a count, Spark merges partitions to the session's target size.
+    ranges = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
     (
-        df.repartitionByRange(n, *keys)
+        ranges
         .sortWithinPartitions(*keys)
         .write.mode("append")
         .parquet(path)

@@ -8,21 +8,26 @@
   relative to the newest). Rows whose time text does not parse are kept with
   a NULL time and counted in the query's observed metrics.
 * :func:`start_advisory_feed_stream` applies the incremental advisory sync to
-  each micro-batch with ``foreachBatch``. The cursor is read once when the
-  stream starts; each batch appends children then root rows to the store, and
+  each micro-batch with ``foreachBatch``. The cursor is read once, when the
+  stream first starts, and kept with its checkpoint, so revisions that land late
+  are loaded after a restart too; each batch appends children then root rows to the store, and
   a replayed batch finds its rows already loaded and writes nothing.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from depradar import schemas
+from depradar.operators.advisories import EPOCH, micros_to_instant
 from depradar.operators.typed import typed_components, typed_relations, unparsed_time_count
 from depradar.plans.advisory_store import AdvisoryStore
+from depradar.sources import fs
 
 KEEP_EVERY_FILE_AGE = "36500d"
 # Files per micro-batch: a large backlog becomes many bounded batches, not one huge first batch.
@@ -79,6 +84,14 @@ def start_bronze_ingest(
     return writer.start()
 
 
+def _first_cursor(spark: SparkSession, store: AdvisoryStore, path: str) -> dt.datetime:
+    """The store's cursor when the stream with this checkpoint first started."""
+    if not fs.committed(spark, path):
+        micros = (store.cursor() - EPOCH) // dt.timedelta(microseconds=1)
+        spark.createDataFrame([(micros,)], "micros long").write.mode("append").parquet(path)
+    return micros_to_instant(spark.read.schema("micros long").parquet(path).agg(F.min("micros")).first()[0])
+
+
 def start_advisory_feed_stream(
     spark: SparkSession,
     source: str,
@@ -89,8 +102,8 @@ def start_advisory_feed_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
 ) -> StreamingQuery:
-    """Stream landed advisory pages into ``store`` under the cursor taken at start."""
-    cursor = store.cursor()
+    """Stream landed advisory pages into ``store`` under the cursor of the stream's first start."""
+    cursor = _first_cursor(spark, store, f"{checkpoint.rstrip('/')}/first_cursor")
     landed = read_landed(spark, source, schemas.ADVISORY_FEED, fmt, glob, max_files_per_trigger)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:

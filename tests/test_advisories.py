@@ -114,6 +114,22 @@ def test_feed_stream_matches_batch_sync_for_any_split(spark, scratch):
     assert AdvisoryStore(spark, store_root).advisories().count() == expected.count()
 
 
+def test_feed_stream_loads_older_revisions_that_land_after_a_restart(spark, scratch):
+    root = data_root("sf0.001")
+    feed = spark.read.parquet(f"{root}/advisory_feed.parquet")
+    base = {n: spark.read.parquet(f"{root}/{n}.parquet") for n in ("advisories", "advisory_cwes", "advisory_packages")}
+    middle = feed.selectExpr("percentile_approx(unix_micros(updated_at), 0.5)").first()[0]
+    newer = F.unix_micros("updated_at") > middle
+    landing, store_root = os.path.join(scratch, "landing"), os.path.join(scratch, "store")
+    for half in (newer, ~newer):
+        feed.filter(half).write.mode("append").parquet(landing)
+        store = AdvisoryStore(spark, store_root, base=base)
+        start_advisory_feed_stream(spark, landing, store, os.path.join(scratch, "ckpt"), fmt="parquet").awaitTermination()
+    keys = ["ghsa_id", "updated_at"]
+    appended = AdvisoryStore(spark, store_root).advisories().select(*keys)
+    assert Counter(appended.collect()) == Counter(jobs.advisory_sync(spark, root).select(*keys).collect())
+
+
 def test_refresh_rerun_changes_nothing(spark, scratch):
     from depradar.operators.typed import typed_components, typed_relations
     from depradar.plans.refresh import run_vulnerability_refresh

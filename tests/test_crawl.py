@@ -120,6 +120,39 @@ def test_resume_reuses_finished_levels(spark, scratch):
     assert sorted(first) == sorted(again)
 
 
+@pytest.mark.parametrize("stop_at", ["components", "dependency_relations", "audit"])
+def test_stopped_crawl_job_restarts_under_its_load_id(spark, scratch, monkeypatch, stop_at):
+    from depradar.plans import crawl_job
+    from depradar.sources import fs
+
+    responses = _responses(spark, [
+        ("o", "A", 200, _body([("setup.py", [("b", "", ("o", "B"))])])),
+        ("o", "B", 200, _body([("setup.py", [("a", "", None)])])),
+        ("o", "C", 500, None),
+    ])
+    requests = _requests(spark, [("o", "A", 3)])
+    write = crawl_job.write_bronze_load
+
+    def stopping(df, root, table, load_id):
+        if table == stop_at:
+            raise RuntimeError("stopped")
+        return write(df, root, table, load_id)
+
+    monkeypatch.setattr(crawl_job, "write_bronze_load", stopping)
+    if stop_at != "audit":
+        with pytest.raises(RuntimeError, match="stopped"):
+            crawl_job.run_dependency_crawl(requests, responses, scratch, load_id="one")
+        levels = {p: fs.list_dirs(spark, f"{scratch}/crawl/one/{p}") for p in fs.list_dirs(spark, f"{scratch}/crawl/one")}
+    monkeypatch.setattr(crawl_job, "write_bronze_load", write)
+    run = crawl_job.run_dependency_crawl(requests, responses, scratch, load_id="one")
+    again = crawl_job.run_dependency_crawl(requests, responses, scratch, load_id="one")
+    if stop_at != "audit":
+        assert all(fs.list_dirs(spark, f"{scratch}/crawl/one/{p}") == seen for p, seen in levels.items())
+    rows = {r.table_name: r["rows"] for r in again.audit.collect()}
+    assert rows == {r.table_name: r["rows"] for r in run.audit.collect()} == {"components": 4, "dependency_relations": 2}
+    assert spark.read.text(f"{scratch}/dataset/dependency_relations/load_id=one").count() == 2
+
+
 def _expected(root, spark, unlimited=False):
     responses = spark.read.parquet(f"{root}/manifest_responses.parquet").select(
         "response_id", "owner", "repo", "fetched_at", "status", "body").collect()

@@ -87,16 +87,39 @@ def test_repository_that_is_also_a_package_stays_in_dimension(spark):
     assert gold.dim_repository(components, relations).count() == 1
 
 
-def test_fact_is_the_same_with_and_without_broadcast(spark):
-    from collections import Counter
+def _as_folders(spark, scratch, names, root):
+    """The tables stored as folders of three part files, the others as they are."""
+    for name in names:
+        spark.read.parquet(f"{root}/{name}.parquet").repartition(3).write.mode("overwrite").parquet(f"{scratch}/{name}.parquet")
+    return scratch
+
 
+def test_fact_follows_a_replaced_table_within_one_session(spark, scratch):
     from depradar import jobs
     from tests.conftest import data_root
 
     root = data_root("sf0.001")
-    comps, rels = jobs._silver(spark, root)
+    names = ["component_sightings", "relation_sightings", "advisories", "advisory_cwes", "advisory_packages"]
+    _as_folders(spark, scratch, names, root)
+    held = len(spark.sparkContext._jsc.getPersistentRDDs())
+    before = jobs.fact_vulnerability_scan(spark, scratch).count()
+    assert before == jobs.fact_vulnerability_scan(spark, root).count() > 0
     packages = spark.read.parquet(f"{root}/advisory_packages.parquet")
-    dim_adv = jobs._dim_advisory(spark, root)
-    broadcast = gold.fact_from_silver(rels, comps, packages, dim_adv)
-    shuffled = gold.fact_from_silver(rels, comps, packages, dim_adv, broadcast_rows=1)
-    assert Counter(broadcast.collect()) == Counter(shuffled.collect())
+    packages.limit(0).write.mode("overwrite").parquet(f"{scratch}/advisory_packages.parquet")
+    spark.catalog.refreshByPath(f"{scratch}/advisory_packages.parquet")
+    assert jobs.fact_vulnerability_scan(spark, scratch).count() == 0
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) == held
+
+
+def test_streams_read_tables_stored_as_folders(spark, scratch):
+    from collections import Counter
+
+    from depradar import jobs
+    from tests.conftest import data_root
+
+    root = data_root("sf0.001")
+    names = ["component_sightings", "relation_sightings", "advisory_feed", "advisories", "advisory_cwes", "advisory_packages"]
+    _as_folders(spark, scratch, names, root)
+    for job in (jobs.components_stream_ingest, jobs.relations_stream_ingest, jobs.advisory_feed_stream, jobs.gold_build):
+        want = Counter(map(str, job(spark, root).collect()))
+        assert want and Counter(map(str, job(spark, scratch).collect())) == want, job.__name__

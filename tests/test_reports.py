@@ -63,7 +63,7 @@ def test_flat_graph_is_every_repository_as_a_seed(spark):
     assert edges == Counter({tuple(normalize(v) for v in k): n for k, n in want_edges.items()})
     packages = jobs.flat_package_components(spark, root)
     assert packages.count() == sum(want_edges.values())
-    assert packages.filter(F.col("id") != F.expr("uuid()")).count() == packages.count()
+    assert Counter(r.id for r in packages.select("id").collect()) == Counter(child for (_, child, *_), n in want_edges.items() for _ in range(n))
 
 
 def test_package_dependents_matches_sql(spark):

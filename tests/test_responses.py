@@ -4,8 +4,10 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from depradar import jobs
+from depradar.operators import responses as responses_ops
 from tests import plain_bfs as ref
 from tests.conftest import data_root
 
@@ -114,3 +116,20 @@ def test_scan_and_limits_on_made_up_bodies(spark):
     assert reasons == {0: None, 1: "unparsable", 2: "errors", 3: "unparsable", 4: "status", 5: None, 6: "unparsable"}
     flat = manifests.flatten_manifests(responses).collect()
     assert len(flat) == 100 and max(r.dependency_index for r in flat) == 99
+
+
+def test_only_one_valid_json_object_is_accepted(spark):
+    # Made-up bodies: valid objects, and texts that merely begin like one.
+    good = ['{"a":1}', ' {"data":{"x":[1,"]"]}} ', "{}", '{"a":"}"}']
+    bad = ['{"a":1} trailing', '{"a":1}{"errors":[]}', "{'a':1}", '{"a":"x\ty"}', "[1]", "1", "", None, '{"a":1', '{"a":1}]', '{"a":1},{"b":2}', "null", '{"a":1}}']
+    rows = spark.createDataFrame([(i, b) for i, b in enumerate(good + bad)], "response_id long, body string")
+    found = rows.select("response_id", responses_ops.rejection_reason(F.lit(200), F.col("body")).alias("r")).orderBy("response_id").collect()
+    assert [r.r for r in found] == [None] * len(good) + ["unparsable"] * len(bad)
+
+
+def test_validation_shuffles_no_bodies(spark, capsys):
+    root = data_root("sf0.001")
+    responses_ops.response_validation(spark.read.parquet(f"{root}/manifest_responses.parquet")).explain("formatted")
+    plan = capsys.readouterr().out
+    exchange = plan[plan.index(") Exchange\n") :]
+    assert "body" not in exchange[: exchange.index("Arguments")]
