@@ -114,9 +114,9 @@ def train(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str =
     number = F.array_position(F.array(*[F.lit(f) for f in families]), F.col("family")).cast("double") - 1
     picked = docs.select(key).distinct().orderBy(F.xxhash64(key), key).limit(ORDINARY_PARAGRAPHS // 10)
     ordinary = paragraphs(docs.join(F.broadcast(picked), key), key, text).limit(ORDINARY_PARAGRAPHS)
-    known = F.broadcast(_template_rows(spark).agg(F.array_distinct(F.flatten(F.collect_list("pairs"))).alias("known")))
-    ordinary = staged(spark, with_grams(ordinary, "paragraph", "own"), "ordinary_paragraphs").join(known)
-    ordinary = ordinary.filter(F.size(F.array_intersect("own", "known")) < 0.5 * F.size("own")).select(F.lit(NONE).alias("family"), "paragraph")
+    known = F.lit(_template_rows(spark).agg(F.array_distinct(F.flatten(F.collect_list("pairs")))).first()[0])
+    ordinary = staged(spark, with_grams(ordinary, "paragraph", "own"), "ordinary_paragraphs")
+    ordinary = ordinary.filter(F.size(F.array_intersect("own", known)) < 0.5 * F.size("own")).select(F.lit(NONE).alias("family"), "paragraph")
     held_out = F.pmod(F.xxhash64("paragraph"), F.lit(4)) == 0
     rows = with_grams(_examples(spark).unionByName(ordinary.filter(~held_out)), "paragraph", "grams").withColumn("label", number)
     rows = staged(spark, rows.select("label", "grams").coalesce(8), "licence_examples")
