@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from depradar import schemas
 from depradar.operators import advisories as adv
 from depradar.operators import crawl as crawl_ops
-from depradar.operators import graph, manifests, responses
+from depradar.operators import exposure, graph, manifests, responses
 from depradar.operators.typed import typed_components as to_typed_components
 from depradar.operators.typed import typed_relations as to_typed_relations
 from depradar.plans import gold, reports
@@ -26,7 +26,7 @@ from depradar.plans.advisory_store import AdvisoryStore
 from depradar.plans.crawl_job import run_dependency_crawl
 from depradar.plans.gold_job import build_gold, ingest_silver
 from depradar.session import new_run_id, workspace
-from depradar.sources import append_sorted, read_bronze_load, read_table, write_bronze_load
+from depradar.sources import append_sorted, merge_bronze_loads, read_bronze_load, read_table, write_bronze_load
 from depradar.sources.tables import stream_source
 from depradar.streaming import start_advisory_feed_stream, start_bronze_ingest
 
@@ -203,6 +203,18 @@ def crawl_request_summary(spark: SparkSession, root: str) -> DataFrame:
     return crawl_ops.crawl_request_summary(_crawl(spark, root))
 
 
+def crawl_frontier_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Per crawl request and level: the frontier, the candidates it yields and the new repositories among them."""
+    return crawl_ops.crawl_frontier_growth(_crawl(spark, root))
+
+
+def crawl_vulnerability_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per crawl request: every advisory that names a package declared anywhere in the crawled graph."""
+    return crawl_ops.crawl_vulnerability_report(
+        _crawl(spark, root), _t(spark, root, "advisories"), _t(spark, root, "advisory_packages")
+    )
+
+
 # --- responses and manifests ---------------------------------------------------------------
 
 
@@ -252,6 +264,25 @@ def repo_dependency_counts(spark: SparkSession, root: str) -> DataFrame:
     return graph.repo_dependency_counts(graph.latest_accepted_documents(_t(spark, root, "manifest_responses")))
 
 
+def dependency_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Packages each repository added, dropped or re-pinned between consecutive accepted fetches."""
+    return manifests.dependency_changes(_t(spark, root, "manifest_responses"))
+
+
+def sbom_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write one bill of materials per repository as a JSON document, and return them as written."""
+    bills = exposure.bills_of_materials(*(_t(spark, root, name) for name in ("manifest_responses", "advisories", "advisory_packages")))
+    target = workspace(spark, "bills_of_materials")
+    stamps = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    bills.write.options(ignoreNullFields="false", **stamps).json(target)
+    return spark.read.schema(bills.schema).options(**stamps).json(target)
+
+
+def transitive_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """How near the closest package with an advisory is to every repository, and the worst severity below it."""
+    return exposure.transitive_exposure(*(_t(spark, root, name) for name in ("manifest_responses", "advisories", "advisory_packages")))
+
+
 def declaration_count_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of declarations per repository."""
     return reports.declaration_count_quantiles(repo_dependency_counts(spark, root))
@@ -394,6 +425,22 @@ def package_dependents(spark: SparkSession, root: str, name: str | None = None,
     return reports.package_dependents(comps, rels, name, ecosystem)
 
 
+def lookalike_packages(spark: SparkSession, root: str) -> DataFrame:
+    """Packages one typing slip away from a much more widely used one: typosquatting suspects."""
+    return reports.lookalike_packages(_t(spark, root, "component_sightings"), _t(spark, root, "relation_sightings"))
+
+
+def merged_component_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Component rows of the older and the newer loader in one table; columns a loader lacks are NULL."""
+    return merge_bronze_loads([_t(spark, root, "component_loads_v1"), _t(spark, root, "component_loads_v2")])
+
+
+def stale_gold_check(spark: SparkSession, root: str) -> DataFrame:
+    """Which gold tables have not seen every load yet."""
+    names = ("gold_builds", "component_sightings", "relation_sightings", "advisories")
+    return reports.stale_gold_check(*(_t(spark, root, name) for name in names))
+
+
 # --- gold ----------------------------------------------------------------------------------
 
 

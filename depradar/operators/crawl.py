@@ -23,19 +23,20 @@ the end; a seed requested thousands of times costs one crawl.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from depradar.functions import non_empty
+from depradar.functions import label_for_rank, non_empty
+from depradar.operators.exposure import advisory_packages_by_name
 from depradar.operators.graph import (
     latest_declarations,
     repository_node,
     with_graph_columns,
 )
-from depradar.operators.manifests import declarations_in
+from depradar.operators.manifests import declarations_in, explode_declarations, references_in
 from depradar.operators.responses import latest_responses, parse_body
 from depradar.session import new_run_id, workspace
 from depradar.sources import fs
@@ -82,39 +83,53 @@ def _stored(df: DataFrame, path: str) -> DataFrame:
 class CrawlGraph:
     """Per-repository inputs of a crawl, derived once from the responses."""
 
-    repo_state: DataFrame  # owner, repo, accepted, fetched_at, declarations
-    graph_rows: DataFrame  # one row per declaration of an accepted latest response
+    repo_state: DataFrame  # owner, repo, accepted, fetched_at, declarations, references
     links: DataFrame  # owner, repo -> next_owner, next_repo (distinct)
+    documents: DataFrame  # accepted latest responses with their parsed body
+    state_dir: str
+
+    @cached_property
+    def graph_rows(self) -> DataFrame:
+        """One row per declaration of an accepted latest response, written when first asked for.
+
+        Reports that only count repositories never pay for hashing and writing it.
+        """
+        return _stored(
+            with_graph_columns(latest_declarations(self.documents)).select(
+                "owner", "repo", "fetched_at", "parent_id", "child_id", "version",
+                "purl", "packageName", "ecosystem", "package_url", "repo_owner", "repo_name",
+            ),
+            f"{self.state_dir}/declarations",
+        )
 
 
 def prepare_graph(responses: DataFrame, state_dir: str) -> CrawlGraph:
-    """Latest response per repository, its declarations and the repositories they name."""
+    """Latest response per repository, its counts and the repositories it names."""
     latest = latest_responses(responses, keep_body=True).withColumn(
         "doc", F.when(F.col("accepted"), parse_body(F.col("body")))
     ).drop("body")
     latest = _stored(latest, f"{state_dir}/latest")
+
+    def counted(count: Column) -> Column:
+        return F.when(F.col("accepted"), count).otherwise(F.lit(0)).cast("bigint")
+
     repo_state = latest.select(
         "owner",
         "repo",
         "accepted",
         "fetched_at",
-        F.when(F.col("accepted"), declarations_in(F.col("doc"))).otherwise(F.lit(0)).cast("bigint").alias("declarations"),
+        counted(declarations_in(F.col("doc"))).alias("declarations"),
+        counted(references_in(F.col("doc"))).alias("references"),
     )
     docs = latest.filter(F.col("accepted"))
-    graph_rows = _stored(
-        with_graph_columns(latest_declarations(docs)).select(
-            "owner", "repo", "fetched_at", "parent_id", "child_id", "version",
-            "purl", "packageName", "ecosystem", "package_url", "repo_owner", "repo_name",
-        ),
-        f"{state_dir}/declarations",
-    )
     links = _stored(
-        graph_rows.filter(non_empty(F.col("repo_owner")) & non_empty(F.col("repo_name")))
+        explode_declarations(docs, keep=["owner", "repo"])
+        .filter(non_empty(F.col("repo_owner")) & non_empty(F.col("repo_name")))
         .select("owner", "repo", F.col("repo_owner").alias("next_owner"), F.col("repo_name").alias("next_repo"))
         .distinct(),
         f"{state_dir}/links",
     )
-    return CrawlGraph(repo_state=repo_state, graph_rows=graph_rows, links=links)
+    return CrawlGraph(repo_state=repo_state, links=links, documents=docs, state_dir=state_dir)
 
 
 def crawl_keys(requests: DataFrame, unlimited: bool = False) -> DataFrame:
@@ -150,10 +165,6 @@ def traverse(requests: DataFrame, graph: CrawlGraph, state_dir: str, unlimited:
 
     seeds = keys.select(*KEY, F.col("seed_owner").alias("owner"), F.col("seed_repo").alias("repo"),
                         F.lit(1).alias("depth"))
-    # Links are hash-partitioned on (owner, repo) once and kept, so every level
-    # shuffles only its frontier to meet them.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    links = graph.links.repartition(partitions, "owner", "repo").persist(StorageLevel.MEMORY_AND_DISK)
     level_schema = "seed_owner string, seed_repo string, depth_limit int, owner string, repo string, depth int"
     seeds = seeds.select(*KEY, "owner", "repo", F.col("depth").cast("int"))
     paths = [_materialize(seeds, level_path(1))[0]]
@@ -164,30 +175,29 @@ def traverse(requests: DataFrame, graph: CrawlGraph, state_dir: str, unlimited:
         # One scan over every finished level, with the schema given.
         return spark.read.schema(level_schema).parquet(*level_paths)
 
-    try:
-        while True:
-            frontier = read(paths[-1:])
-            if not unlimited:
-                frontier = frontier.filter(F.col("depth") < F.col("depth_limit"))
-            candidates = frontier.join(links, ["owner", "repo"]).select(
-                *KEY, F.col("next_owner").alias("owner"), F.col("next_repo").alias("repo"),
-                F.lit(0).alias("seen"),
-            )
-            # One aggregation both deduplicates candidates and drops visited nodes.
-            fresh = (
-                candidates.unionByName(read(paths).select(*node, F.lit(1).alias("seen")))
-                .groupBy(*node)
-                .agg(F.max("seen").alias("seen"))
-                .filter(F.col("seen") == 0)
-                .select(*node, F.lit(depth + 1).alias("depth"))
-            )
-            depth += 1
-            target, written = _materialize(fresh, level_path(depth))
-            if written == 0 or (written is None and read([target]).isEmpty()):
-                break
-            paths.append(target)
-    finally:
-        links.unpersist()
+    while True:
+        frontier = read(paths[-1:])
+        if not unlimited:
+            frontier = frontier.filter(F.col("depth") < F.col("depth_limit"))
+        # Links are read from storage at each level: Spark can then split a repository that
+        # many requests reach over several tasks.
+        candidates = frontier.join(graph.links, ["owner", "repo"]).select(
+            *KEY, F.col("next_owner").alias("owner"), F.col("next_repo").alias("repo"),
+            F.lit(0).alias("seen"),
+        )
+        # One aggregation both deduplicates candidates and drops visited nodes.
+        fresh = (
+            candidates.unionByName(read(paths).select(*node, F.lit(1).alias("seen")))
+            .groupBy(*node)
+            .agg(F.max("seen").alias("seen"))
+            .filter(F.col("seen") == 0)
+            .select(*node, F.lit(depth + 1).alias("depth"))
+        )
+        depth += 1
+        target, written = _materialize(fresh, level_path(depth))
+        if written == 0 or (written is None and read([target]).isEmpty()):
+            break
+        paths.append(target)
     return read(paths)
 
 
@@ -196,30 +206,13 @@ class Crawl:
     """Results of a crawl at crawl-key grain, with the requests to fan them out to."""
 
     requests: DataFrame  # request_id, owner, repo, max_depth + crawl key
-    visits: DataFrame  # key, owner, repo, depth, outcome, declarations
+    visits: DataFrame  # key, owner, repo, depth, outcome, declarations, references
     graph: CrawlGraph
-    _rows_by_repo: DataFrame | None = field(default=None, repr=False)
-
-    def rows_by_repo(self) -> DataFrame:
-        """Declarations hash-partitioned by repository once and kept, so the edge, node and
-        report joins shuffle only the visits side."""
-        if self._rows_by_repo is None:
-            partitions = int(self.visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            self._rows_by_repo = self.graph.graph_rows.repartition(partitions, "owner", "repo").persist(
-                StorageLevel.MEMORY_AND_DISK
-            )
-        return self._rows_by_repo
-
-    def release(self) -> None:
-        """Drop the kept declarations (they are recomputed from the crawl state if used again)."""
-        if self._rows_by_repo is not None:
-            self._rows_by_repo.unpersist()
-            self._rows_by_repo = None
 
     def keyed_edges(self) -> DataFrame:
         """Edges per crawl key: every declaration of every expanded accepted repository."""
         ok = self.visits.filter(F.col("outcome") == OUTCOME_OK).select(*KEY, "owner", "repo", "depth")
-        return ok.join(self.rows_by_repo(), ["owner", "repo"]).select(
+        return ok.join(self.graph.graph_rows, ["owner", "repo"]).select(
             *KEY, "parent_id", "child_id", "version", F.col("depth").cast("int").alias("depth"),
             F.col("fetched_at").alias("detected_at"),
         )
@@ -230,7 +223,7 @@ class Crawl:
         repo_nodes = ok.join(self.graph.repo_state.select("owner", "repo", "fetched_at"), ["owner", "repo"]).select(
             *KEY, *repository_node(F.col("owner"), F.col("repo"), F.col("fetched_at"))
         )
-        package_nodes = ok.select(*KEY, "owner", "repo").join(self.rows_by_repo(), ["owner", "repo"]).select(
+        package_nodes = ok.select(*KEY, "owner", "repo").join(self.graph.graph_rows, ["owner", "repo"]).select(
             *KEY,
             F.col("child_id").alias("id"),
             "purl",
@@ -263,6 +256,7 @@ def crawl(requests: DataFrame, responses: DataFrame, state_dir: str | None = Non
         .otherwise(F.lit(OUTCOME_FAILED))
         .alias("outcome"),
         F.coalesce(F.col("declarations"), F.lit(0)).cast("bigint").alias("declarations"),
+        F.coalesce(F.col("references"), F.lit(0)).cast("bigint").alias("references"),
     )
     return Crawl(requests=crawl_keys(requests, unlimited), visits=described, graph=graph)
 
@@ -330,3 +324,46 @@ def crawl_request_summary(c: Crawl) -> DataFrame:
         "edges",
         F.coalesce(F.col("packages"), F.lit(0)).cast("bigint").alias("packages"),
     )
+
+
+def crawl_frontier_growth(c: Crawl) -> DataFrame:
+    """Per request and level: its frontier, the candidates that yields and the repositories new among them.
+
+    What a level finds new is the frontier of the next one, so no link is joined again.
+    """
+    # A key has as many rows here as it has levels.
+    levels = Window.partitionBy(*KEY).orderBy("depth")
+    per_key = c.visits.groupBy(*KEY, "depth").agg(
+        F.count(F.lit(1)).alias("frontier"), F.sum("references").alias("references")
+    )
+    expands = (F.col("depth_limit") == NO_LIMIT) | (F.col("depth") < F.col("depth_limit"))
+    grown = per_key.select(
+        *KEY,
+        F.col("depth").alias("level"),
+        "frontier",
+        F.when(expands, F.col("references")).otherwise(F.lit(0)).cast("bigint").alias("candidates"),
+        F.coalesce(F.lead("frontier").over(levels), F.lit(0)).cast("bigint").alias("new_repositories"),
+    )
+    return c.fan_out(grown).select("request_id", "level", "frontier", "candidates", "new_repositories")
+
+
+def crawl_vulnerability_report(c: Crawl, advisories: DataFrame, packages: DataFrame) -> DataFrame:
+    """Per request: every advisory that names a package declared anywhere in its crawled graph.
+
+    Advisories are matched once per repository and package, before requests that
+    share a repository are fanned out.
+    """
+    named = advisory_packages_by_name(advisories, packages)
+    declared = c.graph.graph_rows.select("owner", "repo", "parent_id", "purl", "packageName", "ecosystem").distinct()
+    findings = declared.join(named, ["packageName", "ecosystem"]).drop("packageName", "ecosystem")
+    ok = c.visits.filter(F.col("outcome") == OUTCOME_OK).select(*KEY, "owner", "repo", "depth")
+    per_key = ok.join(findings, ["owner", "repo"]).groupBy(*KEY, "purl", "advisory_id").agg(
+        F.min("depth").cast("int").alias("min_depth"),
+        F.count_distinct("parent_id").alias("repositories"),
+        label_for_rank(F.max("rank")).alias("worst_severity"),
+        F.max("score").alias("max_score"),
+        F.max("has_patch").alias("has_patch"),
+    )
+    return c.fan_out(per_key).select(
+        "request_id", "purl", "advisory_id", "min_depth", "repositories", "worst_severity", "max_score", "has_patch"
+    )

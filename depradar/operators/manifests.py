@@ -9,7 +9,9 @@ of the original lists, so drops leave gaps.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depradar.functions import ecosystem_from_manifest, non_empty
@@ -35,18 +37,33 @@ def manifest_nodes(doc: Column, limit: int = NESTED_LIMIT) -> Column:
     return F.slice(nodes, 1, limit)
 
 
-def declarations_in(doc: Column, limit: int = NESTED_LIMIT) -> Column:
-    """Number of declarations of a parsed body, counted in place (no explode, no shuffle)."""
+def _count_items(doc: Column, limit: int, counts: Callable[[Column], Column]) -> Column:
+    """Number of named dependencies of a parsed body that ``counts`` accepts, in place (no explode, no shuffle)."""
 
     def kept(m: Column) -> Column:
         nodes = m.getField("dependencies").getField("nodes")
-        named = F.filter(F.slice(nodes, 1, limit), lambda d: d.getField("packageName").isNotNull())
+        named = F.filter(F.slice(nodes, 1, limit), lambda d: d.getField("packageName").isNotNull() & counts(d))
         return F.when(nodes.isNull(), F.lit(0)).otherwise(F.size(named))
 
     per_manifest = F.transform(manifest_nodes(doc, limit), kept)
     return F.coalesce(F.aggregate(per_manifest, F.lit(0), lambda acc, x: acc + x), F.lit(0))
 
 
+def declarations_in(doc: Column, limit: int = NESTED_LIMIT) -> Column:
+    """Number of declarations of a parsed body."""
+    return _count_items(doc, limit, lambda d: F.lit(True))
+
+
+def references_in(doc: Column, limit: int = NESTED_LIMIT) -> Column:
+    """Number of declarations of a parsed body that name a source repository."""
+
+    def referring(d: Column) -> Column:
+        source = d.getField("repository")
+        return non_empty(source.getField("owner").getField("login")) & non_empty(source.getField("name"))
+
+    return _count_items(doc, limit, referring)
+
+
 def explode_declarations(df: DataFrame, doc_col: str = "doc", keep: list[str] | None = None,
                          limit: int = NESTED_LIMIT) -> DataFrame:
     """One row per declaration of each parsed body in ``doc_col``; ``keep`` columns are carried."""
@@ -75,13 +92,12 @@ def explode_declarations(df: DataFrame, doc_col: str = "doc", keep: list[str] |
 
 
 def accepted_documents(responses: DataFrame) -> DataFrame:
-    """Distinct accepted responses with their parsed body in ``doc``."""
-    return (
-        with_validation(distinct_responses(responses))
-        .filter(F.col("accepted"))
-        .withColumn("doc", parse_body(F.col("body")))
-        .drop("body")
-    )
+    """Distinct accepted responses with their parsed body in ``doc``.
+
+    Bodies are parsed before copies are removed, so only the fields in use are shuffled.
+    """
+    accepted = with_validation(responses).filter(F.col("accepted"))
+    return distinct_responses(accepted.withColumn("doc", parse_body(F.col("body"))).drop("body"))
 
 
 def flatten_manifests(responses: DataFrame, limit: int = NESTED_LIMIT) -> DataFrame:
@@ -108,3 +124,41 @@ def expandable_dependencies(declarations: DataFrame, responses: DataFrame) -> Da
     return refs.join(fetched, ["owner", "repo"], "left").select(
         "owner", "repo", "references", F.coalesce("has_response", F.lit(False)).alias("has_response")
     )
+
+
+def dependency_changes(responses: DataFrame) -> DataFrame:
+    """Packages that a repository added, dropped or declared with other versions since its previous accepted response.
+
+    Each response's packages are sent to the two comparisons it takes part in, as
+    the later and as the earlier side, and meet there in one aggregation.
+    """
+    declared = explode_declarations(accepted_documents(responses), keep=["response_id"])
+    versions = F.sort_array(F.collect_set(F.when(non_empty(F.col("requirements")), F.col("requirements"))))
+    packages = declared.groupBy(
+        "response_id", ecosystem_from_manifest(F.col("manifest")).alias("ecosystem"), F.col("packageName").alias("package_name")
+    ).agg(versions.alias("versions"))
+
+    history = Window.partitionBy("owner", "repo").orderBy("fetched_at", "response_id")
+    checked = with_validation(responses).filter("accepted").select("response_id", "owner", "repo", "fetched_at")
+    ordered = distinct_responses(checked).select(
+        "response_id",
+        "owner",
+        "repo",
+        F.when(F.lag("response_id").over(history).isNotNull(), F.struct("response_id", "fetched_at", F.lit(True).alias("is_later"))).alias("as_later"),
+        F.lead(F.struct("response_id", "fetched_at", F.lit(False).alias("is_later"))).over(history).alias("as_earlier"),
+    )
+    sides = ordered.select("response_id", "owner", "repo", F.explode(F.array_compact(F.array("as_later", "as_earlier"))).alias("side"))
+    compared = (
+        packages.join(sides, "response_id")
+        .groupBy(F.col("side.response_id").alias("response_id"), "owner", "repo", F.col("side.fetched_at").alias("fetched_at"), "ecosystem", "package_name")
+        .agg(
+            F.max(F.when(~F.col("side.is_later"), F.col("versions"))).alias("before"),
+            F.max(F.when(F.col("side.is_later"), F.col("versions"))).alias("after"),
+        )
+    )
+    change = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").when(F.col("before") != F.col("after"), "changed")
+    none = F.array().cast("array<string>")
+    return compared.withColumn("change", change).filter(F.col("change").isNotNull()).select(
+        "response_id", "owner", "repo", "fetched_at", "ecosystem", "package_name", "change",
+        F.coalesce("before", none).alias("versions_before"), F.coalesce("after", none).alias("versions_after"),
+    )

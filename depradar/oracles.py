@@ -731,6 +731,134 @@ FROM f JOIN n ON n._dlt_id = f.revision_row_id
 GROUP BY f.repo_id, f.dependency_key, f.advisory_id, n.updated_at
 """
 
+_NAMED_SOURCE = "coalesce(repo_owner, '') <> '' AND coalesce(repo_name, '') <> ''"
+_DECLARED_ECOSYSTEM = _ECOSYSTEM.format(m="manifest")
+
+CRAWL_FRONTIER_GROWTH_SQL = f"""
+WITH refs AS (SELECT owner, repo, count(*) AS n FROM ({_CRAWL_DECL}) WHERE {_NAMED_SOURCE} GROUP BY owner, repo),
+levels AS (
+  SELECT request_id, depth, count(*) AS frontier, sum(CASE WHEN outcome = 'ok' THEN coalesce(n, 0) ELSE 0 END) AS candidates
+  FROM ({_CRAWL_VISITS}) LEFT JOIN refs USING (owner, repo) GROUP BY request_id, depth
+)
+SELECT l.request_id, l.depth AS level, l.frontier,
+       CASE WHEN l.depth < greatest(coalesce(r.max_depth, 2), 1) THEN l.candidates ELSE 0 END AS candidates,
+       coalesce(n.frontier, 0) AS new_repositories
+FROM levels l JOIN crawl_requests r USING (request_id)
+LEFT JOIN levels n ON n.request_id = l.request_id AND n.depth = l.depth + 1
+"""
+
+_NAMED_ADVISORIES = f"""
+SELECT v.package__name, v.package__ecosystem, v.first_patched_version, a.ghsa_id, a.cvss__score,
+       {_RANK.format(c=_label('a.severity'))} AS rank
+FROM advisory_packages v JOIN advisories a ON a._dlt_id = v._dlt_parent_id
+"""
+
+CRAWL_VULNERABILITY_REPORT_SQL = f"""
+SELECT c.request_id, 'pkg:' || d.eco || '/' || d.packageName AS purl, n.ghsa_id AS advisory_id,
+       min(c.depth) AS min_depth, count(DISTINCT (c.owner, c.repo)) AS repositories,
+       {_UNRANK.format(c='max(n.rank)')} AS worst_severity,
+       max(n.cvss__score) FILTER (NOT isnan(n.cvss__score)) AS max_score,
+       max(CASE WHEN n.first_patched_version IS NULL THEN 0 ELSE 1 END) AS has_patch
+FROM ({_CRAWL_VISITS}) c JOIN ({_CRAWL_DECL}) d ON d.owner = c.owner AND d.repo = c.repo
+JOIN ({_NAMED_ADVISORIES}) n ON n.package__name = d.packageName AND {_ECO_MATCH.format(d='d.eco', v='n.package__ecosystem')}
+WHERE c.outcome = 'ok'
+GROUP BY ALL
+"""
+
+DEPENDENCY_CHANGES_SQL = f"""
+WITH history AS (
+  SELECT response_id, owner, repo, fetched_at, lag(response_id) OVER (PARTITION BY owner, repo ORDER BY fetched_at, response_id) AS earlier
+  FROM ({_ACCEPTED_BODIES})
+),
+declared AS (
+  SELECT response_id, {_DECLARED_ECOSYSTEM} AS ecosystem, packageName AS package_name,
+         coalesce(list_sort(list(DISTINCT requirements) FILTER (requirements <> '')), []) AS versions
+  FROM ({_declarations(_ACCEPTED_BODIES)}) GROUP BY ALL
+),
+was AS (SELECT h.response_id, d.* EXCLUDE (response_id) FROM history h JOIN declared d ON d.response_id = h.earlier),
+now AS (SELECT d.* FROM history h JOIN declared d USING (response_id) WHERE h.earlier IS NOT NULL)
+SELECT response_id, owner, repo, fetched_at, ecosystem, package_name,
+       CASE WHEN was.versions IS NULL THEN 'added' WHEN now.versions IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       coalesce(was.versions, []) AS versions_before, coalesce(now.versions, []) AS versions_after
+FROM was FULL JOIN now USING (response_id, ecosystem, package_name) JOIN history USING (response_id)
+WHERE was.versions IS DISTINCT FROM now.versions
+"""
+
+SBOM_EXPORT_SQL = f"""
+WITH declared AS (
+  SELECT owner, repo, packageName, {_DECLARED_ECOSYSTEM} AS eco, nullif(requirements, '') AS version
+  FROM ({_declarations(_LATEST_ACCEPTED_BODIES)})
+),
+components AS (
+  SELECT owner, repo, list({{'purl': purl, 'version': version}} ORDER BY purl, version NULLS FIRST) AS components
+  FROM (SELECT DISTINCT owner, repo, 'pkg:' || eco || '/' || packageName AS purl, version FROM declared) GROUP BY owner, repo
+),
+known AS (
+  SELECT owner, repo, list_sort(list(DISTINCT ghsa_id)) AS advisory_ids
+  FROM declared d JOIN ({_NAMED_ADVISORIES}) n ON n.package__name = d.packageName AND {_ECO_MATCH.format(d='d.eco', v='n.package__ecosystem')}
+  GROUP BY owner, repo
+)
+SELECT owner, repo, response_id, fetched_at, coalesce(components, []) AS components, coalesce(advisory_ids, []) AS advisory_ids
+FROM ({_LATEST_ACCEPTED_BODIES}) LEFT JOIN components USING (owner, repo) LEFT JOIN known USING (owner, repo)
+"""
+
+TRANSITIVE_EXPOSURE_SQL = f"""
+WITH RECURSIVE declared AS (
+  SELECT owner, repo, packageName, {_DECLARED_ECOSYSTEM} AS eco, repo_owner, repo_name FROM ({_declarations(_LATEST_ACCEPTED_BODIES)})
+),
+hits AS (
+  SELECT owner, repo, max(rank) AS rank
+  FROM declared d JOIN ({_NAMED_ADVISORIES}) n ON n.package__name = d.packageName AND {_ECO_MATCH.format(d='d.eco', v='n.package__ecosystem')}
+  GROUP BY owner, repo
+),
+links AS (SELECT DISTINCT owner, repo, repo_owner, repo_name FROM declared WHERE {_NAMED_SOURCE}),
+walk(owner, repo, hit_owner, hit_repo, hops) USING KEY (owner, repo, hit_owner, hit_repo) AS (
+  SELECT owner, repo, owner, repo, 0 FROM hits
+  UNION
+  SELECT l.owner, l.repo, w.hit_owner, w.hit_repo, w.hops + 1
+  FROM walk w JOIN links l ON l.repo_owner = w.owner AND l.repo_name = w.repo
+  WHERE NOT EXISTS (
+    SELECT 1 FROM recurring.walk r
+    WHERE r.owner = l.owner AND r.repo = l.repo AND r.hit_owner = w.hit_owner AND r.hit_repo = w.hit_repo)
+)
+SELECT w.owner, w.repo, min(w.hops) AS hops, {_UNRANK.format(c='max(h.rank)')} AS worst_severity
+FROM walk w JOIN hits h ON h.owner = w.hit_owner AND h.repo = w.hit_repo GROUP BY w.owner, w.repo
+"""
+
+# At a distance of one, the Damerau-Levenshtein distance is one inserted, dropped, replaced or swapped character.
+LOOKALIKE_PACKAGES_SQL = f"""
+WITH named AS (
+  SELECT c.id, c.name, c.ecosystem, count(DISTINCT r.parent_id) AS dependents
+  FROM ({COMPONENT_LATEST_STATE_SQL}) c JOIN relation_sightings r ON r.child_id = c.id GROUP BY ALL
+)
+SELECT s.id AS suspect_id, t.id AS target_id, s.ecosystem, s.name AS suspect_name, t.name AS target_name,
+       s.dependents AS suspect_dependents, t.dependents AS target_dependents
+FROM named s JOIN named t ON t.ecosystem = s.ecosystem AND t.dependents >= 3 * s.dependents
+WHERE abs(length(s.name) - length(t.name)) <= 1 AND damerau_levenshtein(lower(s.name), lower(t.name)) = 1
+"""
+
+MERGED_COMPONENT_LOADS_SQL = "SELECT * FROM component_loads_v1 UNION ALL BY NAME SELECT * FROM component_loads_v2"
+
+STALE_GOLD_CHECK_SQL = """
+WITH silver AS (SELECT _dlt_load_id AS load_id FROM component_sightings UNION SELECT _dlt_load_id FROM relation_sightings),
+loads AS (
+  SELECT 'dim_repository' AS table_name, load_id FROM silver
+  UNION SELECT 'dim_dependency', load_id FROM silver
+  UNION SELECT 'dim_advisory', _dlt_load_id FROM advisories
+  UNION SELECT 'fact_vulnerability_scan', load_id FROM silver
+  UNION SELECT 'fact_vulnerability_scan', _dlt_load_id FROM advisories
+),
+unseen AS (
+  SELECT * FROM loads l WHERE NOT EXISTS (
+    SELECT 1 FROM gold_builds b WHERE b.table_name = l.table_name AND b.status = 'success' AND list_contains(b.load_ids, l.load_id))
+)
+SELECT t.table_name,
+       (SELECT max(finished_at) FROM gold_builds b WHERE b.table_name = t.table_name AND b.status = 'success') AS last_built_at,
+       count(u.load_id) AS unseen_loads, max(u.load_id) AS newest_unseen_load, count(u.load_id) > 0 AS rebuild_due
+FROM (SELECT DISTINCT table_name FROM loads) t LEFT JOIN unseen u USING (table_name) GROUP BY t.table_name
+"""
+
+
 ORACLE_SQL: dict[str, str] = {
     "typed_relations": TYPED_RELATIONS_SQL,
     "typed_components": TYPED_COMPONENTS_SQL,
@@ -795,4 +923,12 @@ ORACLE_SQL: dict[str, str] = {
     "package_dependents": PACKAGE_DEPENDENTS_SQL,
     "vulnerability_refresh": VULNERABILITY_REFRESH_SQL,
     "new_findings_after_refresh": NEW_FINDINGS_AFTER_REFRESH_SQL,
+    "crawl_frontier_growth": CRAWL_FRONTIER_GROWTH_SQL,
+    "crawl_vulnerability_report": CRAWL_VULNERABILITY_REPORT_SQL,
+    "dependency_changes": DEPENDENCY_CHANGES_SQL,
+    "sbom_export": SBOM_EXPORT_SQL,
+    "transitive_exposure": TRANSITIVE_EXPOSURE_SQL,
+    "lookalike_packages": LOOKALIKE_PACKAGES_SQL,
+    "merged_component_loads": MERGED_COMPONENT_LOADS_SQL,
+    "stale_gold_check": STALE_GOLD_CHECK_SQL,
 }

@@ -10,8 +10,8 @@
 
 Join strategy: both sides of every many-to-many join are deduplicated before
 joining; advisory matches are computed against the small distinct-dependency
-side first and the large relations table joins last, broadcasting the match
-set only when its measured size allows.
+side first and the large relations table joins last. The match set is written
+out before that join, so Spark knows its size and broadcasts it only if small.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from depradar.functions import (
     truncate_to_millis,
     utc_date,
 )
-from depradar.session import workspace
+from depradar.sources.storage import staged
 
 CALENDAR_START = dt.date(2024, 1, 1)
 CALENDAR_DAYS = 1500
@@ -156,23 +156,11 @@ def advisory_matches(dim_dep: DataFrame, packages: DataFrame, dim_adv: DataFrame
     )
 
 
-def _stored(matches: DataFrame) -> DataFrame:
-    """The small side of a fact join, written to a new shared folder and read back.
-
-    Spark then knows its size in bytes and chooses the join itself, and nothing
-    stays in memory for a later query to pick up.
-    """
-    spark = matches.sparkSession
-    path = workspace(spark, "advisory_matches")
-    matches.write.parquet(path)
-    return spark.read.schema(matches.schema).parquet(path)
-
-
 def fact_vulnerability_scan(
     relations: DataFrame, dim_dep: DataFrame, packages: DataFrame, dim_adv: DataFrame,
 ) -> DataFrame:
     """Every relation row matched to every advisory revision naming its package (bag semantics)."""
-    matches = _stored(advisory_matches(dim_dep, packages, dim_adv))
+    matches = staged(advisory_matches(dim_dep, packages, dim_adv), "advisory_matches")
     edges = relations.select("parent_id", "child_id", "version", "detected_at")
     joined = edges.join(
         matches,
@@ -229,7 +217,7 @@ def fact_from_silver(
     child id alone to the stored set of advisory-matched nodes gives the
     same rows without deduplicating the largest table.
     """
-    matches = _stored(vulnerable_nodes(components, packages, dim_adv))
+    matches = staged(vulnerable_nodes(components, packages, dim_adv), "advisory_matches")
     edges = relations.select("parent_id", "child_id", "version", "detected_at")
     joined = edges.join(matches, edges["child_id"] == matches["m_child_id"])
     detected = truncate_to_millis(F.col("detected_at"))
@@ -256,7 +244,9 @@ def alias_rule_misses(dim_dep: DataFrame, packages: DataFrame, relations: DataFr
         (declared["name"] == rows["package__name"])
         & ~ecosystem_pair_accepted(declared["ecosystem"], rows["package__ecosystem"]),
     )
-    counts = relations.groupBy("child_id").agg(F.count(F.lit(1)).alias("declarations"))
+    missed = staged(missed, "alias_misses")
+    ids = missed.select(F.col("dependency_id").alias("child_id")).distinct()
+    counts = relations.join(ids, "child_id", "left_semi").groupBy("child_id").agg(F.count(F.lit(1)).alias("declarations"))
     return missed.join(counts, missed["dependency_id"] == counts["child_id"], "left").select(
         "dependency_id",
         "name",

@@ -7,6 +7,8 @@ shuffles on (group, value) first so a hot group is spread over many tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from depradar.functions import (
     severity_rank,
     uuid5_url,
 )
+from depradar.sources.storage import staged
 
 
 def worst_severity(label_col: str = "severity_label") -> F.Column:
@@ -249,6 +252,7 @@ def package_dependents(components: DataFrame, relations: DataFrame, name: str, e
     )
     repo_names = (
         components.filter(F.col("ecosystem") == F.lit("github"))
+        .join(declared.select(F.col("parent_id").alias("id")).distinct(), "id", "left_semi")
         .groupBy(F.col("id").alias("parent_id"))
         .agg(F.max("name").alias("repo_name"))
     )
@@ -257,6 +261,54 @@ def package_dependents(components: DataFrame, relations: DataFrame, name: str, e
     )
 
 
+def lookalike_packages(components: DataFrame, relations: DataFrame, times: int = 3) -> DataFrame:
+    """Packages whose name is one typing slip away from one used ``times`` as much in the same registry.
+
+    A slip inserts, drops or replaces a character or swaps two neighbours. Names
+    one slip apart share a spelling once at most one character is dropped from
+    each, so they meet on hashes of those spellings instead of in all pairs.
+    """
+    dependents = relations.groupBy(F.col("child_id").alias("id")).agg(F.count_distinct("parent_id").alias("dependents"))
+    folded = F.lower("name")
+    named = staged(
+        component_latest_state(components).join(dependents, "id").select("id", "ecosystem", "name", folded.alias("folded"), "dependents"),
+        "declared_packages",
+    )
+    dropped = F.expr("transform(sequence(0, length(folded)), i -> xxhash64(if(i = 0, folded, concat(left(folded, i - 1), substr(folded, i + 1)))))")
+    spelt = named.withColumn("spelling", F.explode(F.array_distinct(dropped)))
+
+    def side(prefix: str) -> DataFrame:
+        return spelt.select("ecosystem", "spelling", *[F.col(c).alias(f"{prefix}_{c}") for c in ("id", "name", "folded", "dependents")])
+
+    swapped = F.expr("""exists(sequence(1, length(suspect_folded)), i -> target_folded = concat(
+        left(suspect_folded, i - 1), substr(suspect_folded, i + 1, 1), substr(suspect_folded, i, 1), substr(suspect_folded, i + 2)))""")
+    edits = F.levenshtein("suspect_folded", "target_folded", 2)
+    met = side("suspect").join(side("target"), ["ecosystem", "spelling"]).filter(
+        (F.col("target_dependents") >= times * F.col("suspect_dependents")) & (F.col("suspect_folded") != F.col("target_folded"))
+    )
+    close = met.filter((edits == 1) | ((edits == 2) & (F.length("suspect_folded") == F.length("target_folded")) & swapped))
+    return close.dropDuplicates(["suspect_id", "target_id"]).select(
+        "suspect_id", "target_id", "ecosystem", "suspect_name", "target_name", "suspect_dependents", "target_dependents"
+    )
+
+
+def stale_gold_check(builds: DataFrame, components: DataFrame, relations: DataFrame, advisories: DataFrame) -> DataFrame:
+    """Per gold table: loads that no successful build has read, the newest of them and the time of the last build."""
+    silver = components.select("_dlt_load_id").union(relations.select("_dlt_load_id")).distinct()
+    needed = {"dim_repository": silver, "dim_dependency": silver, "dim_advisory": advisories, "fact_vulnerability_scan": silver.union(advisories.select("_dlt_load_id"))}
+    loads = reduce(DataFrame.union, [rows.select(F.lit(table).alias("table_name"), F.col("_dlt_load_id").alias("load_id")) for table, rows in needed.items()])
+    built = builds.filter(F.col("status") == "success")
+    seen = built.select("table_name", F.explode("load_ids").alias("load_id")).distinct()
+    unseen = loads.filter(F.col("load_id").isNotNull()).distinct().join(seen, ["table_name", "load_id"], "left_anti")
+    unseen = unseen.groupBy("table_name").agg(F.count(F.lit(1)).alias("unseen_loads"), F.max("load_id").alias("newest_unseen_load"))
+    last = built.groupBy("table_name").agg(F.max("finished_at").alias("last_built_at"))
+    tables = builds.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, needed))).alias("table_name"))
+    count = F.coalesce("unseen_loads", F.lit(0)).cast("bigint")
+    return tables.join(last, "table_name", "left").join(unseen, "table_name", "left").select(
+        "table_name", "last_built_at", count.alias("unseen_loads"), "newest_unseen_load", (count > 0).alias("rebuild_due")
+    )
+
+
 # --- fact reports --------------------------------------------------------------------------
 
 
@@ -328,9 +380,8 @@ def ecosystem_exposure(dim_dep: DataFrame, matches: DataFrame, relations: DataFr
     packages = dim_dep.groupBy("ecosystem").agg(F.count_distinct("dependency_id").alias("packages"))
     matched = matches.select("dependency_id", "ecosystem").distinct()
     matched_counts = matched.groupBy("ecosystem").agg(F.count(F.lit(1)).alias("matched_packages"))
-    parents = relations.select("child_id", "parent_id").distinct()
     repos = (
-        parents.join(matched, parents["child_id"] == matched["dependency_id"])
+        relations.select("child_id", "parent_id").join(matched, F.col("child_id") == matched["dependency_id"])
         .select("ecosystem", "parent_id").distinct()
         .groupBy("ecosystem").agg(F.count(F.lit(1)).alias("repositories"))
     )

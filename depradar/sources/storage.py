@@ -15,12 +15,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from depradar.session import new_run_id
+from depradar.session import new_run_id, workspace
 from depradar.sources import fs
 
 VERSION_PREFIX = "v-"
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder of the workspace and read it back.
+
+    This cuts its lineage, and Spark then knows its size in bytes and chooses
+    joins itself. Nothing stays in memory for a later query to pick up.
+    """
+    path = workspace(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def append_sorted(
     df: DataFrame, path: str, keys: list[str], partitions: int | None = None
 ) -> None:

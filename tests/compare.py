@@ -10,6 +10,7 @@ from collections import Counter
 TABLES = [
     "crawl_requests", "manifest_responses", "component_sightings", "relation_sightings",
     "advisory_feed", "advisories", "advisory_cwes", "advisory_packages",
+    "gold_builds", "component_loads_v1", "component_loads_v2",
 ]
 
 
