@@ -1,5 +1,6 @@
 import json
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,8 +117,11 @@ def test_resume_reuses_finished_levels(spark, scratch):
     ])
     requests = _requests(spark, [("o", "A", 3)])
     first = crawl_ops.crawl_visits(crawl_ops.crawl(requests, responses, state_dir=scratch)).collect()
+    written = sorted(str(p) for p in Path(scratch).rglob("attempt-*"))
     again = crawl_ops.crawl_visits(crawl_ops.crawl(requests, responses, state_dir=scratch)).collect()
     assert sorted(first) == sorted(again)
+    assert len(written) > 3
+    assert sorted(str(p) for p in Path(scratch).rglob("attempt-*")) == written
 
 
 @pytest.mark.parametrize("stop_at", ["components", "dependency_relations", "audit"])

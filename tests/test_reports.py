@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from depradar import jobs
+from depradar.plans import reports
 from tests import plain_bfs as ref
 from tests.compare import duckdb_connection, normalize
 from tests.conftest import data_root
@@ -96,3 +97,19 @@ def test_sync_child_rows_follow_chosen_copy(spark):
             for r in jobs.feed_advisories(spark, root).collect()}
     per = Counter((r.ghsa_id, r.updated_at) for r in cwes)
     assert all(feed[k][0] == per.get(k, 0) for k in roots.values())
+
+
+def test_lookalike_packages_finds_every_kind_of_slip(spark):
+    # Made-up package names: each suspect is one slip away from "requests", or just misses it.
+    suspects = {"request": True, "requestss": True, "reqvests": True, "reuqests": True, "Requets": True, "rqeuesst": False, "REQUESTS": False, "requ": False}
+    stamp = "2026-01-01T00:00:00Z"
+    names = ["requests", *suspects]
+    components = spark.createDataFrame(
+        [(f"id-{n}", f"pkg:pypi/{n}", n, "pypi", None, stamp, "1", f"row-{n}") for n in names]
+        + [("id-other", "pkg:npm/request", "request", "npm", None, stamp, "1", "row-other")],
+        "id string, purl string, name string, ecosystem string, github_url string, last_update string, _dlt_load_id string, _dlt_id string",
+    )
+    edges = [(f"repo-{i}", "id-requests") for i in range(3)] + [("repo-0", f"id-{n}") for n in suspects] + [("repo-0", "id-other")]
+    found = reports.lookalike_packages(components, spark.createDataFrame(edges, "parent_id string, child_id string")).collect()
+    assert {(r.suspect_name, r.target_name) for r in found} == {(n, "requests") for n, alike in suspects.items() if alike}
+    assert len(found) == sum(suspects.values())
