@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depradar.llm.clusters import Near, linked_components, met_in_buckets
-from depradar.llm.text import slices, staged, staged
+from depradar.llm.text import slices, staged
 
 EDITS = 1
 MIN_CHARS = 40
@@ -53,8 +53,9 @@ def probes(length: int, edits: int) -> tuple[tuple[int, int, int], ...]:
 def edit_distance(a: str, b: str, most: int) -> int:
     """Edit distance of two strings, or ``most + 1`` if it is larger.
 
-    Myers' bit vectors over a window of ``2 * most + 1`` diagonals, so a column
-    costs a few operations on small integers however long the strings are.
+    One bit vector per distance covers the ``2 * most + 1`` diagonals that the
+    limit allows, so a column costs a few operations on small integers however
+    long the strings are.
     """
     if len(a) > len(b):
         a, b = b, a
