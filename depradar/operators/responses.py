@@ -13,9 +13,10 @@ hot key) does not end up in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from depradar.functions import empty_to_null, parse_iso_instant
 from depradar.schemas import RESPONSE_BODY
 
 REASON_STATUS = "status"
@@ -23,6 +24,18 @@ REASON_UNPARSABLE = "unparsable"
 REASON_ERRORS = "errors"
 
 
+def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed responses from a folder of JSON files, one response each, in subfolders of any depth.
+
+    A file is an object with ``response_id``, ``owner``, ``repo``, ``fetched_at``
+    (ISO-8601), ``status`` and ``body``, the document as received, as a string. So
+    bodies that are no JSON keep their text; an empty one becomes NULL.
+    """
+    landed = spark.read.schema("response_id long, owner string, repo string, fetched_at string, status int, body string")
+    files = landed.options(multiLine="true", recursiveFileLookup="true").json(folder)
+    return files.withColumns({"fetched_at": parse_iso_instant(F.col("fetched_at")), "body": empty_to_null(F.col("body"))})
+
+
 def object_keys(body: Column) -> Column:
     """Keys of a body that is one valid JSON object; NULL for anything else.
 

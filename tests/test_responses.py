@@ -133,3 +133,21 @@ def test_validation_shuffles_no_bodies(spark, capsys):
     plan = capsys.readouterr().out
     exchange = plan[plan.index(") Exchange\n") :]
     assert "body" not in exchange[: exchange.index("Arguments")]
+
+
+def test_response_files_keep_every_body_as_received(spark, scratch):
+    import json
+    from pathlib import Path
+
+    from depradar.operators.responses import read_response_files
+
+    # Made-up bodies: formatted and truncated JSON, HTML, an empty one and none.
+    bodies = ['{\n  "b": 1,\t"a": "\u00e9 \U0001f600"}\r\n', '{"data": {', "<html>\n502</html>", "", None]
+    for i, body in enumerate(bodies):
+        folder = Path(scratch, *["nested"] * i)
+        folder.mkdir(exist_ok=True)
+        row = {"response_id": i, "owner": "o", "repo": "r", "fetched_at": "2026-01-02T03:04:05.000006Z", "status": 200, "body": body}
+        (folder / f"{i}.json").write_text(json.dumps(row, indent=i or None))
+    rows = sorted(read_response_files(spark, scratch).collect())
+    assert [r.body for r in rows] == [b or None for b in bodies]
+    assert {(r.owner, r.repo, r.status, r.fetched_at.microsecond) for r in rows} == {("o", "r", 200, 6)}
