@@ -20,20 +20,18 @@ from depradar.operators import crawl as crawl_ops
 from depradar.operators import exposure, graph, manifests, responses
 from depradar.operators.typed import typed_components as to_typed_components
 from depradar.operators.typed import typed_relations as to_typed_relations
-from depradar.plans import gold, reports
+from depradar.plans import findings, gold, reports
 from depradar.plans import refresh as refresh_plan
 from depradar.plans.advisory_store import AdvisoryStore
 from depradar.plans.crawl_job import run_dependency_crawl
 from depradar.plans.gold_job import build_gold, ingest_silver
+from depradar.plans.landing_job import LANDED_RELATIONS, run_landing_to_gold
 from depradar.session import new_run_id, workspace
 from depradar.sources import append_sorted, merge_bronze_loads, read_bronze_load, read_table, write_bronze_load
 from depradar.sources.tables import stream_source
 from depradar.streaming import start_advisory_feed_stream, start_bronze_ingest
 
 
-LANDED_RELATIONS = "parent_id string, child_id string, version string, depth int, detected_at string"
-
-
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
@@ -283,6 +281,11 @@ def transitive_exposure(spark: SparkSession, root: str) -> DataFrame:
     return exposure.transitive_exposure(*(_t(spark, root, name) for name in ("manifest_responses", "advisories", "advisory_packages")))
 
 
+def remediation_history(spark: SparkSession, root: str) -> DataFrame:
+    """When each repository first declared an affected package version, and when it stopped."""
+    return findings.remediation_history(*(_t(spark, root, name) for name in ("manifest_responses", "advisories", "advisory_packages")))
+
+
 def declaration_count_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of declarations per repository."""
     return reports.declaration_count_quantiles(repo_dependency_counts(spark, root))
@@ -489,6 +492,12 @@ def ecosystem_exposure(spark: SparkSession, root: str) -> DataFrame:
     return reports.ecosystem_exposure(dim_dep, matches, rels)
 
 
+def version_checked_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Declared versions compared with the vulnerable ranges of current advisory revisions."""
+    comps, rels = _silver(spark, root)
+    return findings.version_checked_findings(rels, comps, _t(spark, root, "advisories"), _t(spark, root, "advisory_packages"))
+
+
 def repo_vulnerability_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per repository: advisories, packages, findings, unpatched findings and worst severity."""
     return reports.repo_vulnerability_summary(_fact(spark, root))
@@ -536,6 +545,15 @@ def gold_build(spark: SparkSession, root: str, gold_root: str | None = None) ->
     )
 
 
+def landing_to_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Crawl all requests, sync the feed and rebuild gold over old and new rows; return the fact without its row key."""
+    where = workspace(spark, "landing_to_gold")
+    base = {name: _t(spark, root, name) for name in ("advisories", "advisory_cwes", "advisory_packages")}
+    landed = (_t(spark, root, name) for name in ("crawl_requests", "manifest_responses", "advisory_feed"))
+    store = AdvisoryStore(spark, f"{where}/store", base=base)
+    return run_landing_to_gold(*landed, store, *_silver(spark, root), where).drop("scan_id")
+
+
 def vulnerability_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Sync the feed into a new store over the loaded tables, rebuild dim_advisory and the fact."""
     where = workspace(spark, "refresh")

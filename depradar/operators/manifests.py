@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depradar.functions import ecosystem_from_manifest, non_empty
 from depradar.operators.responses import distinct_responses, parse_body, with_validation
+from depradar.operators.sequence import with_following
 
 NESTED_LIMIT = 100
 
@@ -138,16 +139,13 @@ def dependency_changes(responses: DataFrame) -> DataFrame:
         "response_id", ecosystem_from_manifest(F.col("manifest")).alias("ecosystem"), F.col("packageName").alias("package_name")
     ).agg(versions.alias("versions"))
 
-    history = Window.partitionBy("owner", "repo").orderBy("fetched_at", "response_id")
     checked = with_validation(responses).filter("accepted").select("response_id", "owner", "repo", "fetched_at")
-    ordered = distinct_responses(checked).select(
-        "response_id",
-        "owner",
-        "repo",
-        F.when(F.lag("response_id").over(history).isNotNull(), F.struct("response_id", "fetched_at", F.lit(True).alias("is_later"))).alias("as_later"),
-        F.lead(F.struct("response_id", "fetched_at", F.lit(False).alias("is_later"))).over(history).alias("as_earlier"),
-    )
-    sides = ordered.select("response_id", "owner", "repo", F.explode(F.array_compact(F.array("as_later", "as_earlier"))).alias("side"))
+    pairs = with_following(distinct_responses(checked), ["owner", "repo"], ["fetched_at", "response_id"]).filter("following IS NOT NULL")
+    later = [F.col("following.response_id").alias("response_id"), F.col("following.fetched_at").alias("fetched_at")]
+    sides = pairs.select("owner", "repo", F.explode(F.array(
+        F.struct("response_id", F.struct(*later, F.lit(False).alias("is_later")).alias("side")),
+        F.struct(later[0], F.struct(*later, F.lit(True).alias("is_later")).alias("side")),
+    )).alias("pair")).select("owner", "repo", "pair.*")
     compared = (
         packages.join(sides, "response_id")
         .groupBy(F.col("side.response_id").alias("response_id"), "owner", "repo", F.col("side.fetched_at").alias("fetched_at"), "ecosystem", "package_name")

@@ -676,11 +676,15 @@ FROM r LEFT JOIN names ON names.id = r.parent_id GROUP BY r.parent_id, r.version
 """
 
 
-def _fact_rows(packages: str, advisories: str) -> str:
-    """Fact rows over the given advisory package and revision relations, with the revision row id."""
+def _fact_rows(packages: str, advisories: str, relations: str = TYPED_RELATIONS_SQL, components: str = "component_sightings") -> str:
+    """Fact rows over the given tables, with the revision row id."""
     return f"""
-WITH r AS ({TYPED_RELATIONS_SQL}),
-d AS ({DIM_DEPENDENCY_SQL}),
+WITH r AS ({relations}),
+d AS (
+  SELECT md5_number_upper(c.id || coalesce(r.version, ''))::DECIMAL(20,0) AS unique_id,
+         c.id AS dependency_id, c.name, r.version, c.ecosystem
+  FROM r JOIN {components} c ON c.id = r.child_id GROUP BY c.id, c.name, r.version, c.ecosystem
+),
 a AS (SELECT _dlt_id AS internal_id, ghsa_id AS advisory_id, {_label('severity')} AS severity_label, cvss__score
       FROM {advisories})
 SELECT md5_number_upper(r.parent_id || r.child_id || v._dlt_parent_id)::DECIMAL(20,0) AS scan_id,
@@ -859,7 +863,104 @@ FROM (SELECT DISTINCT table_name FROM loads) t LEFT JOIN unseen u USING (table_n
 """
 
 
+# Crawled and new rows next to those already in silver.
+_EXTENDED_RELATIONS = f"""
+SELECT * FROM ({TYPED_RELATIONS_SQL})
+UNION ALL SELECT parent_id, child_id, version, depth, detected_at FROM ({DEPENDENCY_CRAWL_SQL})
+"""
+_EXTENDED_COMPONENTS = f"""(
+  SELECT id, name, ecosystem FROM component_sightings
+  UNION ALL SELECT id, name, ecosystem FROM ({CRAWL_COMPONENTS_SQL})
+)"""
+
+LANDING_TO_GOLD_SQL = f"""
+SELECT date_id, repo_id, dependency_key, advisory_id, severity_label, severity_score, is_vulnerable, has_patch, detected_at
+FROM ({_fact_rows(_EXTENDED_PACKAGES, _EXTENDED_ADVISORIES, _EXTENDED_RELATIONS, _EXTENDED_COMPONENTS)})
+"""
+
+_N = "[0-9]{1,9}"
+
+
+def _key(release: str) -> str:
+    """A release as text that sorts like it: numbers of fixed width, without the zeros at its end."""
+    padded = f"array_to_string(list_transform(string_split({release}, '.'), lambda n: lpad(n, 10, '0')), '.')"
+    return rf"regexp_replace({padded}, '(\.0000000000)+$', '')"
+
+
+def _intervals(texts: str) -> str:
+    """Per text ``t``, from where to where its conditions allow releases; no row for another form.
+
+    '!' sorts before '.', so a key with '!' lies just after its release.
+    """
+    release = rf"{_N}(\.{_N})*"
+    first, second = (f"CAST(numbers[{i}] AS INTEGER)" for i in (1, 2))
+    return rf"""
+SELECT t, max(low) AS low, min(high) AS high FROM (
+  SELECT t,
+         CASE WHEN form IS NULL THEN NULL WHEN sign IN ('<', '<=') THEN '' WHEN sign = '>' THEN {_key('release')} || '!'
+              ELSE {_key('release')} END AS low,
+         CASE form WHEN 'major' THEN {_key(f"CAST({first} + 1 AS VARCHAR)")}
+              WHEN 'minor' THEN {_key(f"{first} || '.' || ({second} + 1)")}
+              WHEN 'plain' THEN CASE sign WHEN '<' THEN {_key('release')} WHEN '<=' THEN {_key('release')} || '!'
+                                     WHEN '=' THEN {_key('release')} || '!' ELSE '~' END END AS high
+  FROM (
+    SELECT t, regexp_extract(c, '[<>=]+') AS sign, regexp_extract(c, '{release}') AS release,
+           regexp_extract_all(c, '[0-9]+') AS numbers,
+           CASE WHEN regexp_full_match(c, ' *(<|<=|>|>=|=) *{release} *') THEN 'plain'
+                WHEN regexp_full_match(c, ' *= *{_N}(\.\*)?\.\* *') THEN 'major'
+                WHEN regexp_full_match(c, ' *= *{_N}\.{_N}\.\* *') THEN 'minor'
+                WHEN regexp_full_match(c, ' *~> *{_N}\.{_N}\.{_N} *') THEN 'minor'
+                WHEN regexp_full_match(c, ' *\^ *{_N}\.{_N}\.{_N} *') AND NOT regexp_matches(c, '^ *\^ *0+\.') THEN 'major' END AS form
+    FROM (SELECT t, unnest(string_split(t, ',')) AS c FROM (SELECT DISTINCT t FROM ({texts}) WHERE t IS NOT NULL))
+  )
+) GROUP BY t HAVING count(low) = count(*)
+"""
+
+
+_CURRENT_RANGES = f"""
+SELECT v.package__name, v.package__ecosystem, v._dlt_id AS package_row_id, a.ghsa_id, i.low, i.high
+FROM advisory_packages v JOIN ({ADVISORY_LATEST_REVISIONS_SQL}) a ON a._dlt_id = v._dlt_parent_id
+LEFT JOIN ({_intervals("SELECT vulnerable_version_range AS t FROM advisory_packages WHERE NOT regexp_matches(vulnerable_version_range, '[*~^]')")}) i
+ON i.t = v.vulnerable_version_range
+"""
+_VERDICT_RANK = """CASE WHEN i.low IS NULL OR v.low IS NULL OR i.low >= i.high THEN 3
+  WHEN i.low >= v.low AND i.high <= v.high THEN 1
+  WHEN greatest(i.low, v.low) < least(i.high, v.high) THEN 2 ELSE 4 END"""
+
+VERSION_CHECKED_FINDINGS_SQL = f"""
+SELECT e.parent_id AS repo_id, e.child_id AS dependency_id, e.version, v.ghsa_id AS advisory_id,
+       (['affected', 'possible', 'unclear', 'safe'])[min({_VERDICT_RANK})] AS verdict
+FROM (SELECT DISTINCT parent_id, child_id, version FROM relation_sightings) e
+JOIN ({PACKAGE_ADVISORY_MATCHES_SQL}) m ON m.dependency_id = e.child_id
+JOIN ({_CURRENT_RANGES}) v ON v.package_row_id = m.package_row_id
+LEFT JOIN ({_intervals("SELECT version AS t FROM relation_sightings")}) i ON i.t = e.version
+GROUP BY ALL
+"""
+
+REMEDIATION_HISTORY_SQL = f"""
+WITH declared AS (SELECT *, {_DECLARED_ECOSYSTEM} AS eco FROM ({_declarations(_ACCEPTED_BODIES)})),
+fetches AS (
+  SELECT *, row_number() OVER (PARTITION BY owner, repo ORDER BY fetched_at, response_id) AS n FROM ({_ACCEPTED_BODIES})
+),
+found AS (
+  SELECT DISTINCT f.owner, f.repo, 'pkg:' || d.eco || '/' || d.packageName AS purl, v.ghsa_id AS advisory_id, f.n
+  FROM declared d JOIN fetches f USING (response_id)
+  JOIN ({_CURRENT_RANGES}) v ON v.package__name = d.packageName AND {_ECO_MATCH.format(d='d.eco', v='v.package__ecosystem')}
+  JOIN ({_intervals("SELECT requirements AS t FROM declared")}) i ON i.t = d.requirements
+  WHERE {_VERDICT_RANK} = 1
+),
+spans AS (SELECT owner, repo, purl, advisory_id, min(n) AS opened, max(n) AS last_seen FROM found GROUP BY ALL)
+SELECT s.owner, s.repo, s.purl, s.advisory_id, o.fetched_at AS opened_at, l.fetched_at AS last_seen_at, c.fetched_at AS closed_at
+FROM spans s JOIN fetches o ON (o.owner, o.repo, o.n) = (s.owner, s.repo, s.opened)
+JOIN fetches l ON (l.owner, l.repo, l.n) = (s.owner, s.repo, s.last_seen)
+LEFT JOIN fetches c ON (c.owner, c.repo, c.n) = (s.owner, s.repo, s.last_seen + 1)
+"""
+
+
 ORACLE_SQL: dict[str, str] = {
+    "landing_to_gold": LANDING_TO_GOLD_SQL,
+    "version_checked_findings": VERSION_CHECKED_FINDINGS_SQL,
+    "remediation_history": REMEDIATION_HISTORY_SQL,
     "typed_relations": TYPED_RELATIONS_SQL,
     "typed_components": TYPED_COMPONENTS_SQL,
     "dim_dependency": DIM_DEPENDENCY_SQL,
