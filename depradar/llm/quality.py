@@ -40,7 +40,7 @@ class QualityModel(NamedTuple):
     by_document: np.ndarray
     """The same for words, counting documents that hold the word."""
     cuts: tuple[float, float]
-    """Least ratio of a good document's words and passages."""
+    """Least ratio of a good document's two least likely words, added up, and of its passages."""
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -96,14 +96,24 @@ def _log_ratios(target: DataFrame, raw: DataFrame, text: str) -> tuple[np.ndarra
 
 
 def evidence(texts: pa.Array, model: QualityModel) -> np.ndarray:
-    """Smallest log ratio of any word and of any passage, one row a text; 0 for texts without tokens."""
+    """Log ratios of the two least likely words, added up, and of the least likely passage, one row a text.
+
+    One rare word can be chance; two different ones in a text rarely are. Texts
+    without tokens have 0, and so has the second word of texts with only one.
+    """
     single, pair, first = features(texts)
     sums = np.concatenate([[0.0], np.cumsum(model.by_count[single].astype(float) + model.by_count[pair])])
     stop = np.minimum(np.arange(len(single)) + PASSAGE, np.repeat(first[1:], np.diff(first)))
     out = np.zeros((len(texts), 2))
     some = np.flatnonzero(np.diff(first))
     if len(some):
-        out[some, 0] = np.minimum.reduceat(model.by_document[single], first[some])
+        ratio = model.by_document[single]
+        owner = np.repeat(np.arange(len(some)), np.diff(first)[some])
+        least = np.minimum.reduceat(ratio, first[some])
+        word = np.empty(len(some), np.int64)
+        found = np.flatnonzero(ratio == least[owner])
+        word[owner[found]] = single[found]
+        out[some, 0] = least + np.minimum.reduceat(np.where(single == word[owner], np.float32(0), ratio), first[some])
         out[some, 1] = np.minimum.reduceat(sums[stop] - sums[:-1], first[some])
     return out
 
