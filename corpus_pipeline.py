@@ -37,7 +37,7 @@ def select_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Remove lines that repeat an earlier document's, and documents that have no text left."""
     found = line_dedup.remove_repeated_lines(spark, docs)
-    return _documents(found.filter((F.col("n_removed") == 0) | (F.trim("text") != "")), docs.columns)
+    return _documents(found.filter((F.col("n_removed") == 0) | F.col("text").rlike(r"\S")), docs.columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -70,7 +70,7 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     found = line_dedup.remove_repeated_lines(spark, docs)
     digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
-    return found.select("doc_id", "n_lines", "n_repeated", "n_removed", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"), digest.alias("text_sha256"))
+    return found.select("doc_id", "n_lines", F.col("n_removed").alias("n_repeated"), "n_removed", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"), digest.alias("text_sha256"))
 
 
 def document_licences(spark: SparkSession, root: str) -> DataFrame:

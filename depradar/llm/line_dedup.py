@@ -25,8 +25,6 @@ from depradar.llm.text import slices, staged
 EDITS = 1
 MIN_CHARS = 40
 """Shorter lines repeat by nature and are left alone."""
-MAX_SHARE = 0.5
-"""A document that repeats more than this share of its text is a copy as a whole, and keeps its lines."""
 
 
 def line_id(line: str) -> int:
@@ -147,36 +145,31 @@ def remove_repeated_lines(
     docs: DataFrame,
     edits: int = EDITS,
     min_chars: int = MIN_CHARS,
-    max_share: float = MAX_SHARE,
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """``docs`` without the lines that repeat an earlier one, with ``n_lines``, ``n_repeated`` and ``n_removed``.
+    """``docs`` without the lines that repeat an earlier one, with ``n_lines`` and ``n_removed``.
 
-    Of each class of lines the first one stays, by ``key`` and position.
-    Documents that repeat more than ``max_share`` of their characters are copies
-    as a whole; they keep their lines, for a step that removes documents.
+    Of each class of lines the first one stays, by ``key`` and position. A text
+    that only repeats earlier lines ends up without any.
     Shorter lines than ``min_chars`` always stay, as do NULL texts and texts
     without repeats, which come back unchanged. Of repeated keys, all rows lose
     the lines that any of them repeats.
     """
-    places = docs.select(F.col(key).cast("long").alias("_doc"), F.col(text).alias("text")).mapInArrow(_places(min_chars), "line long, doc long, at int, chars long")
+    places = docs.select(F.col(key).cast("long").alias("_doc"), F.col(text).alias("text")).mapInArrow(_places(min_chars), "line long, doc long, at int")
     places = staged(spark, places, "line_places")
     classes = line_classes(spark, docs, edits, min_chars, text)
-    placed = places.join(classes, "line", "left").select(F.coalesce("line_class", "line").alias("line_class"), "doc", "at", "chars")
+    placed = places.join(classes, "line", "left").select(F.coalesce("line_class", "line").alias("line_class"), "doc", "at")
     first = placed.groupBy("line_class").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n")).filter("n > 1")
     later = placed.join(first, "line_class").filter(F.struct("doc", "at") != F.col("first"))
-    repeats = later.groupBy("doc").agg(F.sort_array(F.collect_set("at")).alias("_lines"), F.sum("chars").alias("_chars"))
+    repeats = later.groupBy("doc").agg(F.sort_array(F.collect_set("at")).alias("_lines"))
 
-    length = F.length(text)
     out = docs.join(repeats.withColumnRenamed("doc", "_doc").hint("merge"), F.col(key).cast("long") == F.col("_doc"), "left")
-    repeated = F.coalesce(F.size("_lines"), F.lit(0))
-    repeated = F.when(repeated > 0, repeated).otherwise(0).cast("long")
-    removed = F.when((repeated > 0) & (F.col("_chars") <= max_share * length), repeated).otherwise(F.lit(0).cast("long"))
+    removed = F.when(F.col("_lines").isNotNull(), F.size("_lines")).otherwise(0).cast("long")
     lines = F.split(text, "\n", -1)
     kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("_lines", i)), "\n")
-    out = out.withColumns({"n_lines": F.coalesce(F.size(lines), F.lit(0)).cast("long"), "n_repeated": repeated, "n_removed": removed})
-    return out.withColumn(text, F.when(F.col("n_removed") > 0, kept).otherwise(F.col(text))).drop("_doc", "_lines", "_chars")
+    out = out.withColumns({"n_lines": F.coalesce(F.size(lines), F.lit(0)).cast("long"), "n_removed": removed})
+    return out.withColumn(text, F.when(F.col("n_removed") > 0, kept).otherwise(F.col(text))).drop("_doc", "_lines")
 
 
 def _places(min_chars: int):
@@ -186,14 +179,14 @@ def _places(min_chars: int):
         for batch in batches:
             for part in slices(batch, 1):
                 rows = [
-                    (line_id(line), doc, at, len(line) + 1)
+                    (line_id(line), doc, at)
                     for doc, value in zip(part.column(0).to_pylist(), part.column(1).to_pylist())
                     if value and doc is not None
                     for at, line in enumerate(value.split("\n"))
                     if len(line) >= min_chars
                 ]
-                types = [pa.int64(), pa.int64(), pa.int32(), pa.int64()]
-                columns = zip(*rows) if rows else [[]] * 4
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["line", "doc", "at", "chars"])
+                types = [pa.int64(), pa.int64(), pa.int32()]
+                columns = zip(*rows) if rows else [[]] * 3
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["line", "doc", "at"])
 
     return run

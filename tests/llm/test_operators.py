@@ -132,12 +132,23 @@ def test_repeated_lines_go_and_the_first_stays(spark, rows, docs, empty):
     assert found[shared[0][0]].text == shared[0][1]
     for key, text in shared[1:]:
         assert found[key].n_removed == 1 and found[key].text == "\n".join(x for x in text.split("\n") if "shared by" not in x)
+    seen = set()
     for key, text, *_ in rows:
         if key not in dict(shared):
-            assert found[key].text == text and found[key].n_removed == 0
+            again = text in seen and len(text) >= line_dedup.MIN_CHARS
+            assert (found[key].text, found[key].n_removed) == (("", 1) if again else (text, 0))
+            seen.add(text)
     assert found[0].Score == "kept?" and line_dedup.remove_repeated_lines(spark, empty).count() == 0
 
 
+def test_texts_made_of_lines_from_several_documents_lose_them_all(spark):
+    a, b, own = (_words(random.Random(i), 20) for i in range(3))
+    texts = [f"{a}\nfirst", f"{b}\nsecond", f"{a}\n{b}\nthird", f"{a}\n{b}", f"{own}\n{own}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.remove_repeated_lines(spark, docs).collect()}
+    assert found == {0: (texts[0], 0), 1: (texts[1], 0), 2: ("third", 2), 3: ("", 2), 4: (own, 1)}
+
+
 def test_benchmark_words_match_brute_force(spark, rows, docs, empty):
     long_text, short = rows[1][1].split(), rows[2][1].split()
     items = [(1, " ".join(long_text[:14]).upper()), (2, " ".join(short[1:4])), (3, None), (4, ""), (4, "?!"), (2, " ".join(short[1:4])), (None, "one")]
