@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from depradar.llm.clusters import Near, linked_components, met_in_buckets
 from depradar.llm.text import slices, staged
 
-EDITS = 1
-MIN_CHARS = 40
+EDITS = 2
+MIN_CHARS = 20
 """Shorter lines repeat by nature and are left alone."""
 
 

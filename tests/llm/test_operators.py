@@ -149,6 +149,14 @@ def test_texts_made_of_lines_from_several_documents_lose_them_all(spark):
     assert found == {0: (texts[0], 0), 1: (texts[1], 0), 2: ("third", 2), 3: ("", 2), 4: (own, 1)}
 
 
+def test_short_lines_and_copies_with_two_edits_are_repeats(spark):
+    long, short = "Subscribe to our weekly letter for more of these stories.", "Share this page now."
+    texts = [f"{long}\nfirst", f"{long.replace('weekly', 'weakly').replace('these', 'those')}\nsecond", f"{short}\nthird", f"{short}\nfourth"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(spark, docs).collect()}
+    assert found == {0: texts[0], 1: "second", 2: texts[2], 3: "fourth"}
+
+
 def test_benchmark_words_match_brute_force(spark, rows, docs, empty):
     long_text, short = rows[1][1].split(), rows[2][1].split()
     items = [(1, " ".join(long_text[:14]).upper()), (2, " ".join(short[1:4])), (3, None), (4, ""), (4, "?!"), (2, " ".join(short[1:4])), (None, "one")]
