@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from depradar.llm.text import mix, powers
 
-GRAM = 32
-WINDOW = 64
+GRAM = 16
+WINDOW = 8
 _LOW = np.uint64(0xFFFFFFFF)
 
 

@@ -60,6 +60,14 @@ def test_fingerprints_keep_the_rightmost_minimum_and_the_match_guarantee():
     assert fingerprints.encode(fingerprints.winnow(None)) == "" and fingerprints.likeness(found, found) == 1.0
 
 
+def test_short_texts_share_entries_with_their_edited_copy():
+    rng = random.Random(4)
+    for n in range(46, 190):
+        text, other = (_words(rng, 60)[:n] for _ in range(2))
+        edited = text[: n - n // 2] + other[: n // 2]
+        assert fingerprints.likeness(fingerprints.winnow(text), fingerprints.winnow(edited)) > 0
+
+
 def test_edited_documents_take_text_from_the_next_one(spark, rows, docs, empty):
     order = sorted(rows, key=lambda r: -r[0])
     want = {}
