@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from depradar.llm import decontaminate, fingerprints, html, language, licences, line_dedup, near_dedup, packing, pii, quality
 
 DOCS = "doc_id long, text string, lang string, Score string, n_words string, id string"
@@ -97,6 +98,12 @@ def test_near_duplicates_match_brute_force(spark, rows, docs, empty):
     assert near_dedup.near_duplicates(spark, empty).count() == 0
 
 
+def test_documents_without_an_id_outlast_near_duplicate_removal(spark):
+    texts = [(1, _words(random.Random(1), 30)), (2, _words(random.Random(1), 30)), (None, _words(random.Random(2), 30))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.remove_near_duplicates(spark, docs, "").collect()} == {1, None}
+
+
 def test_blocks_of_large_groups_lose_no_link(spark, docs, monkeypatch):
     from depradar.llm import clusters
 
