@@ -26,17 +26,21 @@ FEMALE_TITLES = "Mrs Ms Miss Frau Mme Madame Mlle Sra Señora Doña".split()
 MALE_TITLES = "Mr Herr Monsieur Sr Señor Don".split()
 
 _NAME = r"[^\W\d_a-z][^\W\d_]+"
+_GIVEN = "|".join(FEMALE + MALE)
+_CAPITALS = "".join(c for c in map(chr, range(0x2000)) if c.isupper())
 PATTERN = re.compile(
     rf"""(?P<email>(?<![\w.+-])[\w.+-]*\w@[\w-]+(?:\.[\w-]+)+)
     |(?P<secret>(?<![0-9A-Za-z])(?:[0-9a-f]{{32,}}|[0-9A-F]{{32,}})(?![0-9A-Za-z]))
     |(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){{3}}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\w))
     |(?P<phone>(?<![\w+])(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)|\d{{2,4}})[ .-]\d{{3,4}}[ .-]\d{{3,4}}(?!\w))
     |(?P<card>(?<!\w)\d(?:[ -]?\d){{12,18}}(?!\w))
-    |(?P<person>(?<!\w)(?:{"|".join(FEMALE_TITLES + MALE_TITLES)})\.?\ {_NAME}(?:\ {_NAME})?)""",
+    |(?P<person>(?<!\w)(?:(?:{"|".join(FEMALE_TITLES + MALE_TITLES)})\.?\ {_NAME}(?:\ {_NAME})?|(?:{_GIVEN})(?:\ (?:{_GIVEN}))?\ [{_CAPITALS}][^\W\d_]+))""",
     re.X,
 )
 _SEED = re.compile("[0-9@]")
-_TITLED = [t + end for t in FEMALE_TITLES + MALE_TITLES for end in (" ", ". ")]
+_MENTION = re.compile(rf"(?<!\w){_NAME}(?!\w)")
+_TITLES = frozenset(FEMALE_TITLES + MALE_TITLES)
+_BEFORE_NAMES = [t + end for t in FEMALE_TITLES + MALE_TITLES for end in (" ", ". ")] + [n + " " for n in FEMALE + MALE]
 _DIGITS, _LEADING, _HEX, _HEX_UPPER = "0123456789", "123456789", "0123456789abcdef", "0123456789ABCDEF"
 _ALPHABETS = [
     "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "àâäáãåèéêëìíîïòóôöõùúûüñç", "ÀÂÄÁÃÅÈÉÊËÌÍÎÏÒÓÔÖÕÙÚÛÜÑÇ",
@@ -122,9 +126,9 @@ def _card(value: str, key: bytes) -> str:
 
 
 def _person(value: str, key: bytes) -> str:
-    title, *names = value.split(" ")
-    listed = FEMALE if title.rstrip(".") in FEMALE_TITLES else MALE
-    out = [title]
+    names = value.split(" ")
+    out = [names.pop(0)] if names[0].rstrip(".") in _TITLES else []
+    listed = FEMALE if (out[0].rstrip(".") in FEMALE_TITLES if out else names[0] in FEMALE) else MALE
     for i, name in enumerate(names):
         if i == 0 and len(names) > 1 and name in listed:
             out.append(listed[_shuffled([listed.index(name)], [len(listed)], key, "given")[0]])
@@ -157,16 +161,36 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
 def replace_entities(text: str, key: bytes) -> tuple[str, int]:
     """The text with every entity replaced, and how many there were.
 
-    No entity spans lines, and most lines have nothing that one starts from.
+    Names found anywhere in the text are also replaced where they stand alone,
+    each by the same surrogate. No entity spans lines, and most lines have
+    nothing that one starts from.
     """
-    titled = any(t in text for t in _TITLED)
-    if not titled and not _SEED.search(text):
+    named = any(t in text for t in _BEFORE_NAMES)
+    if not named and not _SEED.search(text):
         return text, 0
     lines, total = text.split("\n"), 0
-    for i, line in enumerate(lines):
-        if titled or _SEED.search(line):
-            lines[i], n = PATTERN.subn(lambda m: surrogate(m.lastgroup, m.group(), key), line)
-            total += n
+    found = [list(PATTERN.finditer(line)) if named or _SEED.search(line) else [] for line in lines]
+    names: dict[str, str] = {}
+    for m in (m for row in found for m in row if m.lastgroup == "person"):
+        for old, new in zip(m.group().split(" "), surrogate("person", m.group(), key).split(" ")):
+            if old.rstrip(".") not in _TITLES:
+                names.setdefault(old, new)
+    for i, (line, row) in enumerate(zip(lines, found)):
+        if not row and not names:
+            continue
+        out, at = [], 0
+        for m in [*row, None]:
+            between = line[at : m.start() if m else len(line)]
+            if names:
+                total += sum(w in names for w in _MENTION.findall(between))
+                between = _MENTION.sub(lambda w: names.get(w.group(), w.group()), between)
+            out.append(between)
+            if m:
+                value = m.group()
+                out.append(" ".join(names.get(w, w) for w in value.split(" ")) if m.lastgroup == "person" else surrogate(m.lastgroup, value, key))
+                at = m.end()
+                total += 1
+        lines[i] = "".join(out)
     return "\n".join(lines), total
 
 

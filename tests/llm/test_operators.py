@@ -292,6 +292,16 @@ def test_surrogates_keep_type_and_stay_distinct(spark, docs):
     assert [found[i].text for i in (3, 4, 5)] == [None, "", "nothing here"]
 
 
+def test_names_without_a_title_get_the_same_surrogate():
+    # Made-up names for the test.
+    text = "Anna Schmidt called.\nFrau Anna Schmidt and Herr Weber met; Schmidt left, Weber and Anna stayed. Ana última, Schmidtstadt."
+    new, n = pii.replace_entities(text, b"key")
+    given, last = new.split()[:2]
+    weber = new.split("Herr ")[1].split()[0]
+    assert given in pii.FEMALE and last != "Schmidt" and weber != "Weber" and n == 6
+    assert new == f"{given} {last} called.\nFrau {given} {last} and Herr {weber} met; {last} left, {weber} and {given} stayed. Ana última, Schmidtstadt."
+
+
 def test_wrappers_find_the_article(spark):
     # Made-up pages of one host.
     def page(n, extra=""):
