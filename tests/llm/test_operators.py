@@ -302,6 +302,13 @@ def test_names_without_a_title_get_the_same_surrogate():
     assert new == f"{given} {last} called.\nFrau {given} {last} and Herr {weber} met; {last} left, {weber} and {given} stayed. Ana última, Schmidtstadt."
 
 
+def test_pages_without_an_article_keep_their_text_beside_pages_with_one():
+    plain, framed = "<body><div><p>Plain text</p></div></body>", "<body><article><p>Framed text</p></article></body>"
+    wrapper = html.infer_wrapper([[p for p, _ in html.text_blocks(h)] for h in (plain, framed)])
+    known = {b for p in wrapper for b in p.blocks}
+    assert [html.extract(h, html.main_slots(wrapper), known) for h in (plain, framed)] == ["Plain text", "Framed text"]
+
+
 def test_wrappers_find_the_article(spark):
     # Made-up pages of one host.
     def page(n, extra=""):
