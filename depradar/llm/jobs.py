@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depradar.llm import decontaminate, fingerprints, html, language, licences, line_dedup, near_dedup, packing, pii, quality
+from depradar.llm import decontaminate, fingerprints, html, language, licences, line_dedup, near_dedup, packing, pii, quality, vector_compression, warc
 from depradar.llm.text import staged
+from depradar.session import workspace
 from depradar.sources.tables import read_table
 
 
@@ -93,3 +95,27 @@ def page_text(spark: SparkSession, root: str) -> DataFrame:
     pages = read_table(spark, root, "pages").select("page_id", "url", "html")
     found = html.main_text(pages, staged(spark, html.infer_wrappers(pages), "wrappers"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write every page into WARC archives, equal payloads once, and describe the records as read back."""
+    pages = warc.with_revisits(read_table(spark, root, "pages"))
+    records = warc.read_archives(warc.write_archives(spark, pages, workspace(spark, "archives")))
+    revisit = F.col("record_type") == "revisit"
+    return records.filter("is_last").select(
+        "page_id",
+        F.when(revisit, F.col("declared_bytes")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+        F.when(revisit, F.col("declared_digest")).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Code and error of every embedding, with the error of all that share its label and a hash of the codebooks."""
+    coded, codebooks = vector_compression.compress(spark, read_table(spark, root, "embeddings").select("vec_id", "embedding", "label"))
+    coded = staged(spark, coded, "vector_codes")
+    by_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    found = coded.join(by_label, F.col("label").eqNullSafe(F.col("_label")), "left")
+    return found.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))

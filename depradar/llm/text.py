@@ -27,7 +27,8 @@ _MASK64 = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15
 _GRAM = np.uint64(0xD6E8FEB86659FD93)
 
-_LOWER = np.arange(256, dtype=np.uint8)
+_SAME = np.arange(256, dtype=np.uint8)
+_LOWER = _SAME.copy()
 _LOWER[65:91] += 32
 
 ALPHANUMERIC = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
@@ -79,16 +80,16 @@ def powers() -> tuple[np.ndarray, np.ndarray]:
         return np.cumprod(up), np.cumprod(down)
 
 
-def _long_word(data: np.ndarray) -> int:
+def _long_word(data: np.ndarray, letters: np.ndarray) -> int:
     up, _ = powers()
     total = 0
     for at in range(0, len(data), _HASH_BYTES):
-        part = _LOWER[data[at : at + _HASH_BYTES]].astype(np.uint64) + np.uint64(1)
+        part = letters[data[at : at + _HASH_BYTES]].astype(np.uint64) + np.uint64(1)
         total += int((part * up[: len(part)]).sum()) * pow(_BASE, at, 1 << 64)
     return total & _MASK64
 
 
-def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, letters: np.ndarray) -> np.ndarray:
     up, down = powers()
     out = np.empty(len(starts), np.uint64)
     a = 0
@@ -96,10 +97,10 @@ def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
         low = starts[a]
         b = int(np.searchsorted(ends, low + _HASH_BYTES, "right"))
         if b <= a:
-            out[a] = _long_word(data[low : ends[a]])
+            out[a] = _long_word(data[low : ends[a]], letters)
             a += 1
             continue
-        part = _LOWER[data[low : ends[b - 1]]].astype(np.uint64)
+        part = letters[data[low : ends[b - 1]]].astype(np.uint64)
         part += np.uint64(1)
         part *= up[: len(part)]
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(part)])
@@ -118,8 +119,8 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at - at[0]
 
 
-def words(column: pa.Array, classes: np.ndarray) -> Words:
-    """Split every text into its maximal runs of bytes of one class other than 0, and hash them, ASCII case ignored."""
+def words(column: pa.Array, classes: np.ndarray, ignore_case: bool = True) -> Words:
+    """Split every text into its maximal runs of bytes of one class other than 0, and hash them, by default with ASCII case ignored."""
     data, offsets = utf8(column)
     inside = classes[data]
     begins, stops = inside > 0, inside > 0
@@ -130,7 +131,7 @@ def words(column: pa.Array, classes: np.ndarray) -> Words:
     begins[heads] = inside[heads] > 0
     stops[tails] = inside[tails] > 0
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    return Words(data, starts, ends, _word_hashes(data, starts, ends), np.searchsorted(starts, offsets))
+    return Words(data, starts, ends, _word_hashes(data, starts, ends, _LOWER if ignore_case else _SAME), np.searchsorted(starts, offsets))
 
 
 def grams(hashes: np.ndarray, n: int) -> np.ndarray:
