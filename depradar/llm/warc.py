@@ -33,6 +33,7 @@ CHUNK_BYTES = 1 << 20
 SPAN_BYTES = 32 << 20
 """Compressed bytes of consecutive records that one task reads."""
 ARCHIVE_BYTES = 1 << 30
+MAX_TASKS = 100_000
 
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _SPANS = "path string, start long, stop long"
@@ -243,4 +244,6 @@ def read_archives(spans: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame
                 if rows:
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return spans.select("path", "start", "stop").repartition("path", "start").mapInArrow(read, _CHUNKS)
+    # Spans are tiny rows with much work behind them, so their number decides on tasks, not their size.
+    tasks = max(1, min(spans.count(), MAX_TASKS))
+    return spans.select("path", "start", "stop").repartition(tasks).mapInArrow(read, _CHUNKS)
