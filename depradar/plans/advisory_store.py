@@ -1,18 +1,14 @@
 """Loaded advisory tables with incremental, retry-safe appends.
 
-Layout under ``root``::
+Every load writes its child tables first, then its root rows, then a cursor
+record, each to a folder of its own under ``root``, and is then added to the store's list of
+loads (:mod:`depradar.sources.loads`). Readers take listed loads only, so all
+tables of a load appear at once; an unfinished one stays invisible, and a crash
+repeats it without losing or duplicating anything. Load ids derive from the loaded
+revisions, so of two attempts at one sync the first finished one counts.
 
-    advisories/load_id=<id>/attempt-<run>/        root rows of one load
-    advisory_cwes/load_id=<id>/attempt-<run>/     CWE child rows
-    advisory_packages/load_id=<id>/attempt-<run>/ affected-package child rows
-    cursor/load_id=<id>/attempt-<run>/            cursor before and after the load
-
-A load writes its child tables first and its root last. Readers take a load
-only once its root attempt is committed (Spark writes ``_SUCCESS`` after
-every file is in place), so child rows of an unfinished load stay invisible
-and a crash repeats the load without losing or duplicating anything. Load
-ids derive from the loaded revisions, so a retry of the same sync writes
-under the same load id and readers pick one committed attempt of it.
+With more than ``COMPACT_AFTER`` loads, a sync rewrites the newest ones as one. So a reader opens one
+list and few folders, however long the store has been filled.
 
 A base snapshot (tables loaded before this store existed) can be supplied;
 the store then reads base rows plus its own loads.
@@ -22,15 +18,22 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from depradar import schemas
 from depradar.operators import advisories as adv
-from depradar.session import checkpoint_dir, new_run_id
-from depradar.sources import fs
+from depradar.session import checkpoint_dir
+from depradar.sources.loads import Load, LoadList, newest_of_like_size
 
-TABLES = ("advisories", "advisory_cwes", "advisory_packages")
-LOAD_PREFIX = "load_id="
+SCHEMAS = {
+    "advisory_cwes": schemas.ADVISORY_CWES,
+    "advisory_packages": schemas.ADVISORY_PACKAGES,
+    "advisories": schemas.ADVISORIES,
+}
+CURSOR_SCHEMA = "load_id string, cursor_before timestamp, cursor_after timestamp, new_revisions bigint"
+COMPACT_AFTER = 32
 
 
 @dataclass
@@ -46,36 +49,30 @@ class SyncResult:
 class AdvisoryStore:
     def __init__(self, spark: SparkSession, root: str, base: dict[str, DataFrame] | None = None):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.list = LoadList(spark, root)
         self.base = base or {}
 
     # -- reading ------------------------------------------------------------------------------
 
-    def _committed_attempt(self, table: str, load: str) -> str | None:
-        folder = f"{self.root}/{table}/{load}"
-        for attempt in reversed(fs.list_dirs(self.spark, folder)):
-            if fs.exists(self.spark, f"{folder}/{attempt}/_SUCCESS"):
-                return f"{folder}/{attempt}"
-        return None
-
     def loads(self) -> list[str]:
-        """Load ids whose root rows are committed."""
-        names = [n for n in fs.list_dirs(self.spark, f"{self.root}/advisories") if n.startswith(LOAD_PREFIX)]
-        return [n[len(LOAD_PREFIX):] for n in names if self._committed_attempt("advisories", n)]
+        """Ids of all finished loads."""
+        return [load_id for load in self.list.loads() for load_id in load.ids]
 
     def table(self, table: str) -> DataFrame:
         """Base rows plus the rows of every finished load of ``table``, read in one scan."""
-        from depradar import schemas
-
-        schema = {"advisories": schemas.ADVISORIES, "advisory_cwes": schemas.ADVISORY_CWES,
-                  "advisory_packages": schemas.ADVISORY_PACKAGES}[table]
-        paths = [p for p in (self._committed_attempt(table, LOAD_PREFIX + load) for load in self.loads()) if p]
-        loaded = self.spark.read.schema(schema).parquet(*paths) if paths else None
+        schema = SCHEMAS[table]
         columns = [f.name for f in schema.fields]
+        folders = self.list.folders(table)
+        loaded = self.spark.read.schema(schema).parquet(*folders) if folders else None
         if table in self.base:
             base = self.base[table].select(*columns)
-            return base if loaded is None else base.unionByName(loaded.select(*columns))
-        return loaded.select(*columns) if loaded is not None else self.spark.createDataFrame([], schema)
+            return base if loaded is None else base.unionByName(loaded)
+        return loaded if loaded is not None else self.spark.createDataFrame([], schema)
+
+    def cursors(self) -> DataFrame:
+        """Cursor before and after every finished load."""
+        folders = self.list.folders("cursor")
+        return self.spark.read.schema(CURSOR_SCHEMA).parquet(*folders) if folders else self.spark.createDataFrame([], CURSOR_SCHEMA)
 
     def advisories(self) -> DataFrame:
         return self.table("advisories")
@@ -91,9 +88,17 @@ class AdvisoryStore:
 
     # -- writing ------------------------------------------------------------------------------
 
-    def _write(self, df: DataFrame, table: str, load_id: str) -> None:
-        target = f"{self.root}/{table}/{LOAD_PREFIX}{load_id}/{new_run_id('attempt')}"
-        df.write.mode("errorifexists").parquet(target)
+    def compact(self) -> None:
+        """Rewrite the newest loads as one; readers see the old folders or the new ones."""
+        old = newest_of_like_size(self.list.loads())
+        if len(old) < 2:
+            return
+        parts = {}
+        for table, schema in {**SCHEMAS, "cursor": CURSOR_SCHEMA}.items():
+            rows = self.spark.read.schema(schema).parquet(*self.list.folders(table, old))
+            # A shuffle by key lets Spark merge the many small inputs into files of its target size.
+            parts[table] = self.list.write_part(rows.repartition(rows.columns[0]), table)
+        self.list.replace(old, Load(tuple(i for load in old for i in load.ids), parts))
 
     def sync(self, feed: DataFrame, cursor=None) -> SyncResult:
         """Load new revisions from ``feed``: children first, then root, then the cursor record.
@@ -132,9 +137,6 @@ class AdvisoryStore:
             "_dlt_id", F.lit(load_id).alias("_dlt_load_id"), "ghsa_id", "cve_id", "severity", "summary",
             "cvss__score", "updated_at",
         )
-        self._write(stamped_cwes, "advisory_cwes", load_id)
-        self._write(stamped_packages, "advisory_packages", load_id)
-        self._write(stamped_root, "advisories", load_id)
         after_us = (after - adv.EPOCH) // dt.timedelta(microseconds=1)
         cursor_row = self.spark.createDataFrame(
             [(load_id, before_us, after_us, int(summary["n"]))],
@@ -145,5 +147,8 @@ class AdvisoryStore:
             F.timestamp_micros("after_us").alias("cursor_after"),
             "new_revisions",
         )
-        self._write(cursor_row, "cursor", load_id)
+        tables = {"advisory_cwes": stamped_cwes, "advisory_packages": stamped_packages, "advisories": stamped_root, "cursor": cursor_row}
+        self.list.add(Load((load_id,), {table: self.list.write_part(df, table) for table, df in tables.items()}))
+        if len(self.list.loads()) > COMPACT_AFTER:
+            self.compact()
         return SyncResult(load_id, root, cwes, packages, before, after)

@@ -1,11 +1,13 @@
 """Reading and writing tables: named tables, bronze JSON-lines loads, silver and gold storage."""
 
 from depradar.sources.bronze import (
+    compact_bronze_loads,
     merge_bronze_loads,
     read_bronze,
     read_bronze_evolving,
     read_bronze_load,
     write_bronze_load,
+    write_bronze_loads,
 )
 from depradar.sources.storage import (
     append_sorted,
@@ -16,6 +18,7 @@ from depradar.sources.tables import read_table
 
 __all__ = [
     "append_sorted",
+    "compact_bronze_loads",
     "merge_bronze_loads",
     "read_bronze",
     "read_bronze_evolving",
@@ -24,4 +27,5 @@ __all__ = [
     "read_table",
     "replace_table",
     "write_bronze_load",
+    "write_bronze_loads",
 ]

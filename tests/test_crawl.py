@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from depradar import jobs
 from depradar.operators import crawl as crawl_ops
+from depradar.sources import read_bronze
+from depradar.sources.loads import read_loads
 from tests import plain_bfs as ref
 from tests.compare import normalize
 from tests.conftest import data_root
@@ -154,7 +156,26 @@ def test_stopped_crawl_job_restarts_under_its_load_id(spark, scratch, monkeypatc
         assert all(fs.list_dirs(spark, f"{scratch}/crawl/one/{p}") == seen for p, seen in levels.items())
     rows = {r.table_name: r["rows"] for r in again.audit.collect()}
     assert rows == {r.table_name: r["rows"] for r in run.audit.collect()} == {"components": 4, "dependency_relations": 2}
-    assert spark.read.text(f"{scratch}/dataset/dependency_relations/load_id=one").count() == 2
+    assert read_bronze(spark, f"{scratch}/dataset", "dependency_relations", "parent_id string").count() == 2
+    assert [r.repo for r in read_loads(spark, f"{scratch}/quarantine").collect()] == ["C"]
+
+
+def test_crawl_job_repeats_no_row_after_a_write_that_stopped_while_files_were_moved(spark, scratch):
+    from depradar.plans import crawl_job
+
+    responses = _responses(spark, [("o", "A", 200, _body([("setup.py", [(f"p{i}", "", None) for i in range(50)])])), ("o", "C", 500, None)])
+    requests = _requests(spark, [("o", "A", 3)])
+    crawl_job.run_dependency_crawl(requests, responses, scratch, load_id="one")
+    # As after a stop: files lie in place, but the loads were never finished.
+    for table in ("quarantine", "audit", "dataset/components", "dataset/dependency_relations"):
+        for name in (Path(scratch) / table / "_loads").iterdir():
+            name.unlink()
+        for attempt in (Path(scratch) / table).glob("attempt-*"):
+            (attempt / "_SUCCESS").unlink()
+    crawl_job.run_dependency_crawl(requests, responses, scratch, load_id="one")
+    assert read_bronze(spark, f"{scratch}/dataset", "dependency_relations", "parent_id string").count() == 50
+    assert read_bronze(spark, f"{scratch}/dataset", "components", "id string").count() == 51
+    assert read_loads(spark, f"{scratch}/quarantine").count() == 1 and read_loads(spark, f"{scratch}/audit").count() == 2
 
 
 def _expected(root, spark, unlimited=False):
