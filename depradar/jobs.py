@@ -28,6 +28,8 @@ from depradar.plans.gold_job import build_gold, ingest_silver
 from depradar.plans.landing_job import LANDED_RELATIONS, run_landing_to_gold
 from depradar.session import new_run_id, workspace
 from depradar.sources import append_sorted, merge_bronze_loads, read_bronze_load, read_table, write_bronze_load
+from depradar.sources.loads import append_load
+from depradar.sources.storage import replace_table, staged
 from depradar.sources.tables import stream_source
 from depradar.streaming import start_advisory_feed_stream, start_bronze_ingest
 
@@ -66,16 +68,21 @@ def advisory_sync(spark: SparkSession, root: str) -> DataFrame:
     return adv.sync_root(revisions)
 
 
+def _store(spark: SparkSession, root: str, where: str) -> AdvisoryStore:
+    """A new store over the loaded advisory tables."""
+    return AdvisoryStore(spark, where, base={name: _t(spark, root, name) for name in ("advisories", "advisory_cwes", "advisory_packages")})
+
+
 def advisory_sync_cwes(spark: SparkSession, root: str) -> DataFrame:
-    """CWE child rows of the revisions one incremental sync loads, linked by the new row id."""
-    revisions = adv.new_revisions(_t(spark, root, "advisory_feed"), _t(spark, root, "advisories"))
-    return adv.sync_cwes(revisions).select("_dlt_parent_id", "ghsa_id", "updated_at", "_dlt_list_idx", "cwe_id")
+    """Run one sync into a new store; return the CWE child rows it appended, linked by the new row id."""
+    synced = _store(spark, root, workspace(spark, "advisory_store")).sync(_t(spark, root, "advisory_feed"))
+    return synced.cwes.select("_dlt_parent_id", "ghsa_id", "updated_at", "_dlt_list_idx", "cwe_id")
 
 
 def advisory_sync_packages(spark: SparkSession, root: str) -> DataFrame:
-    """Affected-package child rows of the revisions one incremental sync loads."""
-    revisions = adv.new_revisions(_t(spark, root, "advisory_feed"), _t(spark, root, "advisories"))
-    return adv.sync_packages(revisions).select(
+    """Run one sync into a new store; return the affected-package child rows it appended."""
+    synced = _store(spark, root, workspace(spark, "advisory_store")).sync(_t(spark, root, "advisory_feed"))
+    return synced.packages.select(
         "_dlt_parent_id", "ghsa_id", "updated_at", "_dlt_list_idx", "package__name", "package__ecosystem",
         "vulnerable_version_range", "first_patched_version",
     )
@@ -89,9 +96,7 @@ def advisory_cursor(spark: SparkSession, root: str) -> DataFrame:
 def advisory_store_sync(spark: SparkSession, root: str) -> DataFrame:
     """Run one sync into a new store over the loaded tables (children, root, cursor record);
     return the appended root rows as stored."""
-    store = AdvisoryStore(spark, workspace(spark, "advisory_store"), base={
-        name: _t(spark, root, name) for name in ("advisories", "advisory_cwes", "advisory_packages")
-    })
+    store = _store(spark, root, workspace(spark, "advisory_store"))
     result = store.sync(_t(spark, root, "advisory_feed"))
     if result.load_id is None:
         return spark.createDataFrame([], schemas.ADVISORIES).select(*adv.ROOT_COLUMNS)
@@ -101,9 +106,8 @@ def advisory_store_sync(spark: SparkSession, root: str) -> DataFrame:
 
 def advisory_feed_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landed feed into a new store; return the root rows the stream appended."""
-    base = {name: _t(spark, root, name) for name in ("advisories", "advisory_cwes", "advisory_packages")}
     where = workspace(spark, "advisory_feed_stream")
-    store = AdvisoryStore(spark, f"{where}/store", base=base)
+    store = _store(spark, root, f"{where}/store")
     source, glob = stream_source(spark, root, "advisory_feed")
     query = start_advisory_feed_stream(spark, source, store, f"{where}/checkpoint", fmt="parquet", glob=glob)
     query.awaitTermination()
@@ -177,8 +181,10 @@ def dependency_crawl(spark: SparkSession, root: str) -> DataFrame:
 
 
 def crawl_components(spark: SparkSession, root: str) -> DataFrame:
-    """Node rows the crawl appends per request: expanded repositories and their declarations."""
-    return crawl_ops.crawl_components(_crawl(spark, root))
+    """Append the crawl's node rows, expanded repositories and their declarations, to a components table; return them."""
+    nodes = staged(crawl_ops.crawl_components(_crawl(spark, root)), "crawl_components")
+    write_bronze_load(nodes.drop("request_id"), f"{workspace(spark, 'crawl_components')}/dataset", "components", new_run_id("load"))
+    return nodes
 
 
 def crawl_visits(spark: SparkSession, root: str) -> DataFrame:
@@ -217,8 +223,10 @@ def crawl_vulnerability_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def response_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Every distinct landed response, accepted or rejected with the reason."""
-    return responses.response_validation(_t(spark, root, "manifest_responses"))
+    """Every distinct landed response, accepted or rejected with the reason; rejected ones go to a quarantine table."""
+    checked = staged(responses.validated_responses(_t(spark, root, "manifest_responses")), "validated_responses")
+    append_load(checked.filter(~F.col("accepted")), f"{workspace(spark, 'response_validation')}/quarantine", new_run_id("load"))
+    return checked.select("response_id", "owner", "repo", "fetched_at", "accepted", "reason")
 
 
 def latest_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -447,25 +455,32 @@ def stale_gold_check(spark: SparkSession, root: str) -> DataFrame:
 # --- gold ----------------------------------------------------------------------------------
 
 
+def _replaced(df: DataFrame, name: str) -> DataFrame:
+    """Replace gold table ``name`` as a whole and read it; the table lies in ``depradar.gold.dir``, if set."""
+    spark = df.sparkSession
+    where = spark.conf.get("depradar.gold.dir", None) or workspace(spark, "gold")
+    return spark.read.schema(df.schema).parquet(replace_table(df, f"{where}/{name}"))
+
+
 def dim_repository(spark: SparkSession, root: str) -> DataFrame:
-    """The repository dimension."""
+    """Replace the repository dimension and return it."""
     comps, rels = _silver(spark, root)
-    return gold.dim_repository(comps, rels)
+    return _replaced(gold.dim_repository(comps, rels), "dim_repository")
 
 
 def dim_dependency(spark: SparkSession, root: str) -> DataFrame:
-    """The dependency dimension with its 64-bit key."""
-    return _dim_dependency(spark, root)
+    """Replace the dependency dimension, with its 64-bit key, and return it."""
+    return _replaced(_dim_dependency(spark, root), "dim_dependency")
 
 
 def dim_advisory(spark: SparkSession, root: str) -> DataFrame:
-    """The advisory dimension: clean severity and CWE list per revision."""
-    return _dim_advisory(spark, root)
+    """Replace the advisory dimension, clean severity and CWE list per revision, and return it."""
+    return _replaced(_dim_advisory(spark, root), "dim_advisory")
 
 
 def fact_vulnerability_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Every declared edge matched to every advisory naming its package."""
-    return _fact(spark, root)
+    """Replace the fact, every declared edge matched to every advisory naming its package, and return it."""
+    return _replaced(_fact(spark, root), "fact_vulnerability_scan")
 
 
 def package_advisory_matches(spark: SparkSession, root: str) -> DataFrame:
@@ -548,17 +563,15 @@ def gold_build(spark: SparkSession, root: str, gold_root: str | None = None) ->
 def landing_to_gold(spark: SparkSession, root: str) -> DataFrame:
     """Crawl all requests, sync the feed and rebuild gold over old and new rows; return the fact without its row key."""
     where = workspace(spark, "landing_to_gold")
-    base = {name: _t(spark, root, name) for name in ("advisories", "advisory_cwes", "advisory_packages")}
     landed = (_t(spark, root, name) for name in ("crawl_requests", "manifest_responses", "advisory_feed"))
-    store = AdvisoryStore(spark, f"{where}/store", base=base)
+    store = _store(spark, root, f"{where}/store")
     return run_landing_to_gold(*landed, store, *_silver(spark, root), where).drop("scan_id")
 
 
 def vulnerability_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Sync the feed into a new store over the loaded tables, rebuild dim_advisory and the fact."""
     where = workspace(spark, "refresh")
-    base = {name: _t(spark, root, name) for name in ("advisories", "advisory_cwes", "advisory_packages")}
-    store = AdvisoryStore(spark, f"{where}/store", base=base)
+    store = _store(spark, root, f"{where}/store")
     comps, rels = _silver(spark, root)
     return refresh_plan.run_vulnerability_refresh(_t(spark, root, "advisory_feed"), store, f"{where}/gold", comps, rels)
 

@@ -37,7 +37,7 @@ from depradar.operators.graph import (
     with_graph_columns,
 )
 from depradar.operators.manifests import declarations_in, explode_declarations, references_in
-from depradar.operators.responses import latest_responses, parse_body
+from depradar.operators.responses import latest_responses
 from depradar.session import new_run_id, workspace
 from depradar.sources import fs
 
@@ -105,10 +105,7 @@ class CrawlGraph:
 
 def prepare_graph(responses: DataFrame, state_dir: str) -> CrawlGraph:
     """Latest response per repository, its counts and the repositories it names."""
-    latest = latest_responses(responses, keep_body=True).withColumn(
-        "doc", F.when(F.col("accepted"), parse_body(F.col("body")))
-    ).drop("body")
-    latest = _stored(latest, f"{state_dir}/latest")
+    latest = _stored(latest_responses(responses, parsed=True), f"{state_dir}/latest")
 
     def counted(count: Column) -> Column:
         return F.when(F.col("accepted"), count).otherwise(F.lit(0)).cast("bigint")

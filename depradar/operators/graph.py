@@ -22,7 +22,7 @@ from depradar.functions import (
     uuid5_url,
 )
 from depradar.operators.manifests import NESTED_LIMIT, explode_declarations, manifest_nodes
-from depradar.operators.responses import latest_responses, parse_body
+from depradar.operators.responses import latest_responses
 
 COMPONENT_COLUMNS = ["id", "purl", "name", "ecosystem", "github_url", "last_update"]
 RELATION_COLUMNS = ["parent_id", "child_id", "version", "depth", "detected_at"]
@@ -31,9 +31,8 @@ RELATION_COLUMNS = ["parent_id", "child_id", "version", "depth", "detected_at"]
 def latest_accepted_documents(responses: DataFrame) -> DataFrame:
     """Per repository whose latest response is accepted: that response with its parsed body."""
     return (
-        latest_responses(responses, keep_body=True)
-        .filter(F.col("accepted"))
-        .withColumn("doc", parse_body(F.col("body")))
+        latest_responses(responses, parsed=True)
+        .filter("accepted")
         .select("owner", "repo", "response_id", "fetched_at", "doc")
     )
 

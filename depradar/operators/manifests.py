@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depradar.functions import ecosystem_from_manifest, non_empty
-from depradar.operators.responses import distinct_responses, parse_body, with_validation
+from depradar.operators.responses import distinct_responses, with_validation
 from depradar.operators.sequence import with_following
 
 NESTED_LIMIT = 100
@@ -97,8 +97,7 @@ def accepted_documents(responses: DataFrame) -> DataFrame:
 
     Bodies are parsed before copies are removed, so only the fields in use are shuffled.
     """
-    accepted = with_validation(responses).filter(F.col("accepted"))
-    return distinct_responses(accepted.withColumn("doc", parse_body(F.col("body"))).drop("body"))
+    return distinct_responses(with_validation(responses, parsed=True).filter("accepted").drop("body"))
 
 
 def flatten_manifests(responses: DataFrame, limit: int = NESTED_LIMIT) -> DataFrame:

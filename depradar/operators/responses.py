@@ -13,6 +13,8 @@ hot key) does not end up in a single task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from depradar.schemas import RESPONSE_BODY
 REASON_STATUS = "status"
 REASON_UNPARSABLE = "unparsable"
 REASON_ERRORS = "errors"
+END_MARK = "end of body"
 
 
 def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,32 +39,23 @@ def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.withColumns({"fetched_at": parse_iso_instant(F.col("fetched_at")), "body": empty_to_null(F.col("body"))})
 
 
-def object_keys(body: Column) -> Column:
-    """Keys of a body that is one valid JSON object; NULL for anything else.
+def _parsed_object(body: Column) -> Column:
+    """A list whose first item holds the keys of ``body`` when that is one valid JSON object, and more or less otherwise.
 
-    Spark's JSON functions stop after the first value. Read as the only element
-    of a list, and again as a value of an object, a body with more text behind
-    the object fails one of the two.
+    Spark's JSON functions stop after the first value. Between brackets and with a mark behind
+    it, a body that is more or less than one value leaves something else than itself and the mark.
     """
-    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
-    nested = F.json_object_keys(F.concat(F.lit('{"k":'), body, F.lit("}")))
-    return F.when((F.size(listed) == 1) & nested.isNotNull(), F.map_keys(listed[0]))
-
-
-def rejection_reason(status: Column, body: Column) -> Column:
-    """NULL for an accepted response, else 'status', 'unparsable' or 'errors'."""
-    keys = object_keys(body)
-    return (
-        F.when(status != F.lit(200), F.lit(REASON_STATUS))
-        .when(keys.isNull(), F.lit(REASON_UNPARSABLE))
-        .when(F.array_contains(keys, REASON_ERRORS), F.lit(REASON_ERRORS))
-    )
+    marked = F.concat(F.lit("["), body, F.lit(f',{{"{END_MARK}":""}}]'))
+    return F.from_json(marked, "array<map<string,string>>", {"allowSingleQuotes": "false"})
+
 
+def _is_object(parsed: Column) -> Column:
+    return F.coalesce((F.size(parsed) == 2) & F.map_contains_key(parsed[1], END_MARK) & parsed[0].isNotNull(), F.lit(False))
 
-def with_validation(responses: DataFrame) -> DataFrame:
-    """Add ``reason`` and ``accepted`` to response rows."""
-    reason = rejection_reason(F.col("status"), F.col("body"))
-    return responses.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """A one-item list with ``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)
 
 
 def parse_body(body: Column) -> Column:
@@ -69,17 +63,44 @@ def parse_body(body: Column) -> Column:
     return F.from_json(body, RESPONSE_BODY)
 
 
+def with_validation(responses: DataFrame, parsed: bool = False) -> DataFrame:
+    """Add ``reason`` and ``accepted`` to response rows, and ``doc``, the parsed body of accepted ones, if ``parsed``.
+
+    ``reason`` is NULL for an accepted response, else 'status', 'unparsable' or 'errors'. The columns
+    come out of a generator, so Spark doesn't repeat the parsing for every filter and column that uses them.
+    """
+
+    def reason(found: Column) -> Column:
+        return (
+            F.when(F.col("status") != 200, F.lit(REASON_STATUS))
+            .when(~_is_object(found), F.lit(REASON_UNPARSABLE))
+            .when(F.map_contains_key(found[0], "errors"), F.lit(REASON_ERRORS))
+        )
+
+    def columns(why: Column) -> Column:
+        doc = [F.when(why.isNull(), parse_body(F.col("body"))).alias("doc")] if parsed else []
+        return F.struct(why.alias("reason"), why.isNull().alias("accepted"), *doc)
+
+    # Bodies that came with another status need no parsing.
+    candidate = F.when(F.coalesce(F.col("status") == 200, F.lit(True)), _parsed_object(F.col("body")))
+    return responses.select("*", F.inline(_once(_once(candidate, reason)[0], columns)))
+
+
 def distinct_responses(responses: DataFrame) -> DataFrame:
     """One row per ``response_id``; copies of a landing are identical rows."""
     return responses.dropDuplicates(["response_id"])
 
 
+def validated_responses(responses: DataFrame) -> DataFrame:
+    """Accepted or rejected, with the reason, per distinct response; only rejected ones keep their body."""
+    checked = with_validation(responses)
+    # Checked before copies are removed, so the bodies of accepted responses are not shuffled.
+    return distinct_responses(checked.withColumn("body", F.when(~F.col("accepted"), F.col("body"))))
+
+
 def response_validation(responses: DataFrame) -> DataFrame:
     """Accepted or rejected, with the reason, per distinct response."""
-    # Checked before copies are removed, so no body is shuffled.
-    return distinct_responses(
-        with_validation(responses).select("response_id", "owner", "repo", "fetched_at", "accepted", "reason")
-    )
+    return validated_responses(responses).select("response_id", "owner", "repo", "fetched_at", "accepted", "reason")
 
 
 def quarantine(responses: DataFrame) -> DataFrame:
@@ -87,14 +108,14 @@ def quarantine(responses: DataFrame) -> DataFrame:
     return distinct_responses(with_validation(responses).filter(~F.col("accepted")))
 
 
-def latest_responses(responses: DataFrame, keep_body: bool = False) -> DataFrame:
+def latest_responses(responses: DataFrame, parsed: bool = False) -> DataFrame:
     """The response a crawl uses per (owner, repo): greatest fetched_at, then greatest response_id.
 
-    Any status counts; ``accepted`` tells whether a crawl can expand it. A kept
-    body rides along in the max-struct aggregation, which combines map-side,
-    so only one body per repository and map task crosses the shuffle.
+    Any status counts; ``accepted`` tells whether a crawl can expand it, and ``doc`` is then its
+    parsed body, if ``parsed``. Bodies ride along in the max-struct aggregation, which combines
+    map-side, so only one per repository and map task crosses the shuffle.
     """
-    if not keep_body:
+    if not parsed:
         checked = with_validation(responses).select("owner", "repo", F.struct("fetched_at", "response_id", "status", "accepted").alias("r"))
         chosen = checked.groupBy("owner", "repo").agg(F.max("r").alias("r")).select("owner", "repo", "r.*")
         return chosen.select("owner", "repo", "response_id", "fetched_at", "status", "accepted")
@@ -103,7 +124,7 @@ def latest_responses(responses: DataFrame, keep_body: bool = False) -> DataFrame
         .agg(F.max(F.struct("fetched_at", "response_id", "status", "body")).alias("latest"))
         .select("owner", "repo", "latest.*")
     )
-    return with_validation(latest)
+    return with_validation(latest, parsed=True).drop("body")
 
 
 def fetch_history(responses: DataFrame) -> DataFrame:
@@ -148,25 +169,25 @@ def _size0(arr: Column) -> Column:
 
 def scan_manifest_responses(responses: DataFrame) -> DataFrame:
     """Per distinct response: whether the body parses and what it holds (no 100-item limit)."""
-    parsed = object_keys(F.col("body")).isNotNull()
-    doc = parse_body(F.col("body"))
-    repo = doc.getField("data").getField("repository")
+
+    def columns(found: Column) -> Column:
+        return F.struct(found.alias("parsed"), F.when(found, parse_body(F.col("body"))).alias("doc"))
+
+    parsed = F.inline(_once(_once(_parsed_object(F.col("body")), _is_object)[0], columns))
+    repo = F.col("doc.data.repository")
     manifests = repo.getField("dependencyGraphManifests").getField("nodes")
     dep_counts = F.transform(manifests, lambda m: _size0(m.getField("dependencies").getField("nodes")))
     total_deps = F.aggregate(dep_counts, F.lit(0), lambda acc, x: acc + x)
-    errors = doc.getField("errors")
-    held = responses.select(
+    messages = F.transform("doc.errors", lambda e: e.getField("message"))
+    held = responses.select("response_id", "owner", "repo", "status", parsed).select(
         "response_id",
         "owner",
         "repo",
         "status",
-        parsed.alias("parsed"),
-        (parsed & repo.isNotNull()).alias("has_data"),
-        F.when(parsed, _size0(manifests)).alias("manifests"),
-        F.when(parsed, F.coalesce(total_deps, F.lit(0))).alias("dependencies"),
-        F.when(
-            parsed,
-            F.coalesce(F.transform(errors, lambda e: e.getField("message")), F.array().cast("array<string>")),
-        ).alias("error_messages"),
+        "parsed",
+        (F.col("parsed") & repo.isNotNull()).alias("has_data"),
+        F.when(F.col("parsed"), _size0(manifests)).alias("manifests"),
+        F.when(F.col("parsed"), F.coalesce(total_deps, F.lit(0))).alias("dependencies"),
+        F.when(F.col("parsed"), F.coalesce(messages, F.array().cast("array<string>"))).alias("error_messages"),
     )
     return distinct_responses(held)

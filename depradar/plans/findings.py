@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from depradar.functions import ecosystem_from_manifest, matchable_ecosystems, package_purl
 from depradar.functions.versions import leading_verdict, releases_within, version_verdict
 from depradar.operators.manifests import explode_declarations
-from depradar.operators.responses import distinct_responses, parse_body, with_validation
+from depradar.operators.responses import distinct_responses, with_validation
 from depradar.operators.sequence import with_following
 from depradar.plans.reports import advisory_latest_revisions
 from depradar.sources.storage import staged
@@ -54,10 +54,9 @@ def remediation_history(responses: DataFrame, advisories: DataFrame, packages: D
 
     ``closed_at`` is NULL while the latest accepted response still has the finding.
     """
-    accepted = with_validation(responses).filter("accepted")
     # Copies of a response change no first or last time, so they need not be removed here.
     declared = explode_declarations(
-        accepted.withColumn("doc", parse_body(F.col("body"))), keep=["owner", "repo", "response_id", "fetched_at"]
+        with_validation(responses, parsed=True).filter("accepted"), keep=["owner", "repo", "response_id", "fetched_at"]
     ).withColumn("ecosystem", ecosystem_from_manifest(F.col("manifest"))).withColumnRenamed("packageName", "name")
     ranges = staged(current_ranges(advisories, packages), "vulnerable_ranges")
     allowed = releases_within(F.col("requirements"), shorthand=True)
@@ -67,7 +66,7 @@ def remediation_history(responses: DataFrame, advisories: DataFrame, packages: D
         .groupBy("owner", "repo", package_purl(F.col("ecosystem"), F.col("name")).alias("purl"), "advisory_id")
         .agg(F.min("fetched_at").alias("opened_at"), F.max(F.struct("fetched_at", "response_id")).alias("last_seen"))
     )
-    fetches = distinct_responses(accepted.select("owner", "repo", "fetched_at", "response_id"))
+    fetches = distinct_responses(with_validation(responses).filter("accepted").select("owner", "repo", "fetched_at", "response_id"))
     later = with_following(fetches, ["owner", "repo"], ["fetched_at", "response_id"]).select(
         "response_id", F.col("following.fetched_at").alias("closed_at")
     )

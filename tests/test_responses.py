@@ -122,9 +122,20 @@ def test_only_one_valid_json_object_is_accepted(spark):
     # Made-up bodies: valid objects, and texts that merely begin like one.
     good = ['{"a":1}', ' {"data":{"x":[1,"]"]}} ', "{}", '{"a":"}"}']
     bad = ['{"a":1} trailing', '{"a":1}{"errors":[]}', "{'a':1}", '{"a":"x\ty"}', "[1]", "1", "", None, '{"a":1', '{"a":1}]', '{"a":1},{"b":2}', "null", '{"a":1}}']
-    rows = spark.createDataFrame([(i, b) for i, b in enumerate(good + bad)], "response_id long, body string")
-    found = rows.select("response_id", responses_ops.rejection_reason(F.lit(200), F.col("body")).alias("r")).orderBy("response_id").collect()
-    assert [r.r for r in found] == [None] * len(good) + ["unparsable"] * len(bad)
+    bad += ["{}],[{}", "{},", '{"a":01}', '{"a":1,}', '{"a":"\\x"}']
+    rows = spark.createDataFrame([(i, 200, b) for i, b in enumerate(good + bad)], "response_id long, status int, body string")
+    found = responses_ops.with_validation(rows).orderBy("response_id").collect()
+    assert [r.reason for r in found] == [None] * len(good) + ["unparsable"] * len(bad)
+
+
+@pytest.mark.parametrize("report, parses", [
+    ("response_validation", 1), ("quarantine", 1), ("latest_responses", 1), ("fetch_history", 1), ("crawl_failures", 1), ("scan_manifest_responses", 2),
+])
+def test_each_body_is_parsed_once(spark, report, parses):
+    root = data_root("sf0.001")
+    found = getattr(responses_ops, report)(spark.read.parquet(f"{root}/manifest_responses.parquet"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == parses
 
 
 def test_validation_shuffles_no_bodies(spark, capsys):
