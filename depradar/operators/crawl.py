@@ -7,18 +7,21 @@ repositories its declarations name, at depth + 1. Each repository is expanded
 once per request, at its minimum depth; a repository without a response or
 with a rejected one is visited but emits nothing.
 
-The traversal is a loop of distributed joins, one per level:
+Repositories and distinct crawls (seed and depth limit) are numbered once. What
+crawls have reached is kept as rows of repository, 64 crawls and a bit for each of
+them, so a repository that many crawls reach takes few small rows. Links and
+reached rows lie in tables with the same buckets by repository. A level is
 
-    frontier --join links on (owner, repo)--> candidates
-    --group with visited nodes, keep unseen--> next level
+    newly reached --join links in place--> candidates --to their buckets-->
+    --group with all reached rows in place, keep unseen bits--> next level
+
+so only candidates are shuffled, after they were combined. A repository with very
+many links that very many crawls reach stays in one bucket: at most its 10,000 links for each 64 crawls.
 
 Only "is the new level empty?" returns to the Spark driver. Every level is
 written to the crawl's state folder, which cuts the lineage and lets a
-stopped crawl resume from its last finished level.
-
-Requests that share a seed and depth limit crawl identically, so the loop
-runs once per distinct (seed, limit) and results fan out to request ids at
-the end; a seed requested thousands of times costs one crawl.
+stopped crawl resume from its last finished level. Results fan out from crawls to
+requests at the end; a seed requested thousands of times costs one crawl.
 """
 
 from __future__ import annotations
@@ -42,8 +45,10 @@ from depradar.session import new_run_id, workspace
 from depradar.sources import fs
 
 DEFAULT_MAX_DEPTH = 2
-KEY = ["seed_owner", "seed_repo", "depth_limit"]
+KEY = ["depth_limit", "word", "bit"]
+"""A crawl: its depth limit, and the word and bit that stand for it in reached rows."""
 NO_LIMIT = -1
+BITS = 64
 
 OUTCOME_OK = "ok"
 OUTCOME_FAILED = "failed"
@@ -57,13 +62,14 @@ def _committed_attempt(spark: SparkSession, path: str) -> str | None:
     return None
 
 
-def _materialize(df: DataFrame, path: str) -> tuple[str, int | None]:
+def _materialize(df: DataFrame, path: str, buckets: int | None = None) -> tuple[str, int | None]:
     """Write ``df`` under ``path`` unless a committed attempt is there; return that attempt.
 
     Each attempt writes its own folder and Spark marks it with ``_SUCCESS``
     on commit, so a half-written attempt of a stopped run is ignored, not
     overwritten. Also returns the row count when this call wrote it (counted
-    during the write, with no extra pass), else ``None``.
+    during the write, with no extra pass), else ``None``. With ``buckets``, rows are
+    bucketed by ``repository``.
     """
     spark = df.sparkSession
     done = _committed_attempt(spark, path)
@@ -71,10 +77,21 @@ def _materialize(df: DataFrame, path: str) -> tuple[str, int | None]:
         return done, None
     target = f"{path}/{new_run_id('attempt')}"
     observation = Observation("rows_written")
-    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(target)
+    writer = df.observe(observation, F.count(F.lit(1)).alias("rows")).write.format("parquet")
+    if buckets:
+        # Spark writes buckets only through its catalog; dropping the table leaves the files.
+        name = _new_table_name()
+        writer.bucketBy(buckets, "repository").option("path", target).saveAsTable(name)
+        spark.sql(f"DROP TABLE {name}")
+    else:
+        writer.mode("errorifexists").save(target)
     return target, int(observation.get["rows"])
 
 
+def _new_table_name() -> str:
+    return new_run_id("crawl").replace("-", "_")
+
+
 def _stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(_materialize(df, path)[0])
 
@@ -83,8 +100,8 @@ def _stored(df: DataFrame, path: str) -> DataFrame:
 class CrawlGraph:
     """Per-repository inputs of a crawl, derived once from the responses."""
 
-    repo_state: DataFrame  # owner, repo, accepted, fetched_at, declarations, references
-    links: DataFrame  # owner, repo -> next_owner, next_repo (distinct)
+    repositories: DataFrame  # repository (number), owner, repo, accepted, fetched_at, declarations, references
+    links: DataFrame  # repository -> next (numbers, distinct)
     documents: DataFrame  # accepted latest responses with their parsed body
     state_dir: str
 
@@ -103,124 +120,163 @@ class CrawlGraph:
         )
 
 
-def prepare_graph(responses: DataFrame, state_dir: str) -> CrawlGraph:
-    """Latest response per repository, its counts and the repositories it names."""
+def prepare_graph(requests: DataFrame, responses: DataFrame, state_dir: str) -> CrawlGraph:
+    """Number every repository that is requested, fetched or named, and link them by number."""
     latest = _stored(latest_responses(responses, parsed=True), f"{state_dir}/latest")
 
     def counted(count: Column) -> Column:
         return F.when(F.col("accepted"), count).otherwise(F.lit(0)).cast("bigint")
 
-    repo_state = latest.select(
-        "owner",
-        "repo",
+    state = F.struct(
         "accepted",
         "fetched_at",
         counted(declarations_in(F.col("doc"))).alias("declarations"),
         counted(references_in(F.col("doc"))).alias("references"),
     )
     docs = latest.filter(F.col("accepted"))
-    links = _stored(
+    named = _stored(
         explode_declarations(docs, keep=["owner", "repo"])
         .filter(non_empty(F.col("repo_owner")) & non_empty(F.col("repo_name")))
         .select("owner", "repo", F.col("repo_owner").alias("next_owner"), F.col("repo_name").alias("next_repo"))
         .distinct(),
-        f"{state_dir}/links",
+        f"{state_dir}/references",
+    )
+    others = requests.select("owner", "repo").unionByName(named.select(F.col("next_owner").alias("owner"), F.col("next_repo").alias("repo")))
+    repositories = _stored(
+        latest.select("owner", "repo", state.alias("state"))
+        .unionByName(others, allowMissingColumns=True)
+        .groupBy("owner", "repo")
+        .agg(F.max("state").alias("state"))
+        .select(F.monotonically_increasing_id().alias("repository"), "owner", "repo", "state.*"),
+        f"{state_dir}/repositories",
     )
-    return CrawlGraph(repo_state=repo_state, links=links, documents=docs, state_dir=state_dir)
+    numbers = repositories.select("repository", "owner", "repo")
+    following = numbers.toDF("next", "next_owner", "next_repo")
+    links = named.join(numbers, ["owner", "repo"]).join(following, ["next_owner", "next_repo"]).select("repository", "next")
+    return CrawlGraph(repositories=repositories, links=links, documents=docs, state_dir=state_dir)
 
 
-def crawl_keys(requests: DataFrame, unlimited: bool = False) -> DataFrame:
-    """Requests with their crawl key (seed and effective depth limit)."""
+def crawl_keys(requests: DataFrame, state_dir: str, unlimited: bool = False) -> DataFrame:
+    """Requests with the key of their crawl; requests with one seed and depth limit share it."""
     limit = (
         F.lit(NO_LIMIT)
         if unlimited
         else F.greatest(F.coalesce(F.col("max_depth"), F.lit(DEFAULT_MAX_DEPTH)), F.lit(1))
     )
-    return requests.select(
-        "request_id",
-        "owner",
-        "repo",
-        "max_depth",
-        F.col("owner").alias("seed_owner"),
-        F.col("repo").alias("seed_repo"),
-        limit.cast("int").alias("depth_limit"),
+    limited = requests.select("request_id", "owner", "repo", "max_depth", limit.cast("int").alias("depth_limit"))
+    crawls = limited.select("owner", "repo", "depth_limit").distinct().sortWithinPartitions("depth_limit")
+    number = F.monotonically_increasing_id()
+    # Numbers are dense within a partition, so crawls with one limit fill their words.
+    numbered = crawls.withColumns({"word": F.floor(number / BITS), "bit": (number % BITS).cast("int")})
+    return limited.join(_stored(numbered, f"{state_dir}/crawls"), ["owner", "repo", "depth_limit"])
+
+
+def _bucket_count(spark: SparkSession, state_dir: str) -> int:
+    """Buckets of the state in this folder; a crawl that resumes must keep them."""
+    found = [d.removeprefix("buckets-") for d in fs.list_dirs(spark, state_dir) if d.startswith("buckets-")]
+    return int(found[0] if found else spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def next_level(reached: DataFrame, links: DataFrame, depth: int, buckets: int) -> DataFrame:
+    """Repositories that crawls reach at ``depth`` + 1, from the rows reached up to ``depth``.
+
+    Both tables are bucketed by ``repository``, so neither is shuffled.
+    """
+    frontier = reached.filter((F.col("depth") == depth) & ((F.col("depth_limit") == NO_LIMIT) | (F.col("depth_limit") > depth)))
+    candidates = (
+        frontier.join(links, "repository")
+        .groupBy(F.col("next").alias("repository"), "depth_limit", "word")
+        .agg(F.bit_or("bits").alias("new"))
+        .repartition(buckets, "repository")
+    )
+    seen = reached.select("repository", "depth_limit", "word", F.col("bits").alias("old"))
+    unseen = F.coalesce(F.bit_or("new"), F.lit(0)).bitwiseAND(F.bitwise_not(F.coalesce(F.bit_or("old"), F.lit(0))))
+    return (
+        candidates.withColumn("old", F.lit(None).cast("long"))
+        .unionByName(seen.withColumn("new", F.lit(None).cast("long")))
+        .groupBy("repository", "depth_limit", "word")
+        .agg(unseen.alias("bits"))
+        .filter("bits <> 0")
+        .withColumn("depth", F.lit(depth + 1))
     )
 
 
-def traverse(requests: DataFrame, graph: CrawlGraph, state_dir: str, unlimited: bool = False) -> DataFrame:
-    """Visited repositories per crawl key with their minimum depth.
+def traverse(crawls: DataFrame, graph: CrawlGraph, state_dir: str) -> DataFrame:
+    """Repositories reached, with the bits of the crawls that first reach them at each depth.
 
-    Levels are written under ``state_dir/levels``; finished levels found there
-    are reused, so re-running after a failure continues where it stopped.
+    Levels are written under ``state_dir``; finished levels found there are reused, so
+    re-running after a failure continues where it stopped.
     """
-    spark = requests.sparkSession
-    keys = crawl_keys(requests, unlimited).select(*KEY).distinct()
-    levels_dir = f"{state_dir}/levels"
+    spark = crawls.sparkSession
+    buckets = _bucket_count(spark, state_dir)
+    where = f"{state_dir}/buckets-{buckets}"
+    seeds = (
+        crawls.join(graph.repositories.select("repository", "owner", "repo"), ["owner", "repo"])
+        .groupBy("repository", "depth_limit", "word")
+        .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
+        .withColumn("depth", F.lit(1))
+    )
 
     def level_path(depth: int) -> str:
-        return f"{levels_dir}/depth={depth:05d}"
-
-    seeds = keys.select(*KEY, F.col("seed_owner").alias("owner"), F.col("seed_repo").alias("repo"),
-                        F.lit(1).alias("depth"))
-    level_schema = "seed_owner string, seed_repo string, depth_limit int, owner string, repo string, depth int"
-    seeds = seeds.select(*KEY, "owner", "repo", F.col("depth").cast("int"))
-    paths = [_materialize(seeds, level_path(1))[0]]
-    depth = 1
-    node = KEY + ["owner", "repo"]
-
-    def read(level_paths: list[str]) -> DataFrame:
-        # One scan over every finished level, with the schema given.
-        return spark.read.schema(level_schema).parquet(*level_paths)
-
-    while True:
-        frontier = read(paths[-1:])
-        if not unlimited:
-            frontier = frontier.filter(F.col("depth") < F.col("depth_limit"))
-        # Links are read from storage at each level: Spark can then split a repository that
-        # many requests reach over several tasks.
-        candidates = frontier.join(graph.links, ["owner", "repo"]).select(
-            *KEY, F.col("next_owner").alias("owner"), F.col("next_repo").alias("repo"),
-            F.lit(0).alias("seen"),
-        )
-        # One aggregation both deduplicates candidates and drops visited nodes.
-        fresh = (
-            candidates.unionByName(read(paths).select(*node, F.lit(1).alias("seen")))
-            .groupBy(*node)
-            .agg(F.max("seen").alias("seen"))
-            .filter(F.col("seen") == 0)
-            .select(*node, F.lit(depth + 1).alias("depth"))
-        )
-        depth += 1
-        target, written = _materialize(fresh, level_path(depth))
-        if written == 0 or (written is None and read([target]).isEmpty()):
-            break
-        paths.append(target)
-    return read(paths)
+        return f"{where}/levels/depth={depth:05d}"
+
+    stored = [_materialize(graph.links.repartition(buckets, "repository"), f"{where}/links", buckets)[0]]
+    paths = [_materialize(seeds.repartition(buckets, "repository"), level_path(1), buckets)[0]]
+    links, reached = _new_table_name(), _new_table_name()
+    clustered = f"CLUSTERED BY (repository) INTO {buckets} BUCKETS LOCATION"
+    spark.sql(f"CREATE TABLE {links} (repository long, next long) USING parquet {clustered} '{stored[0]}'")
+    spark.sql(
+        f"CREATE TABLE {reached} (repository long, depth_limit int, word long, bits long, depth int) "
+        f"USING parquet PARTITIONED BY (depth) {clustered} '{where}/levels'"
+    )
+    try:
+        while True:
+            depth = len(paths)
+            spark.sql(f"ALTER TABLE {reached} ADD PARTITION (depth={depth}) LOCATION '{paths[-1]}'")
+            fresh = next_level(spark.table(reached), spark.table(links), depth, buckets)
+            target, written = _materialize(fresh, level_path(depth + 1), buckets)
+            if written == 0 or (written is None and spark.read.schema(fresh.schema).parquet(target).isEmpty()):
+                return spark.read.schema(fresh.schema).parquet(*paths)
+            paths.append(target)
+    finally:
+        spark.sql(f"DROP TABLE {links}")
+        spark.sql(f"DROP TABLE {reached}")
+
+
+def per_crawl(rows: DataFrame) -> DataFrame:
+    """Rows with the ``bits`` of several crawls as one row for each of them."""
+    numbers = F.expr(f"filter(sequence(0, {BITS - 1}), i -> (shiftrightunsigned(bits, i) & 1) = 1)")
+    return rows.withColumn("bit", F.explode(numbers)).drop("bits")
 
 
 @dataclass
 class Crawl:
-    """Results of a crawl at crawl-key grain, with the requests to fan them out to."""
+    """Results of a crawl at the grain of distinct crawls, with the requests to fan them out to."""
 
     requests: DataFrame  # request_id, owner, repo, max_depth + crawl key
-    visits: DataFrame  # key, owner, repo, depth, outcome, declarations, references
+    reached: DataFrame  # depth_limit, word, bits, owner, repo, depth, outcome, fetched_at, declarations, references
     graph: CrawlGraph
 
+    @property
+    def visits(self) -> DataFrame:
+        """One row per crawl and repository it reached."""
+        return per_crawl(self.reached)
+
+    def _expanded(self) -> DataFrame:
+        return self.reached.filter(F.col("outcome") == OUTCOME_OK).select("depth_limit", "word", "bits", "owner", "repo", "depth", "fetched_at")
+
     def keyed_edges(self) -> DataFrame:
-        """Edges per crawl key: every declaration of every expanded accepted repository."""
-        ok = self.visits.filter(F.col("outcome") == OUTCOME_OK).select(*KEY, "owner", "repo", "depth")
-        return ok.join(self.graph.graph_rows, ["owner", "repo"]).select(
-            *KEY, "parent_id", "child_id", "version", F.col("depth").cast("int").alias("depth"),
-            F.col("fetched_at").alias("detected_at"),
+        """Edges per crawl: every declaration of every expanded accepted repository."""
+        declared = self.graph.graph_rows.select("owner", "repo", "parent_id", "child_id", "version")
+        return per_crawl(self._expanded().join(declared, ["owner", "repo"])).select(
+            *KEY, "parent_id", "child_id", "version", "depth", F.col("fetched_at").alias("detected_at")
         )
 
     def keyed_components(self) -> DataFrame:
-        """Node rows per crawl key: one per expanded accepted repository and one per declaration."""
-        ok = self.visits.filter(F.col("outcome") == OUTCOME_OK)
-        repo_nodes = ok.join(self.graph.repo_state.select("owner", "repo", "fetched_at"), ["owner", "repo"]).select(
-            *KEY, *repository_node(F.col("owner"), F.col("repo"), F.col("fetched_at"))
-        )
-        package_nodes = ok.select(*KEY, "owner", "repo").join(self.graph.graph_rows, ["owner", "repo"]).select(
+        """Node rows per crawl: one per expanded accepted repository and one per declaration."""
+        ok = self._expanded()
+        repo_nodes = per_crawl(ok).select(*KEY, *repository_node(F.col("owner"), F.col("repo"), F.col("fetched_at")))
+        package_nodes = per_crawl(ok.drop("fetched_at").join(self.graph.graph_rows, ["owner", "repo"])).select(
             *KEY,
             F.col("child_id").alias("id"),
             "purl",
@@ -232,7 +288,7 @@ class Crawl:
         return repo_nodes.unionByName(package_nodes)
 
     def fan_out(self, keyed: DataFrame) -> DataFrame:
-        """Attach request ids to rows computed per crawl key."""
+        """Attach request ids to rows computed per crawl."""
         return self.requests.select("request_id", *KEY).join(keyed, KEY).drop(*KEY)
 
 
@@ -241,21 +297,25 @@ def crawl(requests: DataFrame, responses: DataFrame, state_dir: str | None = Non
     """Run the breadth-first crawl for every request (depth limits ignored when ``unlimited``)."""
     spark = requests.sparkSession
     state_dir = state_dir or workspace(spark, "crawl")
-    graph = prepare_graph(responses, state_dir)
-    visits = traverse(requests, graph, state_dir, unlimited)
-    described = visits.join(graph.repo_state, ["owner", "repo"], "left").select(
-        *KEY,
+    graph = prepare_graph(requests, responses, state_dir)
+    keyed = crawl_keys(requests, state_dir, unlimited)
+    reached = traverse(keyed.select("owner", "repo", *KEY).distinct(), graph, state_dir)
+    described = reached.join(graph.repositories, "repository").select(
+        "depth_limit",
+        "word",
+        "bits",
         "owner",
         "repo",
-        F.col("depth").cast("int").alias("depth"),
+        "depth",
         F.when(F.col("accepted").isNull(), F.lit(OUTCOME_MISSING))
         .when(F.col("accepted"), F.lit(OUTCOME_OK))
         .otherwise(F.lit(OUTCOME_FAILED))
         .alias("outcome"),
-        F.coalesce(F.col("declarations"), F.lit(0)).cast("bigint").alias("declarations"),
-        F.coalesce(F.col("references"), F.lit(0)).cast("bigint").alias("references"),
+        "fetched_at",
+        F.coalesce(F.col("declarations"), F.lit(0)).alias("declarations"),
+        F.coalesce(F.col("references"), F.lit(0)).alias("references"),
     )
-    return Crawl(requests=crawl_keys(requests, unlimited), visits=described, graph=graph)
+    return Crawl(requests=keyed, reached=described, graph=graph)
 
 
 # --- reports over a crawl -------------------------------------------------------------------
@@ -353,8 +413,8 @@ def crawl_vulnerability_report(c: Crawl, advisories: DataFrame, packages: DataFr
     named = advisory_packages_by_name(advisories, packages)
     declared = c.graph.graph_rows.select("owner", "repo", "parent_id", "purl", "packageName", "ecosystem").distinct()
     findings = declared.join(named, ["packageName", "ecosystem"]).drop("packageName", "ecosystem")
-    ok = c.visits.filter(F.col("outcome") == OUTCOME_OK).select(*KEY, "owner", "repo", "depth")
-    per_key = ok.join(findings, ["owner", "repo"]).groupBy(*KEY, "purl", "advisory_id").agg(
+    ok = c.reached.filter(F.col("outcome") == OUTCOME_OK).select("depth_limit", "word", "bits", "owner", "repo", "depth")
+    per_key = per_crawl(ok.join(findings, ["owner", "repo"])).groupBy(*KEY, "purl", "advisory_id").agg(
         F.min("depth").cast("int").alias("min_depth"),
         F.count_distinct("parent_id").alias("repositories"),
         label_for_rank(F.max("rank")).alias("worst_severity"),

@@ -35,7 +35,7 @@ def _responses(spark, repos):
 
     rows = []
     for i, (owner, repo, status, body) in enumerate(repos):
-        rows.append((i + 1, owner, repo, dt.datetime(2026, 1, 1, 0, 0, i), status, body))
+        rows.append((i + 1, owner, repo, dt.datetime(2026, 1, 1) + dt.timedelta(seconds=i), status, body))
     return spark.createDataFrame(rows, RESPONSES)
 
 
@@ -265,3 +265,37 @@ def test_components_and_summary_match_plain_bfs(spark, scale):
     summary = {r.request_id: (r.effective_depth, r.seed_outcome, r.repositories, r.expanded_ok, r.edges, r.packages)
                for r in jobs.crawl_request_summary(spark, root).collect()}
     assert summary == want_summary
+
+
+def test_a_level_shuffles_only_its_candidates(spark, scratch, monkeypatch):
+    plans = []
+    step = crawl_ops.next_level
+
+    def watched(*args):
+        found = step(*args)
+        plans.append(found._jdf.queryExecution().executedPlan().toString())
+        return found
+
+    monkeypatch.setattr(crawl_ops, "next_level", watched)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        responses = _responses(spark, [("o", "A", 200, _body([("setup.py", [("b", "", ("o", "B"))])]))])
+        crawl_ops.crawl(_requests(spark, [("o", "A", 3)]), responses, state_dir=scratch)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for plan in plans:
+        # Combined candidates go to their buckets; links and reached rows are read where they lie.
+        assert plan.count("Exchange") == 2 and plan.count("Bucketed: true") == 3
+        assert plan.index("Exchange") < plan.index("SortMergeJoin") and "Exchange" not in plan[plan.index("SortMergeJoin") :]
+
+
+def test_more_crawls_than_fit_one_word(spark, scratch):
+    # A chain of made-up repositories, each requested at two depth limits.
+    n = 150
+    responses = _responses(spark, [("o", f"r{i}", 200, _body([("setup.py", [("p", "", ("o", f"r{i + 1}"))])])) for i in range(n)])
+    requests = _requests(spark, [("o", f"r{i}", limit) for i in range(n) for limit in (2, 4)])
+    found = crawl_ops.crawl(requests, responses, state_dir=scratch)
+    assert found.reached.count() < n * 6 / 2
+    visits = Counter((r.request_id, r.depth) for r in crawl_ops.crawl_visits(found).collect())
+    want = {(2 * i + j + 1, d): 1 for i in range(n) for j, limit in enumerate((2, 4)) for d in range(1, limit + 1) if i + d - 1 <= n}
+    assert visits == want
