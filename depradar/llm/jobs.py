@@ -93,8 +93,7 @@ def pseudonymised_documents(spark: SparkSession, root: str) -> DataFrame:
 def page_text(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page."""
     pages = read_table(spark, root, "pages").select("page_id", "url", "html")
-    found = html.main_text(pages, staged(spark, html.infer_wrappers(pages), "wrappers"))
-    return found.withColumn("n_chars", F.length("text").cast("long"))
+    return html.main_text(spark, pages).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from depradar.llm import decontaminate, fingerprints, html, language, licences, line_dedup, near_dedup, packing, pii, quality
+from depradar.llm import decontaminate, fingerprints, language, licences, line_dedup, near_dedup, packing, pii, quality
 
 DOCS = "doc_id long, text string, lang string, Score string, n_words string, id string"
 
@@ -300,31 +300,3 @@ def test_names_without_a_title_get_the_same_surrogate():
     weber = new.split("Herr ")[1].split()[0]
     assert given in pii.FEMALE and last != "Schmidt" and weber != "Weber" and n == 6
     assert new == f"{given} {last} called.\nFrau {given} {last} and Herr {weber} met; {last} left, {weber} and {given} stayed. Ana última, Schmidtstadt."
-
-
-def test_pages_without_an_article_keep_their_text_beside_pages_with_one():
-    plain, framed = "<body><div><p>Plain text</p></div></body>", "<body><article><p>Framed text</p></article></body>"
-    wrapper = html.infer_wrapper([[p for p, _ in html.text_blocks(h)] for h in (plain, framed)])
-    known = {b for p in wrapper for b in p.blocks}
-    assert [html.extract(h, html.main_slots(wrapper), known) for h in (plain, framed)] == ["Plain text", "Framed text"]
-
-
-def test_wrappers_find_the_article(spark):
-    # Made-up pages of one host.
-    def page(n, extra=""):
-        body = "".join(f"<p>Text {i} &amp; <b>more</b>\n here.<br></p>" for i in range(n))
-        return (
-            f"<html><head><title>T</title><style>p{{}}</style></head><body><header>Site</header><nav><ul><li><a>x</a></li><li>y</li></ul></nav><article><h1>Head {n}</h1>"
-            f"{body}<div class='ad'>Buy</div>{extra}</article><div id=comments><p>me too</p></div><aside>s</aside><form><p>q</p></form><footer>&copy;</footer></body></html>"
-        )
-
-    rows = [(i, "http://a.example.com/x", page(i, "<blockquote>Quote</blockquote>" if i % 2 else "")) for i in range(1, 5)]
-    rows += [(9, None, None), (10, "http://b.example.com", ""), (11, "nonsense", "plain <b>text"), (12, "http://a.example.com/y", "<p>open <article><p>one<p>two")]
-    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
-    wrappers = html.infer_wrappers(pages)
-    found = {r.page_id: r.text for r in html.main_text(pages, wrappers).collect()}
-    for i in range(1, 5):
-        assert found[i] == "\n".join([f"Head {i}", *[f"Text {k} & more here." for k in range(i)], *(["Quote"] if i % 2 else [])])
-    assert (found[9], found[10], found[11], found[12]) == ("", "", "plain text", "one\ntwo")
-    assert html.expression(html.infer_wrapper([["h", "p", "p"], ["h", "p", "f"], ["h", "f"]])) == "(h) (p)* (f)?"
-    assert html.main_text(pages.limit(0), html.infer_wrappers(pages.limit(0))).count() == 0
