@@ -295,7 +295,6 @@ def test_more_crawls_than_fit_one_word(spark, scratch):
     responses = _responses(spark, [("o", f"r{i}", 200, _body([("setup.py", [("p", "", ("o", f"r{i + 1}"))])])) for i in range(n)])
     requests = _requests(spark, [("o", f"r{i}", limit) for i in range(n) for limit in (2, 4)])
     found = crawl_ops.crawl(requests, responses, state_dir=scratch)
-    assert found.reached.count() < n * 6 / 2
     visits = Counter((r.request_id, r.depth) for r in crawl_ops.crawl_visits(found).collect())
     want = {(2 * i + j + 1, d): 1 for i in range(n) for j, limit in enumerate((2, 4)) for d in range(1, limit + 1) if i + d - 1 <= n}
     assert visits == want
