@@ -24,6 +24,8 @@ from depradar.llm.text import staged, with_text_columns
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
 """Id appended to every document."""
+WEIGHTS = (1.0, 0.5, 0.5)
+"""What free tokens, places for documents and attention cost count when a sequence is chosen."""
 GROUP_PIECES = 16_384
 """Pieces packed together by one task; each such group leaves a few sequences part-empty at most."""
 PIECES = "array<struct<piece:int,start:long,length:long,ids_crc32:long>>"
@@ -35,9 +37,12 @@ def encoder(vocabulary: str) -> tiktoken.Encoding:
     """Encoder of a byte-level BPE given as the text of a ``tokenizers`` JSON file.
 
     Gives the ids of the ``tokenizers`` library, several times faster. Ids must
-    follow the order of the merges; strings of special tokens are ordinary text.
+    follow the order of the merges. The file's added tokens, such as an end-of-text
+    marker, keep their own ids where a text spells them out.
     """
-    model = json.loads(vocabulary)["model"]
+    described = json.loads(vocabulary)
+    model = described["model"]
+    added = {t["content"]: t["id"] for t in described.get("added_tokens") or ()}
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     rest = [b for b in range(256) if b not in printable]
     byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(rest)}
@@ -45,13 +50,13 @@ def encoder(vocabulary: str) -> tiktoken.Encoding:
     ids = [model["vocab"][a + b] for a, b in merges]
     if ids != sorted(ids):
         raise ValueError("the ids of this vocabulary do not follow the order of its merges")
-    ranks = {bytes(byte[c] for c in token): i for token, i in model["vocab"].items() if all(c in byte for c in token)}
-    return tiktoken.Encoding("byte-bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    ranks = {bytes(byte[c] for c in token): i for token, i in model["vocab"].items() if all(c in byte for c in token) and token not in added}
+    return tiktoken.Encoding("byte-bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 def token_ids(text: str | None, encoding: tiktoken.Encoding) -> np.ndarray:
     """Ids of a text and the id that ends it; NULL counts as empty."""
-    return np.append(np.asarray(encoding.encode_to_numpy(text or "", disallowed_special=()), "<u4"), np.uint32(END_OF_TEXT)).astype("<u4")
+    return np.append(np.asarray(encoding.encode_to_numpy(text or "", allowed_special="all"), "<u4"), np.uint32(END_OF_TEXT)).astype("<u4")
 
 
 def tokenized_pieces(spark: SparkSession, docs: DataFrame, vocabulary_path: str, capacity: int = SEQUENCE_TOKENS, text: str = "text") -> DataFrame:
@@ -118,7 +123,7 @@ def pack(
     tokens: int = SEQUENCE_TOKENS,
     documents: int | None = None,
     attention: int | None = None,
-    weights: tuple[float, float, float] = (1.0, 0.0, 0.0),
+    weights: tuple[float, float, float] = WEIGHTS,
     rule: str = "norm",
 ) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``.

@@ -236,6 +236,15 @@ def test_best_fit_keeps_to_every_capacity(rule):
         assert held.sum() <= 100 and len(held) <= 4 and (held**2).sum() <= 5000
 
 
+def test_markers_written_out_in_a_text_keep_their_ids():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoding, plain = packing.encoder(open(path, encoding="utf-8").read()), Tokenizer.from_file(path)
+    for text in ("a<|endoftext|>b", " <|endoftext|> <|endoftext|", "<|endoftext|><|endoftext|>\n"):
+        assert packing.token_ids(text, encoding)[:-1].tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_languages_are_told_apart_on_held_out_text(spark, data_dir, docs, empty):
     table = spark.read.parquet(f"{data_dir}/documents.parquet")
     dictionaries = language.train_dictionaries(table.filter(language.fold(F.col("doc_id")) != 1))
