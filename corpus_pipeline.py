@@ -21,36 +21,42 @@ MOST_HIT = 0.5
 """A document with more than this share of its words in benchmark passages is removed as a whole."""
 
 
-def _documents(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """The columns of the documents table, with the length of the text as it now is."""
-    return docs.withColumn("n_chars", F.length("text").cast("long")).select(*columns)
+def _packed(docs: DataFrame) -> DataFrame:
+    """Documents with all columns but id and text in one, so that no operator's columns can clash with them."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("_others"))
+
+
+def _unpacked(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again, with ``n_chars`` as the length of the text as it now is."""
+    length = F.length("text").cast("long").alias("n_chars")
+    return found.select(*[c if c in ("doc_id", "text") else length if c == "n_chars" else F.col(f"_others.`{c}`") for c in docs.columns])
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the documents that importance resampling towards good labelled text selects."""
+    """Keep the documents that importance resampling towards good labelled text selects; NULL texts are judged as empty ones."""
     model = quality.fit(spark, docs, good_labels(read_table(spark, root, "labels")))
     scores = staged(spark, quality.with_weights(spark, docs.select("doc_id", "text"), model).drop("text"), "quality_scores")
     least = quality.selection_threshold(scores)
-    return quality.with_weights(spark, docs, model).filter(F.col("sampling_key") >= least).select(*docs.columns)
+    return _unpacked(quality.with_weights(spark, _packed(docs), model).filter(F.col("sampling_key") >= least), docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Remove lines that repeat an earlier document's, and documents that have no text left."""
-    found = line_dedup.remove_repeated_lines(spark, docs)
-    return _documents(found.filter((F.col("n_removed") == 0) | F.col("text").rlike(r"\S")), docs.columns)
+    """Remove lines that repeat an earlier document's, and documents that have no text left by that; NULL texts stay."""
+    found = line_dedup.remove_repeated_lines(spark, _packed(docs))
+    return _unpacked(found.filter((F.col("n_removed") == 0) | F.col("text").rlike(r"\S")), docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    kept = near_dedup.near_duplicates(spark, docs).filter("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").select(*docs.columns)
+    """Keep one document of each group of near copies; documents without words, or without an id, stay."""
+    kept = near_dedup.near_duplicates(spark, docs.select("doc_id", "text")).filter("kept").select(F.col("doc_id").alias("_kept")).distinct()
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").select(*[f"`{c}`" for c in docs.columns])
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut benchmark passages out of documents, and remove documents that mostly consist of them."""
-    marked = decontaminate.mark_contamination(spark, docs, read_table(spark, root, "benchmark"))
-    left = decontaminate.cut_spans(marked.filter(F.col("n_hit") <= MOST_HIT * F.col("n_words")))
-    return _documents(left, docs.columns)
+    """Cut benchmark passages out of documents, and remove documents that mostly consist of them; NULL texts stay."""
+    marked = decontaminate.mark_contamination(spark, _packed(docs), read_table(spark, root, "benchmark"))
+    return _unpacked(decontaminate.cut_spans(marked.filter(F.col("n_hit") <= MOST_HIT * F.col("n_words"))), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
