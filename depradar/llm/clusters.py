@@ -24,7 +24,7 @@ FAMILY_BYTES = 12 << 20
 """Content of a family compared in one block."""
 
 Near = Callable[[int], np.ndarray]
-"""For an item's number, a mask of the items near to it."""
+"""For an item's number, the numbers of the items near to it."""
 
 
 def linked_components(spark: SparkSession, likely: DataFrame, contents: Callable[[DataFrame], DataFrame], linked: Callable[[list[bytes]], Near]) -> DataFrame:
@@ -139,5 +139,5 @@ def _joined(size: int, near: Near) -> np.ndarray:
     forest = Forest(size)
     for i in range(size):
         if i == 0 or forest.label[i] != forest.label[0]:
-            forest.join(np.flatnonzero(near(i)))
+            forest.join(near(i))
     return forest.label

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,10 @@ from depradar.llm.text import slices, staged
 EDITS = 2
 MIN_CHARS = 20
 """Shorter lines repeat by nature and are left alone."""
+CROWD = 64
+"""Lines that are compared with each other without looking for further segments in common."""
+SHORT = 8
+"""Remainders up to this length are matched by leaving characters out, as segments of them say little."""
 
 
 def line_id(line: str) -> int:
@@ -122,9 +127,80 @@ def _contents(min_chars: int):
     return run
 
 
-def _alike(contents: list[bytes], edits: int) -> Near:
+def _variants(text: str, edits: int) -> set[str]:
+    """``text`` and what is left of it without up to ``edits`` characters."""
+    found = last = {text}
+    for _ in range(edits):
+        last = {t[:i] + t[i + 1 :] for t in last for i in range(len(t))}
+        found = found | last
+    return found
+
+
+def _remainders(texts: list[str], begins: list[int], size: int) -> list[str]:
+    """What is left of texts with an equal segment of ``size`` characters, without what all have next to it or at their ends."""
+    left, right = [t[:a] for t, a in zip(texts, begins)], [t[a + size :] for t, a in zip(texts, begins)]
+
+    def without_common(parts: list[str]) -> list[str]:
+        for _ in range(2):
+            n = len(commonprefix(parts))
+            parts = [p[n:][::-1] for p in parts]
+        return parts
+
+    return [f"{a}\0{b}" for a, b in zip(without_common(left), without_common(right))]
+
+
+def candidate_groups(texts: list[str], edits: int, crowd: int = CROWD, depth: int = 8) -> list[np.ndarray]:
+    """Groups of numbers of texts, at least one of which holds both texts of each pair within ``edits`` edits.
+
+    Texts that share a segment meet. Where more than ``crowd`` do, such as lines with one
+    beginning, what remains of them without their common parts must share a segment again.
+    Cutting an equal segment out of two copies leaves copies, so none is lost.
+    """
+    if len(texts) <= crowd or not depth:
+        return [np.arange(len(texts))]
+    keys, owners, begins, sizes = [], [], [], []
+    for n, t in enumerate(texts):
+        own = {hash((seed, t[a:b])): (a, b - a) for a, b, seed in probes(len(t), edits)} if len(t) > SHORT else {}
+        if len(t) <= SHORT + edits:
+            own.update(dict.fromkeys(map(hash, _variants(t, edits)), (0, 0)))
+        keys += own
+        owners += [n] * len(own)
+        begins += [a for a, _ in own.values()]
+        sizes += [size for _, size in own.values()]
+    order = np.argsort(np.array(keys, np.int64), kind="stable")
+    sorted_keys = np.array(keys, np.int64)[order]
+    edges = np.flatnonzero(np.concatenate([[True], sorted_keys[1:] != sorted_keys[:-1], [True]]))
+    owner = np.array(owners)
+    found, seen = [], set()
+    shared = np.flatnonzero(np.diff(edges) > 1)
+    for a, b in zip(edges[shared].tolist(), edges[shared + 1].tolist()):
+        group = owner[order[a:b]]
+        size = sizes[order[a]]
+        if b - a > crowd and size > 1:
+            rest = _remainders([texts[n] for n in group], [begins[x] for x in order[a:b]], size)
+            mark = hash((group.tobytes(), *rest))
+            if mark not in seen:
+                seen.add(mark)
+                found += [group[g] for g in candidate_groups(rest, edits, crowd, depth - 1)]
+        else:
+            found.append(group)
+    return found
+
+
+def near_lines(contents: list[bytes], edits: int) -> Near:
+    """For a line's number, those of all lines within ``edits`` edits of it."""
     lines = [c.decode() for c in contents]
-    return lambda i: np.array([edit_distance(lines[i], x, edits) <= edits for x in lines])
+    groups = candidate_groups(lines, edits)
+    member = np.concatenate([np.zeros(0, np.int64), *groups])
+    group = np.repeat(np.arange(len(groups)), [len(g) for g in groups])
+    order = np.argsort(member, kind="stable")
+    first = np.searchsorted(member[order], np.arange(len(lines) + 1))
+
+    def near(i: int) -> np.ndarray:
+        met = np.unique(np.concatenate([[i], *(groups[g] for g in group[order[first[i] : first[i + 1]]])]))
+        return np.array([j for j in met.tolist() if edit_distance(lines[i], lines[j], edits) <= edits])
+
+    return near
 
 
 def line_classes(spark: SparkSession, docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS, text: str = "text") -> DataFrame:
@@ -136,7 +212,7 @@ def line_classes(spark: SparkSession, docs: DataFrame, edits: int = EDITS, min_c
         return lines.join(rows.hint("merge"), "id").dropDuplicates(["id"])
 
     likely = met_in_buckets(texts.mapInArrow(_keyed(edits, min_chars), "bucket long, id long"))
-    found = linked_components(spark, likely, contents, partial(_alike, edits=edits))
+    found = linked_components(spark, likely, contents, partial(near_lines, edits=edits))
     return found.select(F.col("node").alias("line"), F.col("component").alias("line_class"))
 
 

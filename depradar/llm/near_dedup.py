@@ -89,7 +89,7 @@ def _likely(sketches: list[bytes], threshold: int) -> Near:
     """Signatures that agree in nearly ``threshold`` percent or more."""
     values = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(sketches), _VALUES)
     least = (threshold / 100 - _SLACK) * _VALUES
-    return lambda i: (values == values[i]).sum(1) >= least
+    return lambda i: np.flatnonzero((values == values[i]).sum(1) >= least)
 
 
 def _linked(contents: list[bytes], threshold: int) -> Near:
@@ -105,7 +105,7 @@ def _linked(contents: list[bytes], threshold: int) -> Near:
         wanted[own] = True
         common = np.add.reduceat(wanted[codes], starts, dtype=np.int64)
         wanted[own] = False
-        return 100 * common >= threshold * (sizes + sizes[i] - common)
+        return np.flatnonzero(100 * common >= threshold * (sizes + sizes[i] - common))
 
     return near
 

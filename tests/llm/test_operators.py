@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import defaultdict
 
@@ -309,3 +310,33 @@ def test_names_without_a_title_get_the_same_surrogate():
     weber = new.split("Herr ")[1].split()[0]
     assert given in pii.FEMALE and last != "Schmidt" and weber != "Weber" and n == 6
     assert new == f"{given} {last} called.\nFrau {given} {last} and Herr {weber} met; {last} left, {weber} and {given} stayed. Ana última, Schmidtstadt."
+
+
+def test_crowded_lines_meet_all_their_near_copies():
+    rng = random.Random(6)
+
+    def change(text):
+        for _ in range(rng.randrange(3)):
+            at = rng.randrange(len(text) + 1)
+            text = text[:at] + rng.choice(["", "x", "y"]) + text[at + rng.randrange(2) :]
+        return text
+
+    # Made-up templates whose lines differ at the end, at the beginning, around the middle, or in a few characters.
+    templates = ["Copyright notice for the year {}", "{} is the name of this page here", "User {} has logged in at {}", "Page {}"]
+    lines = [t.format(*(str(rng.randrange(10 ** rng.choice([2, 9]))) for _ in range(2))) for t in templates for _ in range(60)]
+    lines = list(dict.fromkeys([*lines, *map(change, lines)]))
+    near = line_dedup.near_lines([x.encode() for x in lines], 2)
+    groups = line_dedup.candidate_groups(lines, 2, crowd=8)
+    met = {(a, b) for g in groups for a in g.tolist() for b in g.tolist()}
+    for i, line in enumerate(lines):
+        want = [j for j, x in enumerate(lines) if line_dedup.edit_distance(line, x, 2) <= 2]
+        assert near(i).tolist() == want and all((i, j) in met for j in want if j != i)
+
+
+def test_lines_with_one_beginning_take_time_in_proportion():
+    rng = random.Random(2)
+    lines = [f"Copyright notice for the year {''.join(rng.choices('abcdefghij0123456789', k=24))}".encode() for _ in range(30_000)]
+    begin = time.process_time()
+    near = line_dedup.near_lines(lines, 2)
+    assert all(near(i).tolist() == [i] for i in range(len(lines)))
+    assert time.process_time() - begin < 120
