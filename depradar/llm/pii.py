@@ -19,11 +19,25 @@ from pyspark.sql import DataFrame
 from depradar.llm.text import with_text_columns
 
 # Common given names, by the gender they suggest.
-FEMALE = "Ana Anna Carmen Claire Elena Emma Ingrid Julia Laura Lucia Maria Marie Sarah Sofia Sophie Ursula".split()
-MALE = "Antonio Carlos David Hans James Jean John Jorge Klaus Louis Lukas Michael Paul Peter Pierre Thomas".split()
+FEMALE = (
+    "Alice Ana Andrea Anna Anne Barbara Camille Carmen Caroline Catherine Charlotte Chloe Claire Claudia Elena Elizabeth Emily Emma Eva Helen Ingrid Isabel Jennifer"
+    " Jessica Julia Karen Katharina Laura Lea Linda Lisa Lucia Manon Margaret Maria Marie Marta Mary Monika Nancy Nathalie Patricia Petra Pilar Sabine Sandra Sarah"
+    " Sofia Sophie Susan Susanne Teresa Ursula"
+).split()
+MALE = (
+    "Alejandro Alexander Andreas Andrew Anthony Antoine Antonio Carlos Charles Christian Christopher Daniel David Diego Edward Felix Fernando Francisco George Hans"
+    " Henri Jacques James Javier Jean John Jorge Jose Joseph Juan Julien Klaus Louis Lukas Manuel Mark Markus Martin Matthew Michael Miguel Nicolas Pablo Paul Pedro"
+    " Peter Philippe Pierre Richard Robert Stefan Steven Thomas William Wolfgang"
+).split()
 # Forms of address that come before a name, by gender.
 FEMALE_TITLES = "Mrs Ms Miss Frau Mme Madame Mlle Sra Señora Doña".split()
 MALE_TITLES = "Mr Herr Monsieur Sr Señor Don".split()
+OTHER_TITLES = "Dr Prof Professor".split()
+# Capitalised words that may follow a name but are none: days and months.
+_DATES = (
+    "Monday Tuesday Wednesday Thursday Friday Saturday Sunday January February March April May June July August September October November December"
+    " Montag Dienstag Mittwoch Donnerstag Freitag Samstag Sonntag Januar Februar März Mai Juni Juli Oktober Dezember"
+).split()
 
 _NAME = r"[^\W\d_a-z][^\W\d_]+"
 _GIVEN = "|".join(FEMALE + MALE)
@@ -31,16 +45,22 @@ _CAPITALS = "".join(c for c in map(chr, range(0x2000)) if c.isupper())
 PATTERN = re.compile(
     rf"""(?P<email>(?<![\w.+-])[\w.+-]*\w@[\w-]+(?:\.[\w-]+)+)
     |(?P<secret>(?<![0-9A-Za-z])(?:[0-9a-f]{{32,}}|[0-9A-F]{{32,}})(?![0-9A-Za-z]))
+    |(?P<token>(?<!\w)(?:AKIA[0-9A-Z]{{16}}|gh[oprsu]_[0-9A-Za-z]{{36,}})(?!\w))
     |(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){{3}}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\w))
-    |(?P<phone>(?<![\w+])(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)|\d{{2,4}})[ .-]\d{{3,4}}[ .-]\d{{3,4}}(?!\w))
+    |(?P<ipv6>(?<![\w:])(?=[0-9a-fA-F:]*\d)(?:(?:[0-9a-fA-F]{{1,4}}:){{7}}[0-9a-fA-F]{{1,4}}|(?:[0-9a-fA-F]{{1,4}}:){{1,6}}(?::[0-9a-fA-F]{{1,4}}){{1,6}})(?![\w:]))
+    |(?P<iban>(?<!\w)[A-Z]{{2}}\d\d(?:\ ?[0-9A-Z]{{4}}){{3,7}}(?:\ ?[0-9A-Z]{{1,3}})?(?!\w))
+    |(?P<ssn>(?<![\w-])\d{{3}}-\d\d-\d{{4}}(?![\w-]))
+    |(?P<phone>(?<![\w+])(?:(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)|\d{{2,4}})[ .-]\d{{3,4}}[ .-]\d{{3,4}}|0\d(?:[ .-]\d\d){{4}}
+        |(?=\+(?:[ .()-]*\d){{8,15}}(?!\w))\+\d{{1,3}}(?:[ .-]?(?:\(\d{{1,4}}\)|\d+)){{1,7}})(?!\w))
     |(?P<card>(?<!\w)\d(?:[ -]?\d){{12,18}}(?!\w))
-    |(?P<person>(?<!\w)(?:(?:{"|".join(FEMALE_TITLES + MALE_TITLES)})\.?\ {_NAME}(?:\ {_NAME})?|(?:{_GIVEN})(?:\ (?:{_GIVEN}))?\ [{_CAPITALS}][^\W\d_]+))""",
+    |(?P<person>(?<!\w)(?:(?:{"|".join(FEMALE_TITLES + MALE_TITLES + OTHER_TITLES)})\.?\ {_NAME}(?:\ (?!(?:{"|".join(_DATES)})\b){_NAME})?
+        |(?:{_GIVEN})(?:\ (?:{_GIVEN}))?\ (?!(?:{"|".join(_DATES)})\b)[{_CAPITALS}][^\W\d_]+))""",
     re.X,
 )
 _SEED = re.compile("[0-9@]")
 _MENTION = re.compile(rf"(?<!\w){_NAME}(?!\w)")
-_TITLES = frozenset(FEMALE_TITLES + MALE_TITLES)
-_BEFORE_NAMES = [t + end for t in FEMALE_TITLES + MALE_TITLES for end in (" ", ". ")] + [n + " " for n in FEMALE + MALE]
+_TITLES = frozenset(FEMALE_TITLES + MALE_TITLES + OTHER_TITLES)
+_BEFORE_NAMES = [t + end for t in FEMALE_TITLES + MALE_TITLES + OTHER_TITLES for end in (" ", ". ")] + [n + " " for n in FEMALE + MALE]
 _DIGITS, _LEADING, _HEX, _HEX_UPPER = "0123456789", "123456789", "0123456789abcdef", "0123456789ABCDEF"
 _ALPHABETS = [
     "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "àâäáãåèéêëìíîïòóôöõùúûüñç", "ÀÂÄÁÃÅÈÉÊËÌÍÎÏÒÓÔÖÕÙÚÛÜÑÇ",
@@ -126,20 +146,35 @@ def _card(value: str, key: bytes) -> str:
 
 
 def _person(value: str, key: bytes) -> str:
-    names = value.split(" ")
-    out = [names.pop(0)] if names[0].rstrip(".") in _TITLES else []
-    listed = FEMALE if (out[0].rstrip(".") in FEMALE_TITLES if out else names[0] in FEMALE) else MALE
-    for i, name in enumerate(names):
-        if i == 0 and len(names) > 1 and name in listed:
+    """Titles stay; each name has one surrogate wherever it stands, and listed given names one of their gender."""
+    out = []
+    for name in value.split(" "):
+        if not out and name.rstrip(".") in _TITLES:
+            out.append(name)
+            continue
+        listed = next((names for names in (FEMALE, MALE) if name in names), None)
+        if listed:
             out.append(listed[_shuffled([listed.index(name)], [len(listed)], key, "given")[0]])
             continue
         moved = _text(name, key, "name", _letters_and_digits)
-        while moved in listed:
+        while moved in FEMALE or moved in MALE:
             moved = _text(moved, key, "name", _letters_and_digits)
         out.append(moved)
     return " ".join(out)
 
 
+def _iban(value: str, key: bytes) -> str:
+    """Country, format and validity stay: the check digits follow the new number if they were right."""
+    plain = value.replace(" ", "")
+
+    def check(number: str) -> str:
+        return f"{98 - int(''.join(str(int(c, 36)) for c in number + plain[:2] + '00')) % 97:02d}"
+
+    body = _text(plain[4:], key, "iban", _letters_and_digits)
+    rest = iter(plain[:2] + (check(body) if check(plain[4:]) == plain[2:4] else plain[2:4]) + body)
+    return "".join(c if c == " " else next(rest) for c in value)
+
+
 @lru_cache(maxsize=100_000)
 def surrogate(kind: str, value: str, key: bytes) -> str:
     """Replacement of an entity: of the same type and format, and different for different entities."""
@@ -151,10 +186,18 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
         return ".".join(map(str, _shuffled([int(x) for x in value.split(".")], [256] * 4, key, "ip")))
     if kind == "secret":
         return _text(value, key, "secret", lambda _, c: _HEX_UPPER if value.upper() == value else _HEX)
+    if kind == "token":
+        return value[:4] + _text(value[4:], key, "token", _letters_and_digits)
+    if kind == "ipv6":
+        return _text(value, key, "ipv6", lambda _, c: _DIGITS if c in _DIGITS else _HEX[10:] if c in _HEX else _HEX_UPPER[10:])
+    if kind == "iban":
+        return _iban(value, key)
+    if kind == "ssn":
+        return _text(value, key, "ssn", lambda _, c: _DIGITS)
     if kind == "phone":
         start = re.match(r"\+\d{1,3}(?=\D)", value)
         fixed = start.end() if start else 0
-        return value[:fixed] + _text(value[fixed:], key, "phone", lambda _, c: None if c not in _DIGITS else _DIGITS if c == "0" else _LEADING)
+        return value[:fixed] + _text(value[fixed:], key, "phone", lambda i, c: None if c not in _DIGITS or (i == 0 and c == "0") else _DIGITS if c == "0" else _LEADING)
     return _card(value, key) if kind == "card" else _person(value, key)
 
 
