@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from depradar import schemas
 from depradar.operators import advisories as adv
 from depradar.operators import crawl as crawl_ops
-from depradar.operators import exposure, graph, manifests, responses
+from depradar.operators import dependents, exposure, graph, manifests, responses
 from depradar.operators.typed import typed_components as to_typed_components
 from depradar.operators.typed import typed_relations as to_typed_relations
 from depradar.plans import findings, gold, reports
@@ -289,6 +289,11 @@ def transitive_exposure(spark: SparkSession, root: str) -> DataFrame:
     return exposure.transitive_exposure(*(_t(spark, root, name) for name in ("manifest_responses", "advisories", "advisory_packages")))
 
 
+def transitive_dependents(spark: SparkSession, root: str) -> DataFrame:
+    """How far a compromised repository would spread: its direct dependents, and an estimate of all."""
+    return dependents.transitive_dependents(_t(spark, root, "manifest_responses"))
+
+
 def remediation_history(spark: SparkSession, root: str) -> DataFrame:
     """When each repository first declared an affected package version, and when it stopped."""
     return findings.remediation_history(*(_t(spark, root, name) for name in ("manifest_responses", "advisories", "advisory_packages")))
