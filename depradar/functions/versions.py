@@ -79,6 +79,16 @@ def releases_within(text: Column, shorthand: bool = False) -> Column:
     return F.aggregate(F.transform(F.split(text, ","), interval), _everything(), both)
 
 
+def release_cut(text: Column) -> Column:
+    """The cut just after a release; NULL for any other text, spaces included."""
+    return F.when(text.rlike(rf"\A{_RELEASE}\z"), _cut(_release(text), 1))
+
+
+def holds_release(interval: Column, cut: Column) -> Column:
+    """Whether an interval holds the release just before ``cut``."""
+    return (interval["lower"] < cut) & (interval["upper"] >= cut)
+
+
 def version_verdict(allowed: Column, vulnerable: Column) -> Column:
     """Whether the releases a requirement allows lie in a vulnerable range: one of :data:`VERDICTS`.
 

@@ -518,6 +518,12 @@ def version_checked_findings(spark: SparkSession, root: str) -> DataFrame:
     return findings.version_checked_findings(rels, comps, _t(spark, root, "advisories"), _t(spark, root, "advisory_packages"))
 
 
+def upgrade_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The release each repository should move an affected package to, so that no known advisory applies."""
+    comps, rels = _silver(spark, root)
+    return findings.upgrade_plan(rels, comps, _t(spark, root, "advisories"), _t(spark, root, "advisory_packages"))
+
+
 def repo_vulnerability_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per repository: advisories, packages, findings, unpatched findings and worst severity."""
     return reports.repo_vulnerability_summary(_fact(spark, root))
