@@ -2,10 +2,11 @@
 
 Two generative models of hashed words and word pairs are counted: one of target
 text, known to be good, and one of all raw text. A document's importance weight
-is the ratio of the two over its least likely passages, so a few bad words weigh
-as much in a long document as in a short one. Documents are sampled in
-proportion to their weights by adding Gumbel noise to the logarithms and taking
-the top ``k``.
+is the ratio of the two over the whole document, for its length, and again over
+its least likely words and passage, so that a few bad words weigh as much in a
+long document as in a short one. Text as likely as good text has weight 1.
+Documents are sampled in proportion to their weights by adding Gumbel noise to
+the logarithms and taking the top ``k``.
 """
 
 from __future__ import annotations
@@ -28,8 +29,11 @@ PASSAGE = 8
 """Tokens of a passage."""
 SHARPNESS = 10.0
 """How fast a document's log weight falls per unit of log ratio below the cut-off."""
+STEADY = 32
+"""Tokens of no evidence that are added to each document, so that the ratio of a short one is not left to chance."""
 _PRIOR = 1.0
 _HALF = SLOTS // 2
+_EVIDENCE = ("_whole", "_word", "_passage")
 
 
 class QualityModel(NamedTuple):
@@ -39,8 +43,8 @@ class QualityModel(NamedTuple):
     """Log ratio of target to raw probability of each slot, counting every token."""
     by_document: np.ndarray
     """The same for words, counting documents that hold the word."""
-    cuts: tuple[float, float]
-    """Least ratio of a good document's two least likely words, added up, and of its passages."""
+    cuts: tuple[float, ...]
+    """Least ratio of a good document as a whole, of its two least likely words, added up, and of its passages."""
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -96,7 +100,7 @@ def _log_ratios(target: DataFrame, raw: DataFrame, text: str) -> tuple[np.ndarra
 
 
 def evidence(texts: pa.Array, model: QualityModel) -> np.ndarray:
-    """Log ratios of the two least likely words, added up, and of the least likely passage, one row a text.
+    """Log ratios per token of the whole text, of its two least likely words, added up, and of its least likely passage.
 
     One rare word can be chance; two different ones in a text rarely are. Texts
     without tokens have 0, and so has the second word of texts with only one.
@@ -104,7 +108,8 @@ def evidence(texts: pa.Array, model: QualityModel) -> np.ndarray:
     single, pair, first = features(texts)
     sums = np.concatenate([[0.0], np.cumsum(model.by_count[single].astype(float) + model.by_count[pair])])
     stop = np.minimum(np.arange(len(single)) + PASSAGE, np.repeat(first[1:], np.diff(first)))
-    out = np.zeros((len(texts), 2))
+    out = np.zeros((len(texts), len(_EVIDENCE)))
+    out[:, 0] = (sums[first[1:]] - sums[first[:-1]]) / (np.diff(first) + STEADY)
     some = np.flatnonzero(np.diff(first))
     if len(some):
         ratio = model.by_document[single]
@@ -113,8 +118,8 @@ def evidence(texts: pa.Array, model: QualityModel) -> np.ndarray:
         word = np.empty(len(some), np.int64)
         found = np.flatnonzero(ratio == least[owner])
         word[owner[found]] = single[found]
-        out[some, 0] = least + np.minimum.reduceat(np.where(single == word[owner], np.float32(0), ratio), first[some])
-        out[some, 1] = np.minimum.reduceat(sums[stop] - sums[:-1], first[some])
+        out[some, 1] = least + np.minimum.reduceat(np.where(single == word[owner], np.float32(0), ratio), first[some])
+        out[some, 2] = np.minimum.reduceat(sums[stop] - sums[:-1], first[some])
     return out
 
 
@@ -122,10 +127,9 @@ def _with_evidence(spark: SparkSession, docs: DataFrame, model: QualityModel, te
     shared = spark.sparkContext.broadcast(model)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        found = evidence(texts, shared.value)
-        return [pa.array(found[:, 0]), pa.array(found[:, 1])]
+        return [pa.array(column) for column in evidence(texts, shared.value).T.copy()]
 
-    return with_text_columns(docs, text, "_word double, _passage double", compute)
+    return with_text_columns(docs, text, ", ".join(f"{c} double" for c in _EVIDENCE), compute)
 
 
 def _cut(good: np.ndarray, bad: np.ndarray) -> float:
@@ -150,11 +154,10 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, key: str = "doc
     picked = [labels.filter(F.col("good") == g).select(key, "good").dropDuplicates([key]).orderBy(order, key).limit(most) for g in (True, False)]
     sample = docs.select(key, text).join(F.broadcast(picked[0].union(picked[1])), key)
     quarter = F.pmod(F.xxhash64(F.lit("cut"), key), F.lit(4)) == 0
-    model = QualityModel(*_log_ratios(sample.filter(F.col("good") & ~quarter), docs, text), (-np.inf, -np.inf))
-    found = _with_evidence(spark, sample.filter(quarter), model, text).select("good", "_word", "_passage").toPandas()
+    model = QualityModel(*_log_ratios(sample.filter(F.col("good") & ~quarter), docs, text), (-np.inf,) * len(_EVIDENCE))
+    found = _with_evidence(spark, sample.filter(quarter), model, text).select("good", *_EVIDENCE).toPandas()
     good = found["good"].to_numpy(bool)
-    cuts = [_cut(found[c].to_numpy()[good], found[c].to_numpy()[~good]) for c in ("_word", "_passage")]
-    return model._replace(cuts=(cuts[0], cuts[1]))
+    return model._replace(cuts=tuple(_cut(found[c].to_numpy()[good], found[c].to_numpy()[~good]) for c in _EVIDENCE))
 
 
 def with_weights(spark: SparkSession, docs: DataFrame, model: QualityModel, key: str = "doc_id", text: str = "text", seed: int = 0) -> DataFrame:
@@ -163,10 +166,10 @@ def with_weights(spark: SparkSession, docs: DataFrame, model: QualityModel, key:
     The sampling key is the log weight plus Gumbel noise drawn from a hash of
     the key, so a rerun draws the same. NULL and empty texts have weight 1.
     """
-    below = [F.least(F.lit(0.0), F.col(c) - F.lit(cut)) for c, cut in zip(("_word", "_passage"), model.cuts) if np.isfinite(cut)]
-    weight = F.lit(SHARPNESS) * F.least(*below, F.lit(0.0)) if below else F.lit(0.0)
+    below = [F.least(F.lit(0.0), F.col(c) - F.lit(cut)) for c, cut in zip(_EVIDENCE, model.cuts) if np.isfinite(cut)]
+    weight = F.lit(SHARPNESS) * sum(below, F.lit(0.0))
     uniform: Column = (F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1 << 50)) + 0.5) / float(1 << 50)
-    out = _with_evidence(spark, docs, model, text).withColumn("log_weight", weight).drop("_word", "_passage")
+    out = _with_evidence(spark, docs, model, text).withColumn("log_weight", weight).drop(*_EVIDENCE)
     return out.withColumn("sampling_key", F.col("log_weight") - F.log(-F.log(uniform)))
 
 
