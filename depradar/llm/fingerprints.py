@@ -10,14 +10,16 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from depradar.llm.text import mix, powers
+from depradar.llm.text import mix, powers, slices
 
 GRAM = 16
 WINDOW = 8
@@ -86,6 +88,32 @@ def fingerprint_texts(df: DataFrame, column: str = "text", gram: int = GRAM, win
     return df.drop("fingerprint").withColumn("fingerprint", of(F.col(f"`{column}`")))
 
 
+def compare_texts(df: DataFrame, text: str, others: list[str], gram: int = GRAM, window: int = WINDOW) -> DataFrame:
+    """Fingerprint several texts of each row and compare the first with the others.
+
+    The text columns are replaced by ``<name>_fingerprint`` each, and by
+    ``near_<name>``, the likeness to ``text``, for each of ``others``. NULL texts
+    count as empty; an empty table gives an empty result. A text that stands in
+    neighbouring rows too is fingerprinted once.
+    """
+    texts = [text, *others]
+    rest = [f for f in df.schema if f.name not in texts]
+    added = [*[StructField(f"{c}_fingerprint", StringType()) for c in texts], *[StructField(f"near_{c}", DoubleType()) for c in others]]
+    schema = StructType([*[StructField(f"_{i}", f.dataType) for i, f in enumerate(rest)], *added])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of = lru_cache(maxsize=2 * len(texts))(lambda t: winnow(t, gram, window))
+        for batch in batches:
+            for part in slices(batch, len(rest)):
+                found = [[of(t.as_py()) for t in part.column(len(rest) + i)] for i in range(len(texts))]
+                codes = [pa.array([encode(f) for f in column], pa.string()) for column in found]
+                near = [pa.array([likeness(a, b) for a, b in zip(found[0], column)], pa.float64()) for column in found[1:]]
+                yield pa.RecordBatch.from_arrays([*part.columns[: len(rest)], *codes, *near], names=schema.names)
+
+    out = df.select(*[f"`{f.name}`" for f in rest], *[f"`{c}`" for c in texts]).mapInArrow(compare, schema)
+    return out.select(*[out[f"_{i}"].alias(f.name) for i, f in enumerate(rest)], *[out[f.name] for f in added])
+
+
 def _with_next_document(docs: DataFrame, spark: SparkSession) -> DataFrame:
     """Documents in runs (``run``) by descending id, each run followed by the document that comes next.
 

@@ -1,6 +1,5 @@
 """Corpus operators against plain-Python versions, on small made-up rows with odd ones among them."""
 
-import hashlib
 import os
 import random
 import re
@@ -70,16 +69,16 @@ def test_short_texts_share_entries_with_their_edited_copy():
         assert fingerprints.likeness(fingerprints.winnow(text), fingerprints.winnow(edited)) > 0
 
 
-def test_edited_documents_take_text_from_the_next_one(spark, rows, docs, empty):
-    order = sorted(rows, key=lambda r: -r[0])
-    want = {}
-    for (key, text, *_), (_, after, *_) in zip(order, order[1:] + order[:1]):
-        n = len(text or "")
-        edited = (text or "")[: n - n // 2] + (after or "")[: n // 2]
-        want[key] = (n, hashlib.sha256(edited.encode()).hexdigest())
-    found = fingerprints.compare_with_edits(spark, docs).collect()
-    assert {r.doc_id: (r.n_chars, r.edited_sha256) for r in found} == want and len(found) == len(rows)
-    assert fingerprints.compare_with_edits(spark, empty).count() == 0
+def test_texts_of_a_row_are_compared_by_fingerprint(spark, rows, docs, empty):
+    pairs = docs.select("doc_id", "text", F.upper("text").alias("loud"), F.col("text").alias("same"), F.lit("kept").alias("near"))
+    found = {r.doc_id: r for r in fingerprints.compare_texts(pairs, "text", ["loud", "same"]).collect()}
+    assert len(found) == len(rows) and {r.near for r in found.values()} == {"kept"}
+    for key, text, *_ in rows:
+        own, loud = fingerprints.winnow(text), fingerprints.winnow(text and text.upper())
+        r = found[key]
+        assert (r.text_fingerprint, r.same_fingerprint, r.near_same) == (fingerprints.encode(own), r.text_fingerprint, 1.0)
+        assert (r.loud_fingerprint, r.near_loud) == (fingerprints.encode(loud), fingerprints.likeness(own, loud))
+    assert fingerprints.compare_texts(empty.select("text", "lang"), "text", ["lang"]).count() == 0
 
 
 def test_near_duplicates_match_brute_force(spark, rows, docs, empty):
