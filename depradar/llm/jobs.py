@@ -8,17 +8,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depradar.llm import decontaminate, fingerprints, html, language, licences, line_dedup, near_dedup, packing, pii, quality, vector_compression, warc
+from depradar.llm import decontaminate, html, language, licences, line_dedup, near_dedup, packing, pii, quality, vector_compression, warc
 from depradar.llm.text import staged
 from depradar.session import workspace
 from depradar.sources.tables import read_table
 
 
-def fingerprint_edits(spark: SparkSession, root: str) -> DataFrame:
-    """Winnowing fingerprint of every document and of an edited copy, with their likeness."""
-    return fingerprints.compare_with_edits(spark, read_table(spark, root, "documents").select("doc_id", "text"))
-
-
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Language of every document, learnt from two of three folds of the labelled ones; the third is ``held_out``."""
     docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
