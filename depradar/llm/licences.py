@@ -1,11 +1,12 @@
 """Licence statements in text, found by a trained paragraph classifier.
 
 Paragraphs (lines) are classified by a sparse logistic regression over hashed
-word n-grams. It is trained on phrases of the templates below and on ordinary
-paragraphs of the corpus. A paragraph is taken for a licence statement if its
-probability exceeds what ordinary held-out paragraphs reach; the family is
-confirmed by comparing the paragraph with the family's templates, and is
-``unknown`` where none of them matches.
+word n-grams. It is trained on phrases of the templates below, on wording of
+licences outside the families as a class of its own, and on ordinary paragraphs
+of the corpus. A paragraph is taken for a licence statement if its probability
+exceeds what ordinary held-out paragraphs reach. Its family is confirmed by
+comparing it with the family's templates, and by the words that tell the family
+from all other licences. It is ``unknown`` where that fails.
 """
 
 from __future__ import annotations
@@ -52,6 +53,42 @@ TEMPLATES = {
     "reserved": ["All rights reserved.", "Copyright (c) the author. All rights reserved."],
 }
 NONE, UNKNOWN = "none", "unknown"
+
+# Wording of licences outside the families.
+OTHERS = [
+    "Licensed under the Artistic License, Version 2.0.",
+    "This software is provided 'as-is', without any express or implied warranty. Permission is granted to anyone to use this software for any purpose",
+    "Licensed under CC BY-SA 4.0.",
+    "Licensed under CC BY-ND 4.0.",
+    "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",
+    "This work is licensed under the GNU Free Documentation License, version 1.3.",
+    "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "Distributed under the Boost Software License, Version 1.0.",
+    "Licensed under the European Union Public Licence, version 1.2.",
+    "This Font Software is licensed under the SIL Open Font License, Version 1.1.",
+    "The contents of this file are subject to the terms of the Common Development and Distribution License",
+    "Released under the PostgreSQL License.",
+    "You may not use this software without a commercial licence agreement.",
+]
+
+# Short names of licences, as standard identifiers and as commonly written.
+NAMES = {
+    "apache": ["Apache-2.0", "Apache"],
+    "bsd": ["BSD-2-Clause", "BSD-3-Clause", "BSD"],
+    "cc-by": ["CC-BY-4.0"],
+    "cc-by-nc": ["CC-BY-NC-4.0"],
+    "gpl": ["GPL-2.0", "GPL-3.0", "GPL"],
+    "lgpl": ["LGPL-2.1", "LGPL-3.0", "LGPL"],
+    "mit": ["MIT"],
+    "mpl": ["MPL-2.0", "MPL"],
+    "public-domain": ["CC0-1.0", "Unlicense"],
+    UNKNOWN: ["AGPL-3.0", "Artistic-2.0", "BSL-1.0", "CC-BY-SA-4.0", "CDDL-1.0", "EPL-2.0", "EUPL-1.2", "ISC", "OFL-1.1", "Zlib"],
+}
+NOTICES = ["SPDX-License-Identifier: {}", "This project is {} licensed.", "Licensed under the {} license."]
+"""Notices that name a licence in short."""
 ORDINARY_PARAGRAPHS = 6_000
 """Most paragraphs of the corpus that the classifier is trained and calibrated on."""
 FALSE_ALARMS = 0.002
@@ -59,7 +96,7 @@ FALSE_ALARMS = 0.002
 MIN_MATCH = 0.6
 """Share of a template's word pairs, or of the paragraph's, that confirms a family."""
 LEAST_MATCH = 0.25
-"""Share below which a paragraph is ordinary text after all; between the two the family is unknown."""
+"""Share of a paragraph's words and word pairs that stand in some licence's wording; with less it is ordinary text after all."""
 _SLOTS = 1 << 13
 
 
@@ -72,10 +109,19 @@ def with_grams(rows: DataFrame, text: str, name: str) -> DataFrame:
 
 
 def _template_rows(spark: SparkSession) -> DataFrame:
-    rows = [(family, text) for family, texts in TEMPLATES.items() for text in texts]
+    """Wording of every licence (``family``, ``template``) with its words and word pairs (``pairs``)."""
+    rows = [(family, text) for family, texts in {**TEMPLATES, UNKNOWN: OTHERS}.items() for text in texts]
+    rows += [(family, notice.format(name)) for family, names in NAMES.items() for name in names for notice in NOTICES]
     return with_grams(spark.createDataFrame(rows, "family string, template string"), "template", "pairs").withColumn("pairs", F.array_distinct("pairs"))
 
 
+def _telling(templates: DataFrame) -> DataFrame:
+    """Of each family, the words and word pairs that no other licence's wording has (``telling``), bare version numbers aside."""
+    said = templates.select("family", F.explode("pairs").alias("gram")).filter(~F.col("gram").rlike(r"^(version |v )?\d+$"))
+    owned = said.groupBy("gram").agg(F.collect_set("family").alias("families"))
+    return owned.filter(F.size("families") == 1).groupBy(F.col("families")[0].alias("family")).agg(F.collect_list("gram").alias("telling"))
+
+
 def _examples(spark: SparkSession) -> DataFrame:
     """Every run of at least five words, or the whole, of each template."""
     words = F.split("template", " ")
@@ -110,7 +156,7 @@ def train(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str =
     Ordinary paragraphs come from documents picked by a hash of their key; those
     that share most word pairs with a template are left out.
     """
-    families = [*TEMPLATES, NONE]
+    families = [*TEMPLATES, UNKNOWN, NONE]
     number = F.array_position(F.array(*[F.lit(f) for f in families]), F.col("family")).cast("double") - 1
     picked = docs.select(key).distinct().orderBy(F.xxhash64(key), key).limit(ORDINARY_PARAGRAPHS // 10)
     ordinary = paragraphs(docs.join(F.broadcast(picked), key), key, text).limit(ORDINARY_PARAGRAPHS)
@@ -138,11 +184,16 @@ def find_licences(spark: SparkSession, docs: DataFrame, key: str = "doc_id", tex
     model, families, limit = train(spark, docs, key, text)
     scored = _probability(model, paragraphs(docs, key, text)).withColumn("score", _chance(len(families) - 1)).filter(F.col("score") >= limit)
     guess = F.array(*[F.lit(f) for f in families])[F.col("prediction").cast("int")]
+    templates = _template_rows(spark)
+    known = F.lit(templates.agg(F.array_distinct(F.flatten(F.collect_list("pairs")))).first()[0])
     said = scored.select("doc_id", "at", "score", guess.alias("guess"), F.array_distinct("grams").alias("own"))
+    said = said.filter(F.size(F.array_intersect("own", known)) >= LEAST_MATCH * F.size("own"))
     shared = F.size(F.array_intersect("own", "pairs"))
     match = F.greatest(shared / F.size("own"), shared / F.size("pairs"))
-    best = said.join(F.broadcast(_template_rows(spark)), F.col("guess") == F.col("family"), "left").groupBy("doc_id", "at", "score", "guess").agg(F.max(match).alias("match")).filter(F.col("match") >= LEAST_MATCH)
-    sure = F.when(F.col("match") >= MIN_MATCH, F.col("guess")).otherwise(UNKNOWN)
+    confirmed = (match >= MIN_MATCH) & F.arrays_overlap("own", "telling")
+    wording = templates.join(F.broadcast(_telling(templates)), "family").filter(F.col("family") != UNKNOWN)
+    best = said.join(F.broadcast(wording), F.col("guess") == F.col("family"), "left").groupBy("doc_id", "at", "score", "guess").agg(F.max(confirmed).alias("confirmed"))
+    sure = F.when(F.col("confirmed"), F.col("guess")).otherwise(UNKNOWN)
     found = best.groupBy("doc_id").agg(F.sort_array(F.collect_set(sure)).alias("licences"), F.count("*").alias("n_statements"), F.max("score").alias("score"))
     out = docs.select(F.col(key).alias("doc_id")).distinct().join(found.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
     return out.select(

@@ -281,6 +281,24 @@ def test_licence_statements_are_found_and_confirmed(spark, docs, empty):
     assert licences.find_licences(spark, empty).count() == 0
 
 
+def test_licences_outside_the_families_are_unknown(spark, docs):
+    # Notices of real licences; those of the last three stand in no wording that the classifier learns.
+    said = {
+        "Licensed under the Artistic License, Version 2.0": "unknown",
+        "This work is licensed under CC BY-SA 4.0": "unknown",
+        "GNU Affero General Public License, version 3": "unknown",
+        "This project is MIT licensed.": "mit",
+        "SPDX-License-Identifier: Apache-2.0": "apache",
+        "SPDX-License-Identifier: GPL-3.0-or-later": "gpl",
+        "Licensed under the Academic Free License version 3.0": "unknown",
+        "Licensed under the Microsoft Public License.": "unknown",
+        "Released under the Open Software License 3.0": "unknown",
+    }
+    more = spark.createDataFrame([(-i, text) for i, text in enumerate(said, 1)], "doc_id long, text string")
+    found = {r.doc_id: r.licences for r in licences.find_licences(spark, docs.select("doc_id", "text").union(more)).collect()}
+    assert {text: found[-i] for i, text in enumerate(said, 1)} == {text: [family] for text, family in said.items()}
+
+
 # Made-up personal data for the test.
 PRIVATE = ["jo.doe@mail.example.org", "+1 (974) 555-3436", "97.51.17.173", "4111 1111 1111 1111", "9807915762804490", "269b1cea08469b1cea08469b1cea0846", "Frau Anna Schmidt", "Mr. John Иванов"]
 
