@@ -22,6 +22,8 @@ from depradar.llm.text import mix, powers, slices
 
 GRAM = 16
 WINDOW = 8
+SLICE_BYTES = 1 << 19
+"""Bytes of text compared at once; the fingerprints of a text take several times its size."""
 _LOW = np.uint64(0xFFFFFFFF)
 
 
@@ -103,7 +105,7 @@ def compare_texts(df: DataFrame, text: str, others: list[str], gram: int = GRAM,
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = lru_cache(maxsize=2 * len(texts))(lambda t: winnow(t, gram, window))
         for batch in batches:
-            for part in slices(batch, len(rest)):
+            for part in slices(batch, len(rest), SLICE_BYTES):
                 found = [[of(t.as_py()) for t in part.column(len(rest) + i)] for i in range(len(texts))]
                 codes = [pa.array([encode(f) for f in column], pa.string()) for column in found]
                 near = [pa.array([likeness(a, b) for a, b in zip(found[0], column)], pa.float64()) for column in found[1:]]
