@@ -1,12 +1,14 @@
 """Main text of web pages by wrapper inference.
 
-Pages of one host that share a layout are aligned one after the other into a
+All pages of a host that share a layout are aligned one after the other into a
 union-free regular expression over the places of their blocks: blocks that follow
 each other alike become repeated groups, blocks that some pages lack become
-optional, and text becomes a slot. Over the pages of a wrapper it shows which slots hold
-an article: template text is the same on page after page, and menus are links.
-A page that matches one of its host's expressions gets its text from these slots. A page that
-matches none, such as the only one of its host, is judged by its own blocks in the same way.
+optional, and text becomes a slot. Over the pages that match an expression it shows which
+slots hold an article: template text is the same on page after page, and menus are links.
+Pages that match none are judged in the same way, together with those of the same places.
+
+Spark aligns the distinct sequences of places of a host in groups, and then the expressions
+of the groups, and adds up the text at each place, so a host may have any number of pages.
 
 Class names are a hint only. Only whole names count, never those of the page or of the
 article itself, and they are dropped where nearly all prose lies in marked elements.
@@ -15,24 +17,25 @@ article itself, and they are dropped where nearly all prose lies in marked eleme
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 from zlib import crc32
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depradar.llm.text import staged
 
-SAMPLE_PAGES = 16
-"""Pages of a host that its wrappers are inferred from."""
+GROUPS = 64
+"""Groups in which the sequences of a host are aligned."""
 MAX_PARTS = 2000
-"""A page of more parts takes no part in inference and is judged by itself."""
+"""A wrapper has no more parts; pages that would add more get another one, and pages of more are judged without one."""
 # Elements whose text is never shown, or never part of an article.
 _RAW = frozenset(("script", "style"))
 _HIDDEN = frozenset("head title noscript template iframe object svg canvas audio video map".split())
@@ -75,6 +78,19 @@ class Block(NamedTuple):
     text: str
 
 
+class Use(NamedTuple):
+    """Text at a place, added up over the blocks of several pages."""
+
+    place: int
+    kind: int
+    pages: int
+    """Pages that each of the texts is on."""
+    length: int
+    linked: int
+    prose: int
+    """Characters that are no links."""
+
+
 class Part(NamedTuple):
     """A group of blocks in a wrapper."""
 
@@ -88,9 +104,14 @@ class Wrapper(NamedTuple):
 
     expression: str
     places: list[int]
-    slots: list[int]
+    slots: list[int] = []
     """Places that hold main text."""
 
+    def matches(self, sequence: Iterable[int]) -> bool:
+        number, expression = _compiled(self.expression, tuple(self.places))
+        symbols = [number.get(place) for place in sequence]
+        return None not in symbols and expression.fullmatch("".join(symbols)) is not None
+
 
 def _marks(attributes: str) -> tuple[int, str]:
     """What the class, id and role of an element say, and the class names that tell places apart."""
@@ -226,39 +247,43 @@ def text_blocks(html: str | None) -> list[Block]:
     return out
 
 
-def main_places(pages: list[list[Block]]) -> set[int]:
-    """Places that hold main text on pages of one layout.
+def slots_of(uses: list[Use], n_pages: int) -> set[int]:
+    """Places that hold main text on ``n_pages`` pages of one layout.
 
     Marked elements count only if the others hold less than a fifth of the prose. Where articles
     hold half of it or more, all text is taken from them. Elsewhere, page headers are left out, so are
     articles (as teasers), places that are mostly links, and places whose text most of three
     pages or more share.
     """
-    pages = list({tuple(b.text for b in page): page for page in pages}.values())
-    blocks = [b for page in pages for b in page]
-
-    def prose(chosen: list[Block]) -> int:
-        return sum(max(0, len(b.text) - b.linked) for b in chosen)
-
-    plain = [b for b in blocks if not b.kind & MARKED]
-    blocks = plain if 5 * prose(plain) >= prose(blocks) else blocks
-    articles = [b for b in blocks if b.kind & ARTICLE]
-    if articles and 2 * prose(articles) >= prose(blocks):
-        return {b.place for b in articles}
-    seen = Counter((b.place, b.text) for page in pages for b in set(page))
-    shared = {place for (place, _), n in seen.items() if len(pages) >= 3 and 2 * n > len(pages)}
+
+    def prose(chosen: list[Use]) -> int:
+        return sum(u.prose for u in chosen)
+
+    plain = [u for u in uses if not u.kind & MARKED]
+    uses = plain if 5 * prose(plain) >= prose(uses) else uses
+    articles = [u for u in uses if u.kind & ARTICLE]
+    if articles and 2 * prose(articles) >= prose(uses):
+        return {u.place for u in articles}
     length, linked, common = Counter(), Counter(), Counter()
-    for b in blocks:
-        length[b.place] += len(b.text)
-        linked[b.place] += b.linked
-        if b.place in shared and 2 * seen[b.place, b.text] > len(pages):
-            common[b.place] += len(b.text)
+    for u in uses:
+        length[u.place] += u.length
+        linked[u.place] += u.linked
+        if n_pages >= 3 and 2 * u.pages > n_pages:
+            common[u.place] += u.length
     return {
-        b.place for b in blocks
-        if not b.kind & (ARTICLE | HEADER) and 2 * linked[b.place] <= length[b.place] and 2 * common[b.place] <= length[b.place]
+        u.place for u in uses
+        if not u.kind & (ARTICLE | HEADER) and 2 * linked[u.place] <= length[u.place] and 2 * common[u.place] <= length[u.place]
     }
 
 
+def main_places(pages: list[list[Block]]) -> set[int]:
+    """Places that hold main text on pages of one layout; copies of a page count once."""
+    pages = list({tuple(b.text for b in page): page for page in pages}.values())
+    seen = Counter(key for page in pages for key in {(b.place, b.text) for b in page})
+    blocks = (b for page in pages for b in page)
+    return slots_of([Use(b.place, b.kind, seen[b.place, b.text], len(b.text), b.linked, max(0, len(b.text) - b.linked)) for b in blocks], len(pages))
+
+
 def fold(places: list[int], longest: int = 4) -> list[Part]:
     """Places, or groups of up to ``longest``, that follow each other alike as repeated parts."""
     parts, at = [], 0
@@ -311,35 +336,72 @@ def expression(parts: list[Part], places: list[int]) -> str:
     )
 
 
+@lru_cache(maxsize=1024)
+def _compiled(expression: str, places: tuple[int, ...]) -> tuple[dict[int, str], re.Pattern[str]]:
+    return {place: _symbol(i) for i, place in enumerate(places)}, re.compile(expression)
+
+
+class Layout:
+    """Pages that are built alike, and the parts that they have."""
+
+    def __init__(self, parts: list[Part], pages: int):
+        self.parts, self.pages = parts, pages
+        self.places = {place for p in parts for place in p.places}
+        self._wrapper: Wrapper | None = None
+
+    @property
+    def wrapper(self) -> Wrapper:
+        if self._wrapper is None:
+            places = sorted(self.places)
+            self._wrapper = Wrapper(expression(self.parts, places), places)
+        return self._wrapper
+
+    def like(self, other: Layout) -> bool:
+        return 2 * len(self.places & other.places) >= len(other.places) and len(self.parts) + len(other.parts) <= MAX_PARTS
+
+    def cover(self, other: Layout, sequence: list[int] | None = None) -> None:
+        """Generalise the parts so that they match those of ``other`` too, unless they match its ``sequence`` already."""
+        self.pages += other.pages
+        if sequence is None or not self.wrapper.matches(sequence):
+            self.parts, self._wrapper = align(self.parts, other.parts), None
+            self.places |= other.places
+
+
+def add_layout(layouts: list[Layout], new: Layout, sequence: list[int] | None = None) -> None:
+    """Let the first layout that is like ``new`` cover it, or else add it."""
+    found = next((x for x in layouts if x.like(new)), None)
+    if found:
+        found.cover(new, sequence)
+    elif len(new.parts) <= MAX_PARTS:
+        layouts.append(new)
+
+
+def by_pages(layouts: list[Layout]) -> list[Wrapper]:
+    """The wrappers of layouts, that of most pages first."""
+    return [x.wrapper for x in sorted(layouts, key=lambda x: (-x.pages, x.wrapper))]
+
+
 def infer_wrappers_of(pages: list[list[Block]]) -> list[Wrapper]:
-    """A wrapper for each layout among pages of one host, that of most pages first."""
-    layouts: list[tuple[set[int], list[list[Block]]]] = []
-    for page in sorted(pages, key=lambda p: (-len(p), p)):
-        own = {b.place for b in page}
-        if own and len(fold([b.place for b in page])) <= MAX_PARTS:
-            like = next((x for x in layouts if 2 * len(x[0] & own) >= len(own)), None)
-            if like:
-                like[0].update(own)
-                like[1].append(page)
-            else:
-                layouts.append((own, [page]))
-    found = []
-    for own, members in sorted(layouts, key=lambda x: -len(x[1])):
-        parts: list[Part] = []
-        for sequence in sorted({tuple(b.place for b in page) for page in members}, key=lambda s: (-len(s), s)):
-            parts = align(parts, fold(list(sequence))) if parts else fold(list(sequence))
-        places = sorted(own)
-        found.append(Wrapper(expression(parts, places), places, sorted(main_places(members))))
-    return found
+    """A wrapper for each layout among a few pages of one host, that of most pages first."""
+    layouts: list[Layout] = []
+    for sequence in sorted(([b.place for b in page] for page in pages if page), key=lambda s: (-len(s), s)):
+        add_layout(layouts, Layout(fold(sequence), 1), sequence)
+    wrappers = by_pages(layouts)
+    members: dict[int | None, list[list[Block]]] = defaultdict(list)
+    for page in pages:
+        members[first_match([b.place for b in page], wrappers)].append(page)
+    return [w._replace(slots=sorted(main_places(members[i]))) for i, w in enumerate(wrappers)]
+
+
+def first_match(sequence: list[int], wrappers: list[Wrapper]) -> int | None:
+    """Number of the first wrapper that matches a page with this sequence of places."""
+    return next((i for i, wrapper in enumerate(wrappers) if wrapper.matches(sequence)), None)
 
 
 def slots_for(page: list[Block], wrappers: list[Wrapper]) -> set[int]:
     """Places of main text on a page: those of the first wrapper that matches it, else those that it shows by itself."""
-    for wrapper in wrappers:
-        number = {place: _symbol(i) for i, place in enumerate(wrapper.places)}
-        if all(b.place in number for b in page) and re.fullmatch(wrapper.expression, "".join(number[b.place] for b in page)):
-            return set(wrapper.slots)
-    return main_places([page])
+    found = first_match([b.place for b in page], wrappers)
+    return main_places([page]) if found is None else set(wrappers[found].slots)
 
 
 def extract(html: str | None, wrappers: list[Wrapper] = []) -> str:
@@ -354,62 +416,121 @@ def host_of(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][\w+.-]*://(?:[^/@]*@)?([^/:?#]*)", 1)), F.lit(""))
 
 
-_BLOCK_ARRAY = "array<struct<place:long,kind:int,linked:int,text:string>>"
-_WRAPPER_ARRAY = "array<struct<expression:string,places:array<long>,slots:array<long>>>"
-_BLOCK_TYPE = pa.list_(pa.struct([("place", pa.int64()), ("kind", pa.int32()), ("linked", pa.int32()), ("text", pa.string())]))
+_BLOCK_ARRAY = "array<struct<place:long,kind:int,linked:int,text:string,again:boolean>>"
+_BLOCK_TYPE = pa.list_(pa.struct([("place", pa.int64()), ("kind", pa.int32()), ("linked", pa.int32()), ("text", pa.string()), ("again", pa.bool_())]))
+_WRAPPERS = pa.schema([("host", pa.string()), ("wrappers", pa.list_(pa.struct([("expression", pa.string()), ("places", pa.list_(pa.int64()))])))])
+_LAYOUTS = pa.schema([("host", pa.string()), ("pages", pa.int64()), ("parts", pa.list_(pa.list_(pa.int64())))])
+"""A part is a list of 2 if repeated, plus 1 if optional, and its places."""
 
 
-def _page_blocks(row: list[dict]) -> list[Block]:
-    return [Block(**b) for b in row]
+def _block_rows(html: str | None) -> list[dict]:
+    """The blocks of a page; ``again`` tells whether the same text stands earlier at the same place."""
+    seen: set[tuple[int, str]] = set()
+    rows = []
+    for b in text_blocks(html):
+        key = (b.place, b.text)
+        rows.append({**b._asdict(), "again": key in seen})
+        seen.add(key)
+    return rows
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url``, ``host`` and ``blocks`` of every page."""
+    """``page_id``, ``url``, ``host``, ``blocks`` and ``shape``, a hash of the places of the blocks, of every page."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 part = batch.slice(at, 200)
-                blocks = [[b._asdict() for b in text_blocks(h.as_py())] for h in part.column(3)]
+                blocks = [_block_rows(h.as_py()) for h in part.column(3)]
                 yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(blocks, _BLOCK_TYPE)], names=["page_id", "url", "host", "blocks"])
 
     schema = f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, host string, blocks {_BLOCK_ARRAY}"
-    return pages.select("page_id", "url", host_of(F.col("url")).alias("host"), "html").mapInArrow(run, schema)
+    parsed = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), "html").mapInArrow(run, schema)
+    return parsed.withColumn("shape", F.xxhash64("blocks.place"))
+
+
+def _layouts(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[str, list[Layout]]]:
+    """Layouts of each run of rows that are equal in the first ``keys`` columns: host, and group if the rows are single sequences."""
+    last, found = None, []
+    for batch in batches:
+        for row in zip(*(column.to_pylist() for column in batch.columns)):
+            if row[:keys] != last:
+                if last:
+                    yield last[0], found
+                last, found = row[:keys], []
+            if keys == 2:
+                add_layout(found, Layout(fold(row[-1]), row[-2]), row[-1])
+            else:
+                add_layout(found, Layout([Part(tuple(p[1:]), p[0] >= 2, p[0] % 2 == 1) for p in row[-1]], row[-2]))
+    if last:
+        yield last[0], found
 
 
-def infer_wrappers(spark: SparkSession, parsed: DataFrame, per_host: int = SAMPLE_PAGES) -> DataFrame:
-    """One row per host with its ``wrappers``, from at most ``per_host`` of its pages, picked by a hash."""
-    order = Window.partitionBy("host").orderBy(F.xxhash64("page_id", "url"))
-    # Spark applies the limit before the shuffle too, so a very large host sends few pages.
-    keys = parsed.select("host", "page_id", "url").withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= per_host)
-    picked = keys.select(F.col("page_id").alias("_page"), F.col("url").alias("_url")).distinct()
-    # Stored, so that Spark knows how few they are before it would shuffle all text to meet them.
-    picked = staged(spark, picked, "sampled_pages")
-    same = F.col("page_id").eqNullSafe(F.col("_page")) & F.col("url").eqNullSafe(F.col("_url"))
-    sample = parsed.join(picked, same, "left_semi").select("host", "blocks")
+def infer_wrappers(shapes: DataFrame) -> DataFrame:
+    """One row per host with its ``wrappers``, from ``host``, ``shape``, ``places`` and number of ``pages`` of all sequences of places."""
 
-    def infer(group: pd.DataFrame) -> pd.DataFrame:
-        found = infer_wrappers_of([_page_blocks(b) for b in group["blocks"].head(per_host)])
-        return pd.DataFrame({"host": group["host"].iloc[:1], "wrappers": [[w._asdict() for w in found]]})
+    def align_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for host, found in _layouts(batches, 2):
+            rows = [{"host": host, "pages": x.pages, "parts": [[2 * p.repeated + p.optional, *p.places] for p in x.parts]} for x in found]
+            yield pa.RecordBatch.from_pylist(rows, _LAYOUTS)
 
-    return sample.groupBy("host").applyInPandas(infer, f"host string, wrappers {_WRAPPER_ARRAY}")
+    def align_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for host, found in _layouts(batches, 1):
+            wrappers = [{"expression": w.expression, "places": w.places} for w in by_pages(found)]
+            yield pa.RecordBatch.from_pylist([{"host": host, "wrappers": wrappers}], _WRAPPERS)
 
+    grouped = shapes.select("host", F.pmod("shape", F.lit(GROUPS)).alias("group"), "pages", "places").repartition("host", "group")
+    layouts = grouped.sortWithinPartitions("host", "group", F.desc(F.size("places")), "places").mapInArrow(align_sequences, "host string, pages long, parts array<array<long>>")
+    ordered = layouts.repartition("host").sortWithinPartitions("host", F.desc(F.size("parts")), "parts", "pages")
+    return ordered.mapInArrow(align_layouts, "host string, wrappers array<struct<expression:string,places:array<long>>>")
 
-def main_text(spark: SparkSession, pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url`` and main ``text`` of every page; empty for NULL or empty pages and for those without an article."""
-    parsed = staged(spark, parsed_pages(pages), "parsed_pages")
-    wrappers = staged(spark, infer_wrappers(spark, parsed), "wrappers")
+
+def match_wrappers(shapes: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """``host``, ``shape`` and ``layout``: the number of the host's first wrapper that matches, or the shape itself if none does."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        host, known = None, []
         for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200)
-                texts = []
-                for blocks, known in zip(part.column(2), part.column(3)):
-                    page = _page_blocks(blocks.as_py())
-                    slots = slots_for(page, [Wrapper(**w) for w in known.as_py() or ()])
-                    texts.append("\n".join(b.text for b in page if b.place in slots))
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
-
-    schema = f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string"
-    return parsed.join(wrappers, "host", "left").select("page_id", "url", "blocks", "wrappers").mapInArrow(run, schema)
+            layouts = []
+            for name, shape, places, found in zip(*batch.columns[:3], batch.column(3)):
+                if name.as_py() != host:
+                    host, known = name.as_py(), [Wrapper(**w) for w in found.as_py() or ()]
+                match = first_match(places.as_py(), known)
+                layouts.append(shape.as_py() if match is None else match)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(layouts, pa.int64())], names=["host", "shape", "layout"])
+
+    rows = shapes.select("host", "shape", "places").sortWithinPartitions("host")
+    return rows.join(wrappers, "host", "left").select("host", "shape", "places", "wrappers").mapInArrow(run, "host string, shape long, layout long")
+
+
+def find_slots(parsed: DataFrame, layouts: DataFrame) -> DataFrame:
+    """``slots``, the places of main text, of each ``host`` and ``layout``, from all text of its pages; copies of a page count once."""
+
+    def outline(b: Column) -> Column:
+        return F.struct(b.place, b.kind, b.linked, F.length(b.text).alias("length"), F.xxhash64(b.text).alias("text"), b.again)
+
+    pages = parsed.select("host", "shape", F.transform("blocks", outline).alias("blocks")).distinct().join(layouts, ["host", "shape"])
+    blocks = pages.select("host", "layout", F.posexplode("blocks").alias("at", "b")).select("host", "layout", "at", "b.*")
+    sums = [F.sum(c).alias(c) for c in ("length", "linked", "prose", "begun")]
+    counted = blocks.withColumns({"prose": F.greatest(F.lit(0), F.col("length") - F.col("linked")), "begun": (F.col("at") == 0).cast("int")})
+    texts = counted.groupBy("host", "layout", "place", "kind", "text").agg(F.sum((~F.col("again")).cast("int")).alias("pages"), *sums)
+    # Texts on equally many pages are added up, so that few rows are left of a layout, however many pages it has.
+    uses = texts.groupBy("host", "layout", "place", "kind", "pages").agg(*sums)
+
+    def choose(group: pd.DataFrame) -> pd.DataFrame:
+        found = slots_of([Use(*u) for u in group[[*Use._fields]].itertuples(index=False)], int(group["begun"].sum()))
+        return pd.DataFrame({"host": group["host"].iloc[:1], "layout": group["layout"].iloc[:1], "slots": [sorted(found)]})
+
+    return uses.groupBy("host", "layout").applyInPandas(choose, "host string, layout long, slots array<long>")
+
+
+def main_text(spark: SparkSession, pages: DataFrame) -> DataFrame:
+    """``page_id``, ``url`` and main ``text`` of every page; empty for NULL or empty pages and for those without an article."""
+    parsed = staged(spark, parsed_pages(pages), "parsed_pages")
+    shapes = parsed.filter(F.size("blocks") > 0).groupBy("host", "shape", F.col("blocks.place").alias("places")).agg(F.count("*").alias("pages"))
+    shapes = staged(spark, shapes, "page_shapes")
+    layouts = staged(spark, match_wrappers(shapes, staged(spark, infer_wrappers(shapes), "wrappers")), "page_layouts")
+    slots = staged(spark, layouts.join(find_slots(parsed, layouts), ["host", "layout"]).select("host", "shape", "slots"), "page_slots")
+    chosen = F.filter("blocks", lambda b: F.array_contains(F.col("slots"), b.place))
+    text = F.coalesce(F.array_join(F.transform(chosen, lambda b: b.text), "\n"), F.lit(""))
+    return parsed.join(slots, ["host", "shape"], "left").select("page_id", "url", text.alias("text"))

@@ -99,3 +99,19 @@ def test_wrappers_find_the_article(spark):
     want += [(9, ""), (10, ""), (11, "plain text"), (12, "one\ntwo"), (13, article[2]), (13, article[2]), (None, article[1]), (14, "\n".join(["long"] * 200_000))]
     assert got == sorted(want, key=str)
     assert html.main_text(spark, pages.limit(0)).count() == 0
+
+
+def test_wrappers_are_inferred_from_all_pages_of_a_host(spark):
+    # Three pages of a rare layout, which only together show what is template, among hundreds of others.
+    rare = [(i, "http://news.example.com/old", _news(i, f"<p>Event {i}.</p>")) for i in range(3)]
+    rows = rare + [(i, "http://news.example.com/new", f"<article><p>Framed {i}</p></article>") for i in range(3, 400)]
+    found = html.main_text(spark, spark.createDataFrame(rows, "page_id long, url string, html string"))
+    want = {i: f"Head {i}\nEvent {i}." if i < 3 else f"Framed {i}" for i in range(400)}
+    assert {r.page_id: r.text for r in found.collect()} == want
+
+
+def test_pages_of_more_than_a_wrapper_can_hold_are_judged_without_one(monkeypatch):
+    monkeypatch.setattr(html, "MAX_PARTS", 3)
+    pages = [html.text_blocks(f"<article><h1>{n}</h1><p>a<h2>b</h2><p>c<h3>d</h3></article>") for n in range(4)]
+    assert html.infer_wrappers_of(pages) == []
+    assert html.extract("<article><h1>1</h1><p>a<h2>b</h2><p>c</article>") == "1\na\nb\nc"
