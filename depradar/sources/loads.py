@@ -15,8 +15,8 @@ the old ones. Those stay for readers that still use them, and are left to the st
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -52,9 +52,19 @@ class Load:
 
 
 def _to_json(loads: list[Load], covered: list[str]) -> str:
-    return json.dumps({"covered": covered, "loads": [
-        {"ids": load.ids, "parts": {t: [p.folder, p.schema.jsonValue(), p.rows] for t, p in load.parts.items()}} for load in loads
-    ]})
+    """Loads share few schemas, so each schema is written once, and parts have its number."""
+    schemas: list[StructType] = []
+    number: dict[int, int] = {}
+
+    def of(schema: StructType) -> int:
+        if id(schema) not in number:
+            if schema not in schemas:
+                schemas.append(schema)
+            number[id(schema)] = schemas.index(schema)
+        return number[id(schema)]
+
+    rows = [{"ids": load.ids, "parts": {t: [p.folder, of(p.schema), p.rows] for t, p in load.parts.items()}} for load in loads]
+    return json.dumps({"covered": covered, "schemas": [schema.jsonValue() for schema in schemas], "loads": rows})
 
 
 class LoadList:
@@ -70,10 +80,13 @@ class LoadList:
             found = json.loads(fs.read_text(self.spark, f"{self.root}/{LIST_FOLDER}/{name}") or "")
         except ValueError:
             return None
-        loads = [
-            Load(tuple(load["ids"]), {t: Part(folder, StructType.fromJson(schema), rows) for t, (folder, schema, rows) in load["parts"].items()})
-            for load in found["loads"]
-        ]
+        schemas = [StructType.fromJson(schema) for schema in found.get("schemas", ())]
+
+        def part(folder: str, schema: int | dict, rows: int) -> Part:
+            # Older lists have the schema itself in every part.
+            return Part(folder, StructType.fromJson(schema) if isinstance(schema, dict) else schemas[schema], rows)
+
+        loads = [Load(tuple(load["ids"]), {t: part(*p) for t, p in load["parts"].items()}) for load in found["loads"]]
         return loads, found["covered"]
 
     def _write(self, kind: str, loads: list[Load], covered: list[str]) -> None:
@@ -84,12 +97,14 @@ class LoadList:
         names = fs.list_files(self.spark, f"{self.root}/{LIST_FOLDER}")
         summaries = (self._read(name) for name in reversed(names) if name.startswith(_ALL))
         loads, covered = next((s for s in summaries if s), ([], []))
-        known = set(covered)
+        known, ids = set(covered), {i for load in loads for i in load.ids}
         later = [(name, self._read(name)) for name in names if name.startswith(_ONE) and name not in known]
         for name, added in later:
             if added:
                 covered.append(name)
-                loads += [load for load in added[0] if not find(loads, load.ids[0])]
+                new = [load for load in added[0] if load.ids[0] not in ids]
+                loads += new
+                ids.update(i for load in new for i in load.ids)
         return loads, covered, len(later)
 
     def loads(self) -> list[Load]:
@@ -111,16 +126,28 @@ class LoadList:
     def replace(self, old: list[Load], new: Load) -> None:
         """Let ``new`` take the place of ``old``, unless one of them is gone by now; loads added since stay."""
         loads, covered, _ = self._state()
-        if all(load in loads for load in old):
-            self._write(_ALL, [new if load == old[0] else load for load in loads if load == old[0] or load not in old], covered)
+        present = {load.ids: load for load in loads}
+        if all(present.get(load.ids) == load for load in old):
+            gone = {load.ids for load in old[1:]}
+            self._write(_ALL, [new if load.ids == old[0].ids else load for load in loads if load.ids not in gone], covered)
+
+    def write_parts(self, df: DataFrame, table: str, split_by: str, fmt: str = "parquet", done: Iterable[str] = (), **options: str) -> dict[str, Part]:
+        """Write ``df`` with one folder for each value of ``split_by`` in one job; returns the part of each value.
 
-    def write_parts(self, df: DataFrame, table: str, split_by: str, fmt: str = "parquet", **options: str) -> dict[str, Part]:
-        """Write ``df`` with one folder for each value of ``split_by`` in one job; returns the part of each value."""
+        Values in ``done`` are left out. The rows of a value are brought together first, so that it has one
+        file, or several if it is large. Folders are named by a hash of the value.
+        """
         folder = f"{table}/{new_run_id('attempt')}".lstrip("/")
-        rows = {r[0]: r["count"] for r in df.groupBy(split_by).count().collect()}
-        df.withColumn("_part", F.col(split_by)).write.format(fmt).options(**options).partitionBy("_part").save(f"{self.root}/{folder}")
-        names = {unquote(name.removeprefix("_part=")): name for name in fs.list_dirs(self.spark, f"{self.root}/{folder}")}
-        return {value: Part(f"{folder}/{names[value]}", df.schema, n) for value, n in rows.items()}
+        name = F.md5(F.col(split_by))
+        found = {r[0]: r for r in df.groupBy(split_by).agg(F.count("*").alias("rows"), name.alias("name")).collect()}
+        written = found.keys() & set(done)
+        if written == found.keys():
+            return {}
+        rows = df.filter(~F.col(split_by).isin(list(written))) if written else df
+        # Tasks move their own files into place. A part counts once it is listed, so nobody sees them early.
+        placed = {"mapreduce.fileoutputcommitter.algorithm.version": "2", **options}
+        rows.withColumn("_part", name).hint("rebalance", "_part").write.format(fmt).options(**placed).partitionBy("_part").save(f"{self.root}/{folder}")
+        return {value: Part(f"{folder}/_part={r['name']}", df.schema, r["rows"]) for value, r in found.items() if value not in written}
 
     def write_part(self, df: DataFrame, table: str, fmt: str = "parquet", **options: str) -> Part:
         """Write ``df`` to a folder of its own for ``table``; it is read once a load with it is added."""
@@ -185,7 +212,7 @@ def merged_type(a: DataType, b: DataType) -> DataType:
 def merged_schema(schemas: list[StructType]) -> StructType:
     """All columns of the schemas, in order of first appearance."""
     columns: dict[str, DataType] = {}
-    for schema in schemas:
+    for schema in {id(schema): schema for schema in schemas}.values():
         for f in schema:
             columns[f.name] = merged_type(columns[f.name], f.dataType) if f.name in columns else f.dataType
     return StructType([StructField(name, kind) for name, kind in columns.items()])
