@@ -61,8 +61,8 @@ def write_bronze_loads(df: DataFrame, dataset_root: str, table: str, load_column
     """
     loads = LoadList(df.sparkSession, table_dir(dataset_root, table))
     done = [load_id for load in loads.loads() for load_id in load.ids]
-    rows = df.filter(~F.col(load_column).isin(done)).withColumn(LOAD_ID, F.col(load_column))
-    parts = loads.write_parts(rows, "", LOAD_ID, "json", compression="gzip", **_TIMES)
+    rows = df.withColumn(LOAD_ID, F.col(load_column))
+    parts = loads.write_parts(rows, "", LOAD_ID, "json", done, compression="gzip", **_TIMES)
     if parts:
         loads.add_all([Load((load_id,), {"": part}) for load_id, part in sorted(parts.items())])
 

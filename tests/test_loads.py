@@ -1,6 +1,7 @@
 """Lists of loads: unfinished attempts, racing writers, compaction and columns that change. Rows are made up."""
 
 import threading
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -156,3 +157,25 @@ def test_store_reads_few_folders_after_many_syncs(spark, scratch, monkeypatch):
     assert len(store.list.loads()) <= 4 and len(store.loads()) == 9
     assert sorted(r.ghsa_id for r in store.advisories().collect()) == [f"GHSA-{i}" for i in range(9)]
     assert store.cwes().count() == 9 and store.packages().count() == 0 and store.cursors().count() == 9
+
+
+def test_each_of_many_loads_has_one_file_wherever_its_rows_lay(spark, scratch):
+    rows = spark.range(400).repartition(8).select(F.col("id").cast("string").alias("_dlt_id"), (F.col("id") % 20).cast("string").alias("crawl"))
+    write_bronze_loads(rows, scratch, "t", "crawl")
+    folders = LoadList(spark, f"{scratch}/t").folders("")
+    assert len(folders) == 20
+    assert all(len([n for n in fs.list_files(spark, folder) if n.startswith("part-")]) == 1 for folder in folders)
+
+
+def test_lists_of_very_many_loads_are_kept_in_little_time_and_space(spark, scratch):
+    columns = StructType.fromDDL("a string, b string")
+    old = [Load((str(i),), {"": Part(str(i), columns, 1)}) for i in range(20_000)]
+    loads = LoadList(spark, scratch)
+    begin = time.process_time()
+    loads.add_all(old)
+    loads.add_all(old[5:])
+    assert loads.loads() == old
+    loads.replace(old, Load(tuple(load.ids[0] for load in old), {"": Part("all", columns, len(old))}))
+    assert time.process_time() - begin < 20
+    assert [load.rows for load in loads.loads()] == [20_000]
+    assert fs.read_text(spark, f"{scratch}/_loads/{fs.list_files(spark, f'{scratch}/_loads')[0]}").count('"fields"') == 1
