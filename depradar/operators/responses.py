@@ -25,17 +25,21 @@ REASON_STATUS = "status"
 REASON_UNPARSABLE = "unparsable"
 REASON_ERRORS = "errors"
 END_MARK = "end of body"
+MERGED_SCANS = 32
+"""Response files are read by one task where Spark plans this many."""
 
 
-def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed responses from a folder of JSON files, one response each, in subfolders of any depth.
+def read_response_files(spark: SparkSession, *folders: str) -> DataFrame:
+    """Landed responses from folders of JSON files, one response each, in subfolders of any depth.
 
     A file is an object with ``response_id``, ``owner``, ``repo``, ``fetched_at``
     (ISO-8601), ``status`` and ``body``, the document as received, as a string. So
     bodies that are no JSON keep their text; an empty one becomes NULL.
     """
     landed = spark.read.schema("response_id long, owner string, repo string, fetched_at string, status int, body string")
-    files = landed.options(multiLine="true", recursiveFileLookup="true").json(folder)
+    files = landed.options(multiLine="true", recursiveFileLookup="true").json(list(folders))
+    # Spark counts every file as some megabytes more than it has, so it plans a task for every few of these small ones.
+    files = files.coalesce(max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // MERGED_SCANS))
     return files.withColumns({"fetched_at": parse_iso_instant(F.col("fetched_at")), "body": empty_to_null(F.col("body"))})
 
 

@@ -162,3 +162,21 @@ def test_response_files_keep_every_body_as_received(spark, scratch):
     rows = sorted(read_response_files(spark, scratch).collect())
     assert [r.body for r in rows] == [b or None for b in bodies]
     assert {(r.owner, r.repo, r.status, r.fetched_at.microsecond) for r in rows} == {("o", "r", 200, 6)}
+
+
+def test_one_task_reads_many_small_response_files(spark, scratch):
+    from pathlib import Path
+
+    from depradar.operators.responses import read_response_files
+
+    for i in range(60):
+        Path(scratch, f"{i}.json").write_text(f'{{"response_id": {i}, "body": "{{}}"}}')
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    # So small that Spark plans a task for each file.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    try:
+        rows = read_response_files(spark, scratch)
+        assert rows.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+        assert sorted(r.response_id for r in rows.collect()) == list(range(60))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
